@@ -10,8 +10,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfscope.operators import catalog, cleaning, price_history
+from shelfscope.functions.nulls import is_missing
+from shelfscope.operators import (catalog, cleaning, gold_checks, insights, monitoring, price_history,
+                                  quarantine, rules, suites)
+from shelfscope.sources import raw_layer
 from shelfscope.sources.tables import read_table
 
 # Fixed run time for reproducible results: the morning after the newest batch.
@@ -56,3 +60,236 @@ def product_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_previous_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fan-out previous-price join kept for comparison with older outputs."""
     return price_history.previous_prices_fan_out(_silver(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- dashboard
+
+def _dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.dim_product(_silver(spark, tables_dir))
+
+
+def _filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.filter_products(_dim(spark, tables_dir))
+
+
+def distinct_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brands offered by the dashboard's brand filter."""
+    return insights.distinct_brands(_dim(spark, tables_dir))
+
+
+def price_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Range of the dashboard's price filter."""
+    return insights.price_bounds(_dim(spark, tables_dir))
+
+
+def filter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products inside the dashboard's default filters."""
+    return _filtered(spark, tables_dir)
+
+
+def filter_match_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filtered products out of all products."""
+    dim = _dim(spark, tables_dir)
+    return insights.filter_match_count(dim, insights.filter_products(dim))
+
+
+def brand_price_boxplot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot statistics of latest price per brand over the filtered products."""
+    return insights.brand_price_boxplot(_filtered(spark, tables_dir))
+
+
+def price_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filtered products per price category."""
+    return insights.price_category_counts(_filtered(spark, tables_dir))
+
+
+def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating histogram of the filtered products."""
+    return insights.rating_histogram(_filtered(spark, tables_dir))
+
+
+def stock_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filtered products by brand and stock flag."""
+    return insights.stock_by_brand(_filtered(spark, tables_dir))
+
+
+def top_rated_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten best-rated filtered products."""
+    return insights.top_rated_products(_filtered(spark, tables_dir))
+
+
+TREND_DAYS = 30
+
+
+def top_product_price_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily prices over the last 30 days for the five best-rated filtered products."""
+    silver = _silver(spark, tables_dir)
+    dim = catalog.dim_product(silver)
+    top5 = insights.top_rated_products(insights.filter_products(dim), k=5)
+    end = AS_OF.date() - _dt.timedelta(days=1)
+    start = AS_OF.date() - _dt.timedelta(days=TREND_DAYS)
+    fact = price_history.fact_price_history(silver)
+    return price_history.top_product_daily_prices(fact, top5, start, end)
+
+
+SEARCH_PATTERN = "earbuds|webcam"
+
+
+def search_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose name matches the default search, best-rated first."""
+    dim = _dim(spark, tables_dir)
+    return insights.search_products(dim, SEARCH_PATTERN, insights.filter_products(dim))
+
+
+def approx_brand_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate latest-price quartiles per brand over the whole dimension."""
+    return insights.approx_brand_price_quartiles(_dim(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- rule suites and checks
+
+def validate_raw_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main raw suite on every daily raw batch."""
+    return suites.validate_raw(_raw(spark, tables_dir))
+
+
+def validate_silver_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver suite on every stored silver batch."""
+    return suites.validate_silver(_silver(spark, tables_dir))
+
+
+def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict, failure rate and failed rules of each raw batch's suite run."""
+    return suites.summarize_runs(suites.validate_raw(_raw(spark, tables_dir)))
+
+
+def failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schema failure rate of each raw batch."""
+    return validation_summary(spark, tables_dir).select("dt", "failure_rate")
+
+
+def validate_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integrity rules over the rebuilt dimension and fact."""
+    silver = _silver(spark, tables_dir)
+    return gold_checks.validate_gold(catalog.dim_product(silver),
+                                     price_history.fact_price_history(silver))
+
+
+def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose product is missing from the dimension."""
+    silver = _silver(spark, tables_dir)
+    return gold_checks.check_references(price_history.fact_price_history(silver),
+                                        catalog.dim_product(silver))
+
+
+def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row tagged with the row rules it breaks."""
+    return quarantine.tag_failed_rules(_raw(spark, tables_dir))
+
+
+CHECK_COLUMNS = ["dt", "column", "element_count", "evaluated_count", "unexpected_count", "success"]
+
+
+def _check(df: DataFrame, rule_list) -> DataFrame:
+    return rules.evaluate_rules(df, rule_list, ["dt"]).select(*CHECK_COLUMNS)
+
+
+def check_column_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table's stored column order against the contract's list."""
+    observed = _raw(spark, tables_dir).columns
+    expected = list(suites.RAW_CONTRACT_COLUMNS)
+    return spark.range(1).select(
+        F.array(*[F.lit(c) for c in observed]).alias("observed"),
+        F.array(*[F.lit(c) for c in expected]).alias("expected"),
+        F.lit(observed == expected).alias("success"))
+
+
+def check_column_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table's column count against the completeness bounds."""
+    n = len(_raw(spark, tables_dir).columns)
+    return spark.range(1).select(F.lit(n).alias("column_count"), F.lit(10 <= n <= 15).alias("success"))
+
+
+def check_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw batch's row count against the main suite's bounds."""
+    r = rules.evaluate_rules(_raw(spark, tables_dir).select("dt"),
+                             [rules.Rule("row_count", min_value=1, max_value=10_000)], ["dt"])
+    return r.select("dt", F.col("element_count").alias("row_count"), "success")
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing required values per raw batch (stored names, no title fallback)."""
+    rule_list = [rules.Rule("not_null", c) for c in ("product_id", "name", "price", "brand", "in_stock")]
+    rule_list.append(rules.Rule("not_null", "categories", mostly="0.95"))
+    return _check(_raw(spark, tables_dir), rule_list)
+
+
+def check_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw prices and ratings inside their ranges, per batch."""
+    return _check(_raw(spark, tables_dir), [
+        rules.Rule("between", "price", min_value=0, max_value=10_000),
+        rules.Rule("between", "rating", min_value=0, max_value=5, mostly="0.99")])
+
+
+def check_regex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw URLs with an http or https scheme, per batch."""
+    return _check(_raw(spark, tables_dir),
+                  [rules.Rule("regex", "url", pattern=suites.URL_SCHEME, mostly="0.99")])
+
+
+def check_not_regex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver names without whitespace runs, per batch."""
+    return _check(_silver(spark, tables_dir),
+                  [rules.Rule("not_regex", "name", pattern="(?U)\\s{2,}", mostly="0.99")])
+
+
+def check_time_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw scrape times in the scraper's format, per batch."""
+    return _check(_raw(spark, tables_dir), [rules.Rule("time_format", "scrape_date", mostly="0.95")])
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated raw product ids and URLs within each batch."""
+    return _check(_raw(spark, tables_dir), [rules.Rule("unique", "product_id"), rules.Rule("unique", "url")])
+
+
+def check_compound_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated (name, brand) pairs within each raw batch."""
+    return _check(_raw(spark, tables_dir), [rules.Rule("compound_unique", columns=("name", "brand"))])
+
+
+def check_in_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows naming the expected data source, per batch."""
+    return _check(_silver(spark, tables_dir),
+                  [rules.Rule("in_set", "data_source", value_set=("web_scraper",))])
+
+
+def check_distinct_in_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct brands and categories of each silver batch."""
+    return rules.distinct_values_report(_silver(spark, tables_dir), ["brand", "category"])
+
+
+def critical_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls in the critical fields of each raw batch."""
+    raw = _raw(spark, tables_dir)
+    return raw.groupBy("dt").agg(*[
+        F.count_if(is_missing(raw, c)).cast("bigint").alias(f"{c}_nulls")
+        for c in monitoring.CRITICAL_FIELDS])
+
+
+def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows landed in each raw batch and rows left after cleaning."""
+    raw = _raw(spark, tables_dir)
+    landed = raw.groupBy("dt").agg(F.count(F.lit(1)).alias("raw_rows"))
+    kept = (cleaning.raw_to_silver(raw, as_of=AS_OF).groupBy("dt")
+            .agg(F.count(F.lit(1)).alias("silver_rows")))
+    return (landed.join(kept, "dt", "left")
+            .select("dt", "raw_rows", F.coalesce("silver_rows", F.lit(0)).cast("bigint").alias("silver_rows")))
+
+
+LAYER_DAY = _dt.date(2025, 5, 20)
+
+
+def read_layer_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One processing date of the raw layer."""
+    return raw_layer.read_layer_day(_raw(spark, tables_dir), LAYER_DAY)
