@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.nulls import is_missing
-from shelfscope.operators import (catalog, cleaning, gold_checks, insights, monitoring, price_history,
-                                  quarantine, rules, suites)
-from shelfscope.sources import raw_layer
+from shelfscope.operators import (catalog, cleaning, contracts, gold_checks, insights, monitoring,
+                                  price_history, quality_reports, quarantine, rules, suites)
+from shelfscope.sources import assets, json_records, metrics_store, raw_layer
 from shelfscope.sources.tables import read_table
 
 # Fixed run time for reproducible results: the morning after the newest batch.
@@ -293,3 +293,165 @@ LAYER_DAY = _dt.date(2025, 5, 20)
 def read_layer_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One processing date of the raw layer."""
     return raw_layer.read_layer_day(_raw(spark, tables_dir), LAYER_DAY)
+
+
+# ---------------------------------------------------------------- landed files and monitoring
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "raw_batches")
+
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return json_records.read_json_records(_files(spark, tables_dir))
+
+
+def read_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of every landed raw batch file, keys and value types as written."""
+    return _records(spark, tables_dir)
+
+
+def list_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed data files named by their dataset and batch date, contents unread."""
+    return assets.list_assets(_files(spark, tables_dir))
+
+
+def check_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON value types of key raw fields in the landed files, per batch date."""
+    return monitoring.record_type_check(_records(spark, tables_dir))
+
+
+def contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contract breach of every landed record."""
+    return contracts.contract_violations(_records(spark, tables_dir))
+
+
+def infer_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON type of every field seen in each landed batch."""
+    return monitoring.infer_field_types(_records(spark, tables_dir))
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed batch's fields against the declared contract."""
+    return monitoring.schema_drift(monitoring.infer_field_types(_records(spark, tables_dir)))
+
+
+def data_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours since each expected dataset's newest file, and whether it is late."""
+    return monitoring.data_freshness(_files(spark, tables_dir), AS_OF)
+
+
+def _batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = _files(spark, tables_dir)
+    return monitoring.batch_record_counts(files, json_records.read_json_records(files))
+
+
+def historical_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each dataset's batches in the seven days before every batch."""
+    return monitoring.historical_counts(_batch_counts(spark, tables_dir))
+
+
+def record_count_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed batches whose record count dropped sharply against the previous week."""
+    return monitoring.record_count_anomaly(_batch_counts(spark, tables_dir))
+
+
+def monitor_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts, drift, delivery delay and volume anomaly of every landed batch."""
+    files = _files(spark, tables_dir)
+    return monitoring.monitor_batches(files, json_records.read_json_records(files))
+
+
+def write_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-batch critical null counts, stamped as ``null_counts`` metrics for storage."""
+    raw = _raw(spark, tables_dir)
+    counts = raw.groupBy("dt").agg(*[F.count_if(is_missing(raw, c)).cast("bigint").alias(c)
+                                     for c in monitoring.CRITICAL_FIELDS])
+    long = counts.select("dt", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("null_count"))
+        for c in monitoring.CRITICAL_FIELDS])))
+    path = F.concat(F.lit("raw_products/dt="), F.col("dt").cast("string"))
+    return metrics_store.stamp_metrics(long, "null_counts", path, AS_OF).drop("dt")
+
+
+# ---------------------------------------------------------------- monitoring documents
+
+def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "metric_docs")
+
+
+RECENT_KIND, RECENT_DAYS = "record_count", 7
+
+
+def read_recent_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume documents of the last seven days, flattened."""
+    return quality_reports.read_recent_record_counts(_docs(spark, tables_dir), AS_OF, RECENT_DAYS)
+
+
+def normalize_metric_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored monitoring times in one display format."""
+    return quality_reports.metric_time(_docs(spark, tables_dir))
+
+
+def quality_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per stored document that signals a problem."""
+    return quality_reports.quality_alerts(_docs(spark, tables_dir))
+
+
+def failure_rate_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.failure_rate_series(_docs(spark, tables_dir))
+
+
+def failed_rule_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.failed_rule_log(_docs(spark, tables_dir))
+
+
+def null_count_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.null_count_series(_docs(spark, tables_dir))
+
+
+def latest_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.latest_null_counts(_docs(spark, tables_dir))
+
+
+def drift_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.drift_change_counts(_docs(spark, tables_dir))
+
+
+def drift_change_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.drift_change_series(_docs(spark, tables_dir))
+
+
+def latest_drift_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.latest_drift_details(_docs(spark, tables_dir))
+
+
+def arrival_delay_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.arrival_delay_series(_docs(spark, tables_dir))
+
+
+def latest_arrival_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.latest_arrival_status(_docs(spark, tables_dir))
+
+
+def record_count_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.record_count_series(_docs(spark, tables_dir))
+
+
+def recent_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.recent_anomalies(_docs(spark, tables_dir))
+
+
+def validation_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.validation_success_rate(_docs(spark, tables_dir))
+
+
+def schema_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.schema_stability(_docs(spark, tables_dir))
+
+
+def files_on_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.files_on_schedule(_docs(spark, tables_dir))
+
+
+def record_count_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.record_count_stability(_docs(spark, tables_dir))

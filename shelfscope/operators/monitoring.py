@@ -1,5 +1,224 @@
-"""Batch monitoring: null counts, inferred types, schema drift, freshness and volume."""
+"""Batch monitoring: null counts, inferred types, schema drift, freshness and volume.
+
+A batch is one dataset's files for one day.  Every monitor takes the whole table of
+files or records and groups by batch, so one job covers all datasets and days.
+Per-batch results are small (one row per batch or per batch and field), and the
+look-back windows run over those aggregated rows, never over records.
+"""
 
 from __future__ import annotations
 
+import datetime as _dt
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfscope.functions.json_types import json_type, merge_types
+from shelfscope.sources.json_records import batch_date_of, dataset_of
+
 CRITICAL_FIELDS = ("product_id", "name", "price", "brand")
+# The declared raw contract as JSON types, the baseline for drift.
+BASELINE_TYPES = {
+    "url": "string", "scrape_date": "string", "product_id": "string", "name": "string",
+    "description": "string", "brand": "string", "price": "number", "rating": "number",
+    "num_reviews": "integer", "in_stock": "boolean", "categories": "array", "image_urls": "array",
+}
+EXPECTED_DATASETS = ("shopnorth", "gadgetbarn", "cartwheel", "megamart", "pixelhut", "homefront")
+MAX_DELAY_HOURS = 24.0
+ANOMALY_THRESHOLD = 0.5
+HISTORY_DAYS = 7
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def _is_object(record: Column) -> Column:
+    return F.schema_of_variant(F.try_parse_json(record)).startswith("OBJECT")
+
+
+def record_fields(records: DataFrame) -> DataFrame:
+    """One row per object record and key: ``(..., column, json_type)``."""
+    objects = records.where(_is_object(F.col("record")))
+    keyed = objects.select(
+        "*",
+        F.try_variant_get(F.try_parse_json("record"), "$", "map<string,variant>").alias("_values"),
+        F.from_json("record", "map<string,string>").alias("_texts"))
+    fields = keyed.select("*", F.explode("_values").alias("column", "_value"))
+    return fields.select(
+        *[c for c in records.columns],
+        "column", json_type(F.col("_value"), F.col("_texts")[F.col("column")]).alias("json_type"))
+
+
+def infer_field_types(records: DataFrame, batch_cols=("dataset", "dt")) -> DataFrame:
+    """The JSON type of every key seen in each batch's object records."""
+    fields = record_fields(records)
+    typed = fields.groupBy(*batch_cols, "column").agg(
+        F.array_sort(F.collect_set(F.when(F.col("json_type") != "null", F.col("json_type")))).alias("_types"))
+    return typed.select(*batch_cols, "column", merge_types(F.col("_types")).alias("json_type"))
+
+
+def _baseline_map() -> Column:
+    return F.create_map(*[F.lit(x) for kv in sorted(BASELINE_TYPES.items()) for x in kv])
+
+
+def schema_drift(field_types: DataFrame, batch_cols=("dataset", "dt")) -> DataFrame:
+    """Added, removed and retyped keys of each batch against the declared contract.
+
+    Keys seen only as null count as absent.  An integer where a number is declared
+    is not a change.  All comparisons are array functions on one row per batch.
+    """
+    present = field_types.where(F.col("json_type") != "null")
+    observed = field_types.select(*batch_cols).distinct().join(
+        present.groupBy(*batch_cols).agg(
+            F.map_from_entries(F.collect_list(F.struct("column", "json_type"))).alias("_seen")),
+        list(batch_cols), "left")
+    seen = F.coalesce(F.col("_seen"), F.create_map().cast("map<string,string>"))
+    base = _baseline_map()
+    base_keys = F.array(*[F.lit(k) for k in sorted(BASELINE_TYPES)])
+    keys = F.map_keys(seen)
+    common = F.array_intersect(keys, base_keys)
+    changed = F.filter(common, lambda k: (seen[k] != base[k])
+                       & ~((base[k] == "number") & (seen[k] == "integer")))
+    modified = F.array_sort(F.transform(changed, lambda k: F.struct(
+        k.alias("column"), base[k].alias("from_type"), seen[k].alias("to_type"))))
+    result = observed.select(
+        *batch_cols,
+        F.array_sort(F.array_except(keys, base_keys)).alias("added_columns"),
+        F.array_sort(F.array_except(base_keys, keys)).alias("removed_columns"),
+        modified.alias("modified_columns"))
+    return result.withColumn("has_drift", (F.size("added_columns") > 0) | (F.size("removed_columns") > 0)
+                             | (F.size("modified_columns") > 0))
+
+
+def record_type_check(records: DataFrame, expected=(("product_id", "string"), ("price", "number"),
+                                                     ("in_stock", "boolean"))) -> DataFrame:
+    """Per batch date and key: records with a value, and values of the wrong JSON type.
+
+    ``number`` accepts integers.  Non-object records count as rows without the key.
+    """
+    v = F.try_parse_json("record")
+    texts = F.from_json("record", "map<string,string>")
+    parsed = records.select("dt", v.alias("_v"), texts.alias("_t"))
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, (key, want) in enumerate(expected):
+        value = F.try_variant_get(F.col("_v"), f"$.{key}", "variant")
+        kind = json_type(value, F.col("_t")[key])
+        has_value = value.isNotNull() & (kind != "null")
+        wrong = ~kind.isin("integer", "number") if want == "number" else kind != want
+        aggs += [F.count_if(has_value).alias(f"_e{i}"), F.count_if(has_value & wrong).alias(f"_u{i}")]
+    totals = parsed.groupBy("dt").agg(*aggs)
+    entries = [F.struct(F.lit(key).alias("column"), F.col("_rows").alias("element_count"),
+                        F.col(f"_e{i}").alias("evaluated_count"), F.col(f"_u{i}").alias("unexpected_count"),
+                        ((F.col(f"_e{i}") == 0) | (F.col(f"_u{i}") == 0)).alias("success"))
+               for i, (key, _) in enumerate(expected)]
+    return totals.select("dt", F.inline(F.array(*entries)))
+
+
+def record_null_counts(records: DataFrame, fields=CRITICAL_FIELDS, batch_cols=("dataset", "dt")) -> DataFrame:
+    """Per batch: object records whose critical field is absent or null."""
+    v = F.try_parse_json("record")
+    objects = records.where(_is_object(F.col("record"))).select(*batch_cols, v.alias("_v"))
+    aggs = []
+    for f in fields:
+        value = F.try_variant_get(F.col("_v"), f"$.{f}", "variant")
+        aggs.append(F.count_if(value.isNull() | F.is_variant_null(value)).cast("bigint").alias(f"{f}_nulls"))
+    return objects.groupBy(*batch_cols).agg(*aggs)
+
+
+def batch_record_counts(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Records per batch for every batch that has at least one file (0 when all are empty)."""
+    batches = (files.select(dataset_of("file_path").alias("dataset"), batch_date_of("file_path").alias("dt"))
+               .where(F.col("dataset").isNotNull() & F.col("dt").isNotNull()).distinct())
+    counts = records.groupBy("dataset", "dt").agg(F.count(F.lit(1)).alias("_n"))
+    return (batches.join(counts, ["dataset", "dt"], "left")
+            .select("dataset", "dt", F.coalesce("_n", F.lit(0)).cast("bigint").alias("record_count")))
+
+
+def historical_counts(counts: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+    """For each batch, the counts of the same dataset's batches 1..``days`` days earlier.
+
+    Each batch is offered to the ``days`` later dates that may look back at it, and
+    those offers are equi-joined to the batches: no range or cross join, and the
+    expansion is a fixed factor of the (small) batch table.
+    """
+    offers = counts.select(
+        "dataset", F.col("dt").alias("history_dt"), F.col("record_count").alias("history_count"),
+        F.explode(F.sequence(F.date_add("dt", 1), F.date_add("dt", days))).alias("dt"))
+    return (counts.select("dataset", "dt").join(offers, ["dataset", "dt"])
+            .select("dataset", "dt", "history_dt", "history_count"))
+
+
+def record_count_anomaly(counts: DataFrame, days: int = HISTORY_DAYS,
+                         threshold: float = ANOMALY_THRESHOLD, direction: str = "drop") -> DataFrame:
+    """Compare each batch's count with the mean of the previous ``days`` calendar days.
+
+    change = (count - mean) / mean.  By default only a drop below ``-threshold`` is an
+    anomaly; ``direction="both"`` also flags rises above ``threshold``.  Without
+    history the change is 0 and nothing is flagged; with a zero mean the change is 0
+    and only a zero count is flagged.
+    """
+    w = (Window.partitionBy("dataset").orderBy(F.unix_date("dt"))
+         .rangeBetween(-days, -1))
+    with_mean = counts.select("dataset", "dt", F.col("record_count").alias("current_count"),
+                              F.avg("record_count").over(w).alias("avg_historical_count"),
+                              F.count(F.lit(1)).over(w).alias("_history"))
+    mean, cur = F.col("avg_historical_count"), F.col("current_count")
+    change = (F.when(F.col("_history") == 0, F.lit(0.0)).when(mean == 0, F.lit(0.0))
+              .otherwise((cur - mean) / mean))
+    flagged = change < -threshold
+    if direction == "both":
+        flagged = flagged | (change > threshold)
+    anomaly = (F.when(F.col("_history") == 0, F.lit(False)).when(mean == 0, cur == 0)
+               .otherwise(flagged))
+    return with_mean.select("dataset", "dt", "current_count", "avg_historical_count",
+                            change.alias("percent_change"), anomaly.alias("is_anomaly"))
+
+
+def data_freshness(files: DataFrame, as_of: _dt.datetime, expected=EXPECTED_DATASETS,
+                   max_delay_hours: float = MAX_DELAY_HOURS) -> DataFrame:
+    """Hours since each expected dataset's newest file; late when strictly over the limit.
+
+    A dataset with no file has no time and is late.  The expected list is a handful
+    of names and is broadcast.
+    """
+    spark = files.sparkSession
+    wanted = spark.createDataFrame([(d,) for d in expected], "dataset string")
+    newest = (files.select(dataset_of("file_path").alias("dataset"), "modified_at")
+              .groupBy("dataset").agg(F.max("modified_at").alias("last_modified")))
+    joined = wanted.join(newest, "dataset", "left")
+    hours = (F.lit(int(as_of.timestamp() * 1_000_000)) - F.unix_micros("last_modified")) / MICROS_PER_HOUR
+    return joined.select("dataset", "last_modified", hours.alias("hours_since_update"),
+                         F.coalesce(hours > F.lit(max_delay_hours), F.lit(True)).alias("is_delayed"))
+
+
+def batch_delivery_delay(files: DataFrame, max_delay_hours: float = MAX_DELAY_HOURS) -> DataFrame:
+    """Per batch: hours from the start of its day to its newest file, and whether that is late."""
+    per_batch = (files.select(dataset_of("file_path").alias("dataset"), batch_date_of("file_path").alias("dt"),
+                              "modified_at")
+                 .where(F.col("dataset").isNotNull() & F.col("dt").isNotNull())
+                 .groupBy("dataset", "dt").agg(F.max("modified_at").alias("last_modified")))
+    start = F.unix_date("dt").cast("bigint") * F.lit(86_400_000_000)
+    hours = (F.unix_micros("last_modified") - start) / MICROS_PER_HOUR
+    return per_batch.select("dataset", "dt", "last_modified", hours.alias("hours_after_batch_start"),
+                            (hours > F.lit(max_delay_hours)).alias("is_delayed"))
+
+
+def monitor_batches(files: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per landed batch with null counts, drift, delivery delay and volume anomaly.
+
+    Every batch is reported whether or not its suite passed; an empty batch still
+    gets a volume row (count 0), so total data loss raises an anomaly.
+    """
+    counts = batch_record_counts(files, records)
+    volume = record_count_anomaly(counts)
+    nulls = record_null_counts(records)
+    drift = schema_drift(infer_field_types(records))
+    delay = batch_delivery_delay(files)
+    keys = ["dataset", "dt"]
+    joined = reduce(lambda a, b: a.join(b, keys, "left"), [volume, nulls, drift, delay])
+    return joined.select(
+        *keys, F.format_string("landing/%s/dt=%s", F.col("dataset"), F.col("dt").cast("string")).alias("data_path"),
+        "current_count", "avg_historical_count", "percent_change", "is_anomaly",
+        *[F.coalesce(F.col(f"{f}_nulls"), F.lit(0)).alias(f"{f}_nulls") for f in CRITICAL_FIELDS],
+        F.coalesce("has_drift", F.lit(False)).alias("has_drift"),
+        "added_columns", "removed_columns", "modified_columns",
+        "last_modified", "hours_after_batch_start", "is_delayed")
