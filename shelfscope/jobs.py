@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.extraction import pages
 from shelfscope.functions.nulls import is_missing
 from shelfscope.operators import (catalog, cleaning, contracts, gold_checks, insights, monitoring,
                                   price_history, quality_reports, quarantine, rules, suites)
@@ -455,3 +456,72 @@ def files_on_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_count_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_reports.record_count_stability(_docs(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- page extraction
+
+def _product_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "product_pages")
+
+
+def _search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_search_hits(read_table(spark, tables_dir, "search_pages"))
+
+
+def _joined_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    top = pages.top_hits_per_term(_search_hits(spark, tables_dir))
+    return pages.join_hits_to_pages(top, pages.capture_pages(_product_pages(spark, tables_dir)))
+
+
+def extract_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked hits of every stored search page."""
+    return _search_hits(spark, tables_dir)
+
+
+def top_hits_per_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five hits of each search page."""
+    return pages.top_hits_per_term(_search_hits(spark, tables_dir))
+
+
+def join_hits_to_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top hits paired with their successfully fetched product pages."""
+    return _joined_hits(spark, tables_dir).select(
+        "search_term", "search_fetched_at", "rank", "url", "title", "page_fetched_at", "status")
+
+
+def extract_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories of each scraped product from breadcrumbs, tags or the search term."""
+    return pages.extract_categories(_joined_hits(spark, tables_dir))
+
+
+def scrape_product_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw product records built from stored search and product pages, by batch date."""
+    return pages.scrape_products(_joined_hits(spark, tables_dir))
+
+
+def extract_product_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_product_id(_product_pages(spark, tables_dir))
+
+
+def extract_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_price(_product_pages(spark, tables_dir))
+
+
+def extract_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_brand(_product_pages(spark, tables_dir))
+
+
+def extract_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_rating(_product_pages(spark, tables_dir))
+
+
+def extract_review_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_review_count(_product_pages(spark, tables_dir))
+
+
+def extract_stock_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_stock_status(_product_pages(spark, tables_dir))
+
+
+def extract_image_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_image_urls(_product_pages(spark, tables_dir))

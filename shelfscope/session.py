@@ -62,3 +62,26 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused sub-folder of the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run Python on executors call this before building their plan.  When
+    the package is already installed on the workers the zip is simply unused.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = fresh_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "shelfscope"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="shelfscope")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
