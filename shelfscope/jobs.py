@@ -16,6 +16,8 @@ from shelfscope.extraction import pages
 from shelfscope.functions.nulls import is_missing
 from shelfscope.operators import (catalog, cleaning, contracts, gold_checks, insights, monitoring,
                                   price_history, quality_reports, quarantine, rules, suites)
+from shelfscope.plans import refresh
+from shelfscope.session import fresh_dir
 from shelfscope.sources import assets, json_records, metrics_store, raw_layer
 from shelfscope.sources.tables import read_table
 
@@ -525,3 +527,13 @@ def extract_stock_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_image_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.extract_image_urls(_product_pages(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- daily refresh
+
+def gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the newest raw batch through silver and gold behind the quality gates."""
+    raw = _raw(spark, tables_dir)
+    day = raw.agg(F.max("dt")).first()[0]
+    out_root = fresh_dir(spark, "refresh")
+    return refresh.gated_refresh(spark, raw, _silver(spark, tables_dir), day, out_root, as_of=AS_OF)
