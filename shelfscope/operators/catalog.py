@@ -73,3 +73,37 @@ def dim_product(silver: DataFrame) -> DataFrame:
         price_category("latest_price", "_price_sum", "_price_n").alias("price_category"),
         "scrape_date",
     )
+
+
+# Reference SQL (DuckDB dialect, ``silver_history`` as a view); tests compare with it.
+PRODUCT_PRICE_STATS_SQL = """
+SELECT product_id, COUNT(*) AS observations,
+       CAST(SUM(CAST(price AS DECIMAL(18,6))) AS DOUBLE) / COUNT(price) AS avg_price,
+       STDDEV_SAMP(price) AS price_stddev
+FROM silver_history GROUP BY product_id
+"""
+
+DIM_PRODUCT_SQL = """
+WITH keyed AS (SELECT * FROM silver_history WHERE product_id IS NOT NULL),
+rollup AS (
+  SELECT product_id, name, brand, MAX(rating) AS rating, MAX(num_reviews) AS num_reviews,
+         COALESCE(MAX(CAST(in_stock AS INTEGER)), 0) AS is_in_stock,
+         MAX(price) AS latest_price, MIN(price) AS min_price, MAX(price) AS max_price,
+         MAX(scrape_timestamp) AS scrape_date, list_sort(list_distinct(list(category))) AS categories
+  FROM keyed GROUP BY product_id, name, brand
+), stats AS (
+  SELECT product_id, SUM(CAST(price AS DECIMAL(18,6))) AS s, COUNT(price) AS n,
+         STDDEV_SAMP(price) AS price_stddev
+  FROM keyed GROUP BY product_id
+)
+SELECT r.product_id, r.name AS product_name, r.brand, r.rating, r.num_reviews, r.is_in_stock,
+       r.latest_price, r.min_price, r.max_price, CAST(st.s AS DOUBLE) / st.n AS avg_price,
+       st.price_stddev, r.categories,
+       CASE WHEN r.rating >= 4.5 THEN 'Excellent' WHEN r.rating >= 4 THEN 'Very Good'
+            WHEN r.rating >= 3 THEN 'Good' WHEN r.rating >= 2 THEN 'Fair' ELSE 'Poor' END AS rating_category,
+       CASE WHEN 10 * CAST(r.latest_price AS DECIMAL(18,6)) * st.n < 9 * st.s THEN 'Discount'
+            WHEN 10 * CAST(r.latest_price AS DECIMAL(18,6)) * st.n > 11 * st.s THEN 'Premium'
+            ELSE 'Regular' END AS price_category,
+       r.scrape_date
+FROM rollup r JOIN stats st USING (product_id)
+"""

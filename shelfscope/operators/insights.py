@@ -165,3 +165,9 @@ def search_products(dim: DataFrame, pattern: str, filtered: DataFrame | None = N
         return top_rated_products(filtered)
     hits = dim.where(F.col("product_name").rlike("(?iuU)" + pattern))
     return number_rows(hits, rank_order())
+
+
+# Reference SQL (DuckDB dialect) over a ``dim_product`` view.
+DISTINCT_BRANDS_SQL = "SELECT DISTINCT brand FROM dim_product WHERE brand IS NOT NULL"
+PRICE_BOUNDS_SQL = ("SELECT MIN(latest_price) AS min_latest_price, MAX(latest_price) AS max_latest_price "
+                    "FROM dim_product")

@@ -122,3 +122,74 @@ def top_product_daily_prices(fact: DataFrame, top: DataFrame, start, end) -> Dat
              .agg(F.avg("current_price").alias("price")))
     return (daily.join(F.broadcast(top_keys), "product_id")
             .select("product_id", "product_name", "scrape_date", "price"))
+
+
+# Reference SQL (DuckDB dialect, ``silver_history`` as a view) for the fact and the
+# good-deals query; tests compare the DataFrame jobs with it.
+_FACT_BASE_SQL = """
+WITH s AS (
+  SELECT product_id, name, brand, category, price, scrape_timestamp, dt,
+         CAST(timezone('UTC', scrape_timestamp) AS DATE) AS scrape_date,
+         CAST(price AS DECIMAL(18,6)) AS p
+  FROM silver_history
+), m AS (
+  SELECT *,
+    LAG(price) OVER w AS previous_price,
+    SUM(p) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS sum7,
+    COUNT(p) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS n7,
+    SUM(p) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS sum30,
+    COUNT(p) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS n30,
+    MIN(price) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS min30,
+    MAX(price) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS max30,
+    ROW_NUMBER() OVER w AS pos,
+    COUNT(*) OVER (PARTITION BY product_id, category) AS len
+  FROM s
+  WINDOW w AS (PARTITION BY product_id, category
+               ORDER BY scrape_date ASC NULLS FIRST, scrape_timestamp ASC NULLS FIRST,
+                        dt ASC NULLS FIRST, price ASC NULLS FIRST)
+), f AS (
+  SELECT product_id, name AS product_name, brand, category, price AS current_price, previous_price,
+    CASE WHEN previous_price IS NULL THEN 0.0 WHEN previous_price = 0 THEN NULL
+         ELSE (price - previous_price) / previous_price END AS price_change_pct,
+    CAST(sum7 AS DOUBLE) / n7 AS price_7day_avg,
+    CAST(sum30 AS DOUBLE) / n30 AS price_30day_avg,
+    min30 AS price_30day_min, max30 AS price_30day_max,
+    CASE WHEN previous_price > 0 AND 20 * (p - CAST(previous_price AS DECIMAL(18,6))) > CAST(previous_price AS DECIMAL(18,6)) THEN 'Rising'
+         WHEN previous_price < 0 AND 20 * (p - CAST(previous_price AS DECIMAL(18,6))) < CAST(previous_price AS DECIMAL(18,6)) THEN 'Rising'
+         WHEN previous_price > 0 AND 20 * (p - CAST(previous_price AS DECIMAL(18,6))) < -CAST(previous_price AS DECIMAL(18,6)) THEN 'Falling'
+         WHEN previous_price < 0 AND 20 * (p - CAST(previous_price AS DECIMAL(18,6))) > -CAST(previous_price AS DECIMAL(18,6)) THEN 'Falling'
+         ELSE 'Stable' END AS price_trend,
+    CASE WHEN 100 * p * n30 < 95 * sum30 THEN 'Good Deal'
+         WHEN 100 * p * n30 > 105 * sum30 THEN 'Premium Pricing'
+         ELSE 'Normal Pricing' END AS price_status,
+    COALESCE(100 * p <= 101 * CAST(min30 AS DECIMAL(18,6)), FALSE) AS is_at_30day_low,
+    COALESCE(100 * p >= 99 * CAST(max30 AS DECIMAL(18,6)), FALSE) AS is_at_30day_high,
+    scrape_date, pos, len
+  FROM m
+)
+"""
+
+FACT_PRICE_HISTORY_SQL = _FACT_BASE_SQL + """
+SELECT * EXCLUDE (pos, len) FROM f
+"""
+
+GOOD_DEALS_SQL = _FACT_BASE_SQL + """
+SELECT * EXCLUDE (pos, len) FROM f
+WHERE pos = len AND price_status = 'Good Deal' AND current_price > 0
+"""
+
+PREVIOUS_PRICES_FAN_OUT_SQL = """
+WITH s AS (
+  SELECT product_id, category, price, scrape_timestamp, dt,
+         CAST(timezone('UTC', scrape_timestamp) AS DATE) AS scrape_date
+  FROM silver_history
+), lagged AS (
+  SELECT product_id, scrape_date, category AS lag_category,
+         LAG(price) OVER (PARTITION BY product_id, category
+                          ORDER BY scrape_date ASC NULLS FIRST, scrape_timestamp ASC NULLS FIRST,
+                                   dt ASC NULLS FIRST, price ASC NULLS FIRST) AS previous_price
+  FROM s
+)
+SELECT s.product_id, s.category, s.scrape_date, s.price AS current_price, l.previous_price, l.lag_category
+FROM s LEFT JOIN lagged l ON s.product_id = l.product_id AND s.scrape_date = l.scrape_date
+"""

@@ -182,3 +182,43 @@ def distinct_values_report(df: DataFrame, columns, by=("dt",)) -> DataFrame:
     entries = [F.struct(F.lit(c).alias("column"), F.col(f"_d_{c}").alias("distinct_values"),
                         F.lit(True).alias("success")) for c in columns]
     return sets.select(*by, F.inline(F.array(*entries)))
+
+
+# Reference SQL (DuckDB dialect, ``raw_products`` as a view) for single-rule checks.
+RAW_UNIQUE_SQL = """
+WITH t AS (SELECT dt, 'product_id' AS "column", product_id AS v FROM raw_products
+           UNION ALL SELECT dt, 'url', url FROM raw_products),
+c AS (SELECT dt, "column", v, COUNT(*) AS n FROM t WHERE v IS NOT NULL GROUP BY ALL),
+e AS (SELECT dt, COUNT(*) AS rows FROM raw_products GROUP BY dt),
+agg AS (SELECT dt, "column", SUM(n) AS evaluated_count, COALESCE(SUM(n) FILTER (WHERE n > 1), 0) AS unexpected_count
+        FROM c GROUP BY ALL)
+SELECT e.dt, k."column", e.rows AS element_count, COALESCE(a.evaluated_count, 0) AS evaluated_count,
+       COALESCE(a.unexpected_count, 0) AS unexpected_count, COALESCE(a.unexpected_count, 0) = 0 AS success
+FROM e CROSS JOIN (VALUES ('product_id'), ('url')) k("column")
+LEFT JOIN agg a ON a.dt = e.dt AND a."column" = k."column"
+"""
+
+RAW_BETWEEN_SQL = """
+SELECT dt, "column", element_count, evaluated_count, unexpected_count,
+       evaluated_count = 0 OR (evaluated_count - unexpected_count) >= mostly * evaluated_count AS success
+FROM (
+  SELECT dt, 'price' AS "column", COUNT(*) AS element_count, COUNT(price) FILTER (WHERE NOT isnan(price)) AS evaluated_count,
+         COUNT(*) FILTER (WHERE NOT isnan(price) AND (price < 0 OR price > 10000)) AS unexpected_count,
+         1.0 AS mostly FROM raw_products GROUP BY dt
+  UNION ALL
+  SELECT dt, 'rating', COUNT(*), COUNT(rating) FILTER (WHERE NOT isnan(rating)),
+         COUNT(*) FILTER (WHERE NOT isnan(rating) AND (rating < 0 OR rating > 5)), 0.99
+  FROM raw_products GROUP BY dt)
+"""
+
+RAW_ROW_COUNT_SQL = """
+SELECT dt, COUNT(*) AS row_count, COUNT(*) BETWEEN 1 AND 10000 AS success FROM raw_products GROUP BY dt
+"""
+
+CRITICAL_NULL_COUNTS_SQL = """
+SELECT dt, COUNT(*) FILTER (WHERE product_id IS NULL) AS product_id_nulls,
+       COUNT(*) FILTER (WHERE name IS NULL) AS name_nulls,
+       COUNT(*) FILTER (WHERE price IS NULL OR isnan(price)) AS price_nulls,
+       COUNT(*) FILTER (WHERE brand IS NULL) AS brand_nulls
+FROM raw_products GROUP BY dt
+"""
