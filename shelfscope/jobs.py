@@ -161,6 +161,21 @@ def validate_silver_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suites.validate_silver(_silver(spark, tables_dir))
 
 
+def validate_raw_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw completeness suite on every daily raw batch."""
+    return suites.validate_raw_completeness(_raw(spark, tables_dir))
+
+
+def validate_raw_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw consistency suite on every daily raw batch."""
+    return suites.validate_raw_consistency(_raw(spark, tables_dir))
+
+
+def validate_raw_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw uniqueness suite on every daily raw batch."""
+    return suites.validate_raw_uniqueness(_raw(spark, tables_dir))
+
+
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict, failure rate and failed rules of each raw batch's suite run."""
     return suites.summarize_runs(suites.validate_raw(_raw(spark, tables_dir)))

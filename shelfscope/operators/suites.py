@@ -130,3 +130,19 @@ def summarize_runs(results: DataFrame, batch_cols=("dt",)) -> DataFrame:
         F.sort_array(F.collect_list(F.when(failed, label)))
         .alias("failed_rules"),
     )
+
+
+def validate_raw_completeness(raw: DataFrame) -> DataFrame:
+    """The completeness suite (row and column counts, required fields) on every raw batch as stored."""
+    view = raw.select("dt", *[c for c in raw.columns if c != "dt"])
+    return run_suite(view, RAW_COMPLETENESS_SUITE).select("dt", *RESULT_COLUMNS)
+
+
+def validate_raw_consistency(raw: DataFrame) -> DataFrame:
+    """The consistency suite (ranges, types, URL and time shapes) on every raw batch."""
+    return run_suite(raw, RAW_CONSISTENCY_SUITE).select("dt", *RESULT_COLUMNS)
+
+
+def validate_raw_uniqueness(raw: DataFrame) -> DataFrame:
+    """The uniqueness suite (product id, name and brand, URL) on every raw batch."""
+    return run_suite(raw, RAW_UNIQUENESS_SUITE).select("dt", *RESULT_COLUMNS)
