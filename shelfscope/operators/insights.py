@@ -65,28 +65,56 @@ def filter_match_count(dim: DataFrame, filtered: DataFrame) -> DataFrame:
     return dim.agg(F.count(F.lit(1)).alias("total")).select(shown.alias("shown"), "total")
 
 
+def _value_at(rank: Column) -> Column:
+    """The value whose cumulative-count range covers a 0-based rank (used inside an aggregate)."""
+    return F.min(F.when((F.col("_before") <= rank) & (rank < F.col("_upto")), F.col("_v")))
+
+
+def exact_quartiles(values: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact quartiles per group, interpolated at 0-based position (n - 1) * p.
+
+    Values are first counted per distinct ``(group, value)`` with map-side partial
+    aggregation, so a group holding most rows only contributes its distinct values.
+    A running count over those distinct values (one window per group) locates the
+    values at the needed ranks.
+    """
+    distinct = values.groupBy(group, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = distinct.select(group, "_v", "_c", F.sum("_c").over(w).alias("_upto"))
+    running = running.withColumn("_before", F.col("_upto") - F.col("_c"))
+    sizes = running.groupBy(group).agg(F.sum("_c").alias("n"))
+    ranked = running.join(sizes, group)
+    aggs = []
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        pos = (F.col("n") - 1) * F.lit(p)
+        lo, frac = F.floor(pos), pos - F.floor(pos)
+        aggs += [_value_at(lo).alias(f"_{name}_lo"),
+                 _value_at(F.least(lo + 1, F.col("n") - 1)).alias(f"_{name}_hi"),
+                 F.first(frac).alias(f"_{name}_f")]
+    picked = ranked.groupBy(group, "n").agg(*aggs)
+    return picked.select(group, "n", *[
+        (F.col(f"_{q}_lo") + (F.col(f"_{q}_hi") - F.col(f"_{q}_lo")) * F.col(f"_{q}_f")).alias(q)
+        for q in ("q1", "median", "q3")])
+
+
 def brand_price_boxplot(filtered: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier count of latest price per brand.
 
     Quartiles are exact, interpolated at position (n - 1) * p.  Whiskers are the
-    furthest values within 1.5 IQR of the quartiles.  The per-brand statistics are
-    one row per brand and are joined back to the values to find the whiskers.
+    furthest values within 1.5 IQR of the quartiles.  Everything after the first
+    aggregation works on distinct (brand, price) counts, not on products.
     """
     values = filtered.where(F.col("latest_price").isNotNull()).select("brand", "latest_price")
-    quartiles = values.groupBy("brand").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("latest_price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    quartiles = quartiles.select(
-        "brand", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"))
-    fences = quartiles.select(
-        "brand", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    v = F.col("latest_price")
-    whiskers = values.join(fences, "brand").groupBy("brand").agg(
+    quartiles = exact_quartiles(values, "brand", "latest_price")
+    iqr = F.col("q3") - F.col("q1")
+    fences = quartiles.select("brand", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
+    counts = values.groupBy("brand", F.col("latest_price").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    v, c = F.col("v"), F.col("c")
+    whiskers = counts.join(fences, "brand").groupBy("brand").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outlier_count"))
+        F.coalesce(F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), c)), F.lit(0))
+        .cast("bigint").alias("outlier_count"))
     return quartiles.join(whiskers, "brand").select(
         "brand", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count")
 

@@ -88,3 +88,21 @@ def test_null_count_series_and_latest(spark):
     assert series == [("name", 3), ("name", 4), ("name", 9)]
     latest = [(r.data_path, r.null_count) for r in quality_reports.latest_null_counts(docs).collect()]
     assert latest == [("q.json", 4)]
+
+
+def test_exact_quartiles_match_numpy(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    rows = []
+    for brand, n in (("a", 1), ("b", 2), ("c", 57), ("d", 400)):
+        rows += [(f"{brand}{i}", "n", brand, 4.0, float(rng.integers(0, 40)), "Regular", 1) for i in range(n)]
+    df = spark.createDataFrame(rows, DIM_DDL)
+    got = {r.brand: r for r in insights.brand_price_boxplot(df).collect()}
+    for brand in "abcd":
+        vals = np.array([r[4] for r in rows if r[2] == brand])
+        q1, med, q3 = np.quantile(vals, [0.25, 0.5, 0.75])
+        r = got[brand]
+        assert r.n == len(vals) and abs(r.q1 - q1) < 1e-9 and abs(r.median - med) < 1e-9 and abs(r.q3 - q3) < 1e-9
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        assert r.lower_whisker == vals[vals >= lo].min() and r.upper_whisker == vals[vals <= hi].max()
+        assert r.outlier_count == int(((vals < lo) | (vals > hi)).sum())
