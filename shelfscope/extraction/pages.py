@@ -94,9 +94,17 @@ def product_id_rule(url: Column, id_value: Column) -> Column:
     return F.coalesce(from_url, F.nullif(id_value, F.lit("")), from_segment, hashed)
 
 
-def price_rule(text: Column) -> Column:
-    """Leftmost decimal-with-fraction or integer in the text, commas removed; else null."""
-    found = F.regexp_extract(text, PRICE_NUMBER, 0)
+# Thousands separators read as part of the number (the ``corrected`` variants).
+PRICE_NUMBER_GROUPED = "[0-9][0-9,]*(\\.[0-9]+)?"
+
+
+def price_rule(text: Column, corrected: bool = False) -> Column:
+    """Leftmost decimal-with-fraction or integer in the text, commas removed; else null.
+
+    The default keeps the established reading, where ``$1,299`` is 1; with
+    ``corrected=True`` a grouped integer is read whole (1299).
+    """
+    found = F.regexp_extract(text, PRICE_NUMBER_GROUPED if corrected else PRICE_NUMBER, 0)
     return F.when(found != "", F.replace(found, F.lit(","), F.lit("")).try_cast("double"))
 
 
@@ -108,15 +116,28 @@ def rating_rule(text: Column) -> Column:
     return F.when(scaled.isNotNull(), F.least(scaled, F.lit(5.0)))
 
 
-def review_count_rule(found: Column, text: Column) -> Column:
-    """No element gives 0; otherwise the first digit run, or null without digits."""
+def review_count_rule(found: Column, text: Column, corrected: bool = False) -> Column:
+    """No element gives 0; otherwise the first digit run, or null without digits.
+
+    With ``corrected=True`` thousands separators are kept, so ``1,234`` is 1234.
+    """
+    if corrected:
+        text = F.regexp_replace(text, "(?<=[0-9]),(?=[0-9]{3})", "")
     digits = F.regexp_extract(text, "[0-9]+", 0)
     return F.when(~found, F.lit(0)).otherwise(F.when(digits != "", digits.try_cast("int")))
 
 
-def stock_rule(found: Column, text: Column, sold_out: Column) -> Column:
-    """With a stock element: its text says in stock or available; without: no sold-out marker."""
+def stock_rule(found: Column, text: Column, sold_out: Column, corrected: bool = False) -> Column:
+    """With a stock element: its text says in stock or available; without: no sold-out marker.
+
+    The default reads ``Unavailable`` as in stock (it contains "available");
+    ``corrected=True`` requires the word itself and rejects negations.
+    """
     lowered = F.lower(text)
+    if corrected:
+        positive = lowered.rlike("\\bin stock\\b|(?<!un)\\bavailable\\b")
+        negative = lowered.rlike("out of stock|unavailable|not available|sold out")
+        return F.when(found, positive & ~negative).otherwise(~sold_out)
     return F.when(found, lowered.contains("in stock") | lowered.contains("available")).otherwise(~sold_out)
 
 
@@ -129,13 +150,21 @@ def categories_rule(breadcrumbs: Column, tags: Column, search_term: Column) -> C
             .otherwise(F.when(search_term.isNotNull(), from_term).otherwise(F.array(F.lit(UNCATEGORIZED)))))
 
 
-def image_urls_rule(url: Column, images: Column) -> Column:
-    """Values starting with '/' get the page's scheme and host; order and repeats kept."""
+def image_urls_rule(url: Column, images: Column, corrected: bool = False) -> Column:
+    """Values starting with '/' get the page's scheme and host; order and repeats kept.
+
+    With ``corrected=True`` a protocol-relative value (``//cdn/x``) gets only the scheme.
+    """
     scheme = F.regexp_extract(url, "^([A-Za-z][A-Za-z0-9+.-]*):", 1)
     host = F.regexp_extract(url, "^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)
     origin = F.concat(scheme, F.lit("://"), host)
-    return F.transform(F.coalesce(images, F.array().cast("array<string>")),
-                       lambda v: F.when(v.startswith("/"), F.concat(origin, v)).otherwise(v))
+
+    def absolute(v):
+        site_relative = F.when(v.startswith("/"), F.concat(origin, v)).otherwise(v)
+        if corrected:
+            return F.when(v.startswith("//"), F.concat(scheme, F.lit(":"), v)).otherwise(site_relative)
+        return site_relative
+    return F.transform(F.coalesce(images, F.array().cast("array<string>")), absolute)
 
 
 # ---------------------------------------------------------------- per-page queries
@@ -210,12 +239,13 @@ def extract_categories(joined: DataFrame) -> DataFrame:
                                          F.col("search_term")).alias("categories"))
 
 
-def scrape_products(joined: DataFrame) -> DataFrame:
+def scrape_products(joined: DataFrame, corrected: bool = False) -> DataFrame:
     """One raw product record per hit and fetched page, in the raw layer's layout.
 
     The scrape time is the page's fetch time (UTC, ISO with microseconds); the batch
     date is its UTC date.  The scraper never sets ``name``; cleaning falls back to
-    the title.  Pages that failed to parse are dropped.
+    the title.  Pages that failed to parse are dropped.  ``corrected=True`` switches
+    price, review count, stock and image rules to their corrected readings.
     """
     ok = joined.where(F.col("cap.error").isNull())
     return ok.select(
@@ -223,14 +253,15 @@ def scrape_products(joined: DataFrame) -> DataFrame:
         utc_stamp("page_fetched_at", SCRAPE_TIME_PATTERN).alias("scrape_date"),
         product_id_rule(F.col("url"), F.col("cap.id_value")).alias("product_id"),
         "title", F.lit(None).cast("string").alias("name"),
-        price_rule(F.col("cap.price_text")).alias("price"),
+        price_rule(F.col("cap.price_text"), corrected).alias("price"),
         "description",
         rating_rule(F.col("cap.rating_text")).alias("rating"),
-        review_count_rule(F.col("cap.reviews_found"), F.col("cap.reviews_text")).alias("num_reviews"),
-        stock_rule(F.col("cap.stock_found"), F.col("cap.stock_text"), F.col("cap.sold_out")).alias("in_stock"),
+        review_count_rule(F.col("cap.reviews_found"), F.col("cap.reviews_text"), corrected).alias("num_reviews"),
+        stock_rule(F.col("cap.stock_found"), F.col("cap.stock_text"), F.col("cap.sold_out"), corrected)
+        .alias("in_stock"),
         F.coalesce(F.col("cap.brand_text"), F.lit("Unknown")).alias("brand"),
         categories_rule(F.col("cap.breadcrumbs"), F.col("cap.category_tags"), F.col("search_term"))
         .alias("categories"),
-        image_urls_rule(F.col("url"), F.col("cap.images")).alias("image_urls"),
+        image_urls_rule(F.col("url"), F.col("cap.images"), corrected).alias("image_urls"),
         "search_term",
         utc_date("page_fetched_at").alias("dt"))

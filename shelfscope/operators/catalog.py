@@ -40,17 +40,24 @@ def product_price_stats(silver: DataFrame) -> DataFrame:
                     "price_stddev")
 
 
-def product_rollup(silver: DataFrame) -> DataFrame:
+def product_rollup(silver: DataFrame, latest: str = "max") -> DataFrame:
     """Per (product_id, name, brand): best rating and reviews, stock, price range, categories.
 
-    ``latest_price`` is the highest price seen, which is how the dimension has always
-    defined it.
+    ``latest="max"`` (the default) makes ``latest_price`` the highest price seen, which
+    is how the dimension has always defined it; ``latest="by_time"`` takes the price
+    of the newest scrape instead (ties to the higher price).
     """
+    if latest == "max":
+        latest_price = F.max("price")
+    elif latest == "by_time":
+        latest_price = F.max_by("price", F.struct(F.col("scrape_timestamp"), F.col("price")))
+    else:
+        raise ValueError("latest must be 'max' or 'by_time'")
     return silver.groupBy("product_id", "name", "brand").agg(
         F.max("rating").alias("rating"),
         F.max("num_reviews").alias("num_reviews"),
         F.coalesce(F.max(F.col("in_stock").cast("int")), F.lit(0)).alias("is_in_stock"),
-        F.max("price").alias("latest_price"),
+        latest_price.alias("latest_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.max("scrape_timestamp").alias("scrape_date"),
@@ -58,10 +65,10 @@ def product_rollup(silver: DataFrame) -> DataFrame:
     )
 
 
-def dim_product(silver: DataFrame) -> DataFrame:
+def dim_product(silver: DataFrame, latest: str = "max") -> DataFrame:
     """The product dimension: one row per (product_id, name, brand) with price labels."""
     keyed = silver.where(F.col("product_id").isNotNull())
-    rollup = product_rollup(keyed)
+    rollup = product_rollup(keyed, latest)
     sums = _price_sums(keyed)
     joined = rollup.join(sums, "product_id", "inner")
     return joined.select(

@@ -110,3 +110,16 @@ def test_categories_fall_back_to_search_term(spark):
     captured = pages.capture_pages(_pages(spark, [("u", "<p></p>", 200), ("v", "<p></p>", 200)]))
     got = {r.url: r.categories for r in pages.extract_categories(pages.join_hits_to_pages(hits, captured)).collect()}
     assert got == {"u": ["smart"], "v": ["Uncategorized"]}
+
+
+def test_corrected_readings(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("$1,299", "1,234 reviews", "Unavailable", "//cdn.x/a.jpg"),
+                                ("$1,299.50", "87", "In stock", "/b.jpg")], "p string, r string, s string, i string")
+    out = df.select(pages.price_rule(F.col("p"), corrected=True).alias("p"),
+                    pages.review_count_rule(F.lit(True), F.col("r"), corrected=True).alias("r"),
+                    pages.stock_rule(F.lit(True), F.col("s"), F.lit(False), corrected=True).alias("s"),
+                    pages.image_urls_rule(F.lit("https://h.example/x"), F.array("i"), corrected=True).alias("i"))
+    rows = out.collect()
+    assert (rows[0].p, rows[0].r, rows[0].s, rows[0].i) == (1299.0, 1234, False, ["https://cdn.x/a.jpg"])
+    assert (rows[1].p, rows[1].r, rows[1].s, rows[1].i) == (1299.5, 87, True, ["https://h.example/b.jpg"])

@@ -97,3 +97,13 @@ def test_dim_groups_and_labels(spark):
     assert dim["n1"].price_category == "Discount"      # 10 < 0.9 * 16.67
     assert dim[None].price_category == "Premium"       # 30 > 1.1 * 16.67
     assert dim["n1"].rating_category == "Excellent" and dim["n1"].is_in_stock == 1
+
+
+def test_dim_latest_by_time(spark):
+    rows = [("A", "n", "b", "c", 30.0, _ts(1), dt.date(2025, 1, 1)),
+            ("A", "n", "b", "c", 20.0, _ts(5), dt.date(2025, 1, 5))]
+    df = spark.createDataFrame(rows, SILVER_DDL).selectExpr("*", "4.0 as rating", "1 as num_reviews",
+                                                            "true as in_stock")
+    assert catalog.dim_product(df).first().latest_price == 30.0
+    newest = catalog.dim_product(df, latest="by_time").first()
+    assert newest.latest_price == 20.0 and newest.price_category == "Discount"   # 20 < 0.9 * 25
