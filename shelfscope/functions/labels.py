@@ -22,7 +22,8 @@ PRICE_STATUS_LABELS = ("Good Deal", "Premium Pricing", "Normal Pricing")
 
 
 def exact_price(c) -> Column:
-    return col_of(c).cast(PRICE_DECIMAL)
+    """The price as an exact decimal; NaN and infinities become null instead of failing."""
+    return col_of(c).try_cast(PRICE_DECIMAL)
 
 
 def rating_category(rating) -> Column:

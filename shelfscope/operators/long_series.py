@@ -1,0 +1,162 @@
+"""Row-frame price windows for series too long for one task.
+
+A series (one product in one category) normally holds about one row per day and
+runs through a JVM window.  A series far above that (for instance every row
+without a product id) is instead range-partitioned on its sort order, so Spark
+splits it across many tasks.  The partitions are checkpointed to fix their
+contents; then each partition needs only the 29 rows that precede it, which are
+gathered from the partition tails (at most 29 rows per partition) and handed to the
+partition's task.  Measures are computed per Arrow batch, carrying the last rows
+from batch to batch, with prices as exact integer micro-units so the labels agree
+with the decimal comparisons of the JVM path.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import deque
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfscope.session import ship_package
+
+FRAME = 30
+SHORT_FRAME = 7
+MICRO = 1_000_000
+COLUMNS = ["product_id", "category", "name", "brand", "price", "scrape_date"]
+MEASURE_SCHEMA = (
+    "product_id string, name string, brand string, category string, price double, "
+    "scrape_date date, previous_price double, price_7day_avg double, price_30day_avg double, "
+    "price_30day_min double, price_30day_max double, price_trend string, price_status string, "
+    "is_at_30day_low boolean, is_at_30day_high boolean, _is_last boolean"
+)
+TAIL_SCHEMA = ("part int, seq int, first_product_id string, first_category string, product_id string, "
+               "category string, name string, brand string, price double, scrape_date date")
+END = ("\u0000end", "\u0000end")
+
+
+def _price(value):
+    if value is None or (isinstance(value, float) and math.isnan(value)):
+        return None
+    return value
+
+
+def _micros(value: float) -> int:
+    return int(round(value * MICRO))
+
+
+def _trend(pm, qm) -> str:
+    if pm is None or qm is None or qm == 0:
+        return "Stable"
+    d20 = 20 * (pm - qm)
+    if (qm > 0 and d20 > qm) or (qm < 0 and d20 < qm):
+        return "Rising"
+    if (qm > 0 and d20 < -qm) or (qm < 0 and d20 > -qm):
+        return "Falling"
+    return "Stable"
+
+
+def measure_rows(rows: list[tuple], carry: list[tuple], next_key) -> pd.DataFrame:
+    """One sequential pass over rows sorted by series and order: ``COLUMNS`` tuples.
+
+    ``carry`` holds the rows just before ``rows``; ``next_key`` is the series of the
+    row just after them (to flag the last row of each series).
+    """
+    out = []
+    recent: deque = deque(carry[-(FRAME - 1):], maxlen=FRAME - 1)
+    for i, row in enumerate(rows):
+        pid, cat, name, brand, raw_price, day = row
+        key = (pid, cat)
+        before = [r for r in recent if (r[0], r[1]) == key]
+        price = _price(raw_price)
+        previous = _price(before[-1][4]) if before else None
+        frame30 = [p for p in (_price(r[4]) for r in before) if p is not None]
+        frame30 = frame30 + ([price] if price is not None else [])
+        frame7 = [p for p in (_price(r[4]) for r in before[-(SHORT_FRAME - 1):]) if p is not None]
+        frame7 = frame7 + ([price] if price is not None else [])
+        m30, m7 = [_micros(p) for p in frame30], [_micros(p) for p in frame7]
+        s30, n30, s7, n7 = sum(m30), len(m30), sum(m7), len(m7)
+        low_p, high_p = (min(frame30), max(frame30)) if frame30 else (None, None)
+        pm = None if price is None else _micros(price)
+        qm = None if previous is None else _micros(previous)
+        status = "Normal Pricing"
+        if pm is not None and n30:
+            if 100 * pm * n30 < 95 * s30:
+                status = "Good Deal"
+            elif 100 * pm * n30 > 105 * s30:
+                status = "Premium Pricing"
+        low = pm is not None and low_p is not None and 100 * pm <= 101 * _micros(low_p)
+        high = pm is not None and high_p is not None and 100 * pm >= 99 * _micros(high_p)
+        following = (rows[i + 1][0], rows[i + 1][1]) if i + 1 < len(rows) else next_key
+        out.append((pid, name, brand, cat, price, day, previous,
+                    s7 / MICRO / n7 if n7 else None, s30 / MICRO / n30 if n30 else None,
+                    low_p, high_p, _trend(pm, qm), status, bool(low), bool(high), following != key))
+        recent.append(row)
+    return pd.DataFrame(out, columns=[c.split()[0] for c in MEASURE_SCHEMA.split(", ")])
+
+
+def _tails(batches):
+    """Per partition: its first series and its last FRAME-1 rows."""
+    part, first, last = None, None, deque(maxlen=FRAME - 1)
+    for pdf in batches:
+        if part is None and len(pdf):
+            part = int(pdf["_part"].iloc[0])
+        for rec in pdf[COLUMNS].itertuples(index=False, name=None):
+            if first is None:
+                first = (rec[0], rec[1])
+            last.append(rec)
+    if first is not None:
+        yield pd.DataFrame([(part, i, first[0], first[1], *r) for i, r in enumerate(last)],
+                           columns=[c.split()[0] for c in TAIL_SCHEMA.split(", ")])
+
+
+def _boundaries(tail_rows) -> tuple[dict, dict]:
+    """Carry-in rows and the following series of every non-empty partition (driver, tiny input)."""
+    parts: dict[int, dict] = {}
+    for r in tail_rows:
+        entry = parts.setdefault(r.part, {"first": (r.first_product_id, r.first_category), "rows": []})
+        entry["rows"].append((r.product_id, r.category, r.name, r.brand, r.price, r.scrape_date))
+    order = sorted(parts)
+    carry, following, recent = {}, {}, []
+    for j, p in enumerate(order):
+        carry[p] = list(recent)
+        recent = (recent + parts[p]["rows"])[-(FRAME - 1):]
+        following[p] = parts[order[j + 1]]["first"] if j + 1 < len(order) else END
+    return carry, following
+
+
+def long_series_measures(rows: DataFrame, order_cols: list[str], partitions: int) -> DataFrame:
+    """Window measures for the rows of long series, split across ``partitions`` tasks.
+
+    ``rows`` has ``COLUMNS`` plus the order columns.  The result has the fact's
+    measures plus ``_is_last`` (the last row of its series).  Only the partition
+    tails (at most 29 rows per partition) reach the driver.
+    """
+    ship_package(rows.sparkSession)
+    sort = [F.col(c).asc_nulls_first() for c in ["product_id", "category"] + order_cols]
+    # The range partition id is stamped on every row before the checkpoint: a task's
+    # own partition index can differ once the result is unioned with other plans.
+    frozen = (rows.repartitionByRange(partitions, *sort).sortWithinPartitions(*sort)
+              .select(F.spark_partition_id().alias("_part"), *COLUMNS).checkpoint(eager=True))
+    tail_rows = frozen.mapInPandas(_tails, TAIL_SCHEMA).collect()
+    carry, following = _boundaries(tail_rows)
+    shared = rows.sparkSession.sparkContext.broadcast({"carry": carry, "following": following})
+
+    def measure(batches):
+        state = shared.value
+        part, before, pending = None, [], []
+        for pdf in batches:
+            if part is None and len(pdf):
+                part = int(pdf["_part"].iloc[0])
+                before = list(state["carry"].get(part, []))
+            pending += list(pdf[COLUMNS].itertuples(index=False, name=None))
+            if len(pending) > 1:
+                body, pending = pending[:-1], pending[-1:]
+                yield measure_rows(body, before, (pending[0][0], pending[0][1]))
+                before = (before + body)[-(FRAME - 1):]
+        if pending:
+            yield measure_rows(pending, before, state["following"].get(part, END))
+
+    return frozen.mapInPandas(measure, MEASURE_SCHEMA)

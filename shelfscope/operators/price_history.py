@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.labels import (at_window_high, at_window_low, exact_price, price_change,
                                          price_status, price_trend)
 from shelfscope.functions.times import utc_date
+from shelfscope.operators.long_series import long_series_measures
 
 FACT_COLUMNS = [
     "product_id", "product_name", "brand", "category", "current_price", "previous_price",
@@ -23,30 +24,85 @@ FACT_COLUMNS = [
 ]
 
 SERIES_KEYS = ("product_id", "category")
-# Order inside a series; ascending sorts put nulls first.
-SERIES_ORDER = ("scrape_date", "scrape_timestamp", "dt", "price")
+# Order inside a series; ascending sorts put nulls first.  Name and brand only break
+# exact ties so that every run orders repeated rows the same way.
+SERIES_ORDER = ("scrape_date", "scrape_timestamp", "dt", "price", "name", "brand")
+# Series longer than this leave the JVM window for the split path.
+LONG_SERIES_ROWS = 2_000_000
+# Rows per task on the split path.
+ROWS_PER_TASK = 1_000_000
+# Above this many long series their key list is joined with a shuffle, not broadcast.
+MAX_BROADCAST_KEYS = 100_000
+
+MEASURE_COLUMNS = ["product_id", "name", "brand", "category", "price", "scrape_date", "previous_price",
+                   "price_7day_avg", "price_30day_avg", "price_30day_min", "price_30day_max",
+                   "price_trend", "price_status", "is_at_30day_low", "is_at_30day_high", "_is_last"]
 
 
 def series_window() -> Window:
-    return Window.partitionBy(*SERIES_KEYS).orderBy(*SERIES_ORDER)
+    return Window.partitionBy(*SERIES_KEYS).orderBy(*[F.col(c).asc_nulls_first() for c in SERIES_ORDER])
+
+
+def _base(silver: DataFrame) -> DataFrame:
+    return silver.select("product_id", "name", "brand", "category", "price", "scrape_timestamp", "dt",
+                         utc_date("scrape_timestamp").alias("scrape_date"))
 
 
-def _with_measures(silver: DataFrame) -> DataFrame:
+def _window_measures(base: DataFrame) -> DataFrame:
+    """All measures in one window pass: one exchange, one sort."""
     w = series_window()
     last7 = w.rowsBetween(-6, Window.currentRow)
     last30 = w.rowsBetween(-29, Window.currentRow)
+    everything = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     p = exact_price("price")
-    base = silver.select(
-        "product_id", "name", "brand", "category", "price", "scrape_timestamp", "dt",
-        utc_date("scrape_timestamp").alias("scrape_date"))
-    return base.select(
+    m = base.select(
         "*",
         F.lag("price").over(w).alias("previous_price"),
         F.sum(p).over(last7).alias("_sum7"), F.count(p).over(last7).alias("_n7"),
         F.sum(p).over(last30).alias("_sum30"), F.count(p).over(last30).alias("_n30"),
         F.min("price").over(last30).alias("price_30day_min"),
         F.max("price").over(last30).alias("price_30day_max"),
+        (F.row_number().over(w) == F.count(F.lit(1)).over(everything)).alias("_is_last"),
     )
+    return m.select(
+        "product_id", "name", "brand", "category", "price", "scrape_date", "previous_price",
+        (F.col("_sum7").cast("double") / F.col("_n7")).alias("price_7day_avg"),
+        (F.col("_sum30").cast("double") / F.col("_n30")).alias("price_30day_avg"),
+        "price_30day_min", "price_30day_max",
+        price_trend("price", "previous_price").alias("price_trend"),
+        price_status("price", "_sum30", "_n30").alias("price_status"),
+        at_window_low("price", "price_30day_min").alias("is_at_30day_low"),
+        at_window_high("price", "price_30day_max").alias("is_at_30day_high"),
+        "_is_last")
+
+
+def _null_safe_keys(left: DataFrame, right: DataFrame):
+    return (left["product_id"].eqNullSafe(right["_pid"])) & (left["category"].eqNullSafe(right["_cat"]))
+
+
+def _measures(silver: DataFrame, long_series_rows: int | None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Measures for every silver row; long series go through the split path.
+
+    One small aggregate counts rows per series; only when some series exceed
+    ``long_series_rows`` is the data divided.  The long-series key list is bounded
+    by rows / threshold and is broadcast while it stays under ``MAX_BROADCAST_KEYS``.
+    """
+    base = _base(silver)
+    if long_series_rows is None:
+        return _window_measures(base)
+    sizes = base.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    long_keys = sizes.where(F.col("_n") > long_series_rows).select(
+        F.col("product_id").alias("_pid"), F.col("category").alias("_cat"), "_n")
+    summary = long_keys.agg(F.count(F.lit(1)).alias("keys"), F.sum("_n").alias("rows")).first()
+    if not summary.keys:
+        return _window_measures(base)
+    keys = long_keys.select("_pid", "_cat")
+    keys = F.broadcast(keys) if summary.keys <= MAX_BROADCAST_KEYS else keys
+    short = base.join(keys, _null_safe_keys(base, keys), "left_anti")
+    long = base.join(keys, _null_safe_keys(base, keys), "left_semi")
+    tasks = max(1, -(-int(summary.rows) // rows_per_task))
+    split = long_series_measures(long, list(SERIES_ORDER), tasks)
+    return _window_measures(short).unionByName(split.select(*MEASURE_COLUMNS))
 
 
 def _fact_projection() -> list:
@@ -54,38 +110,33 @@ def _fact_projection() -> list:
         F.col("product_id"), F.col("name").alias("product_name"), F.col("brand"),
         F.col("category"), F.col("price").alias("current_price"), F.col("previous_price"),
         price_change("price", "previous_price").alias("price_change_pct"),
-        (F.col("_sum7").cast("double") / F.col("_n7")).alias("price_7day_avg"),
-        (F.col("_sum30").cast("double") / F.col("_n30")).alias("price_30day_avg"),
+        F.col("price_7day_avg"), F.col("price_30day_avg"),
         F.col("price_30day_min"), F.col("price_30day_max"),
-        price_trend("price", "previous_price").alias("price_trend"),
-        price_status("price", "_sum30", "_n30").alias("price_status"),
-        at_window_low("price", "price_30day_min").alias("is_at_30day_low"),
-        at_window_high("price", "price_30day_max").alias("is_at_30day_high"),
+        F.col("price_trend"), F.col("price_status"),
+        F.col("is_at_30day_low"), F.col("is_at_30day_high"),
         F.col("scrape_date"),
     ]
 
 
-def fact_price_history(silver: DataFrame) -> DataFrame:
+def fact_price_history(silver: DataFrame, long_series_rows: int | None = LONG_SERIES_ROWS,
+                       rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One fact row per silver row with lagged price, moving measures and labels.
 
     Frames count rows, not days, and a short series uses whatever rows exist.  Means
     are exact decimal means; the labels compare them without rounding.
     """
-    return _with_measures(silver).select(*_fact_projection())
+    return _measures(silver, long_series_rows, rows_per_task).select(*_fact_projection())
 
 
-def good_deals(silver: DataFrame) -> DataFrame:
+def good_deals(silver: DataFrame, long_series_rows: int | None = LONG_SERIES_ROWS,
+               rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The last fact row of each series when it is a Good Deal at a positive price.
 
-    The position from the end comes from the same window pass as the measures, so
-    no second exchange is planned.
+    "Last" comes out of the same window pass as the measures, so no second exchange
+    is planned.
     """
-    w = series_window()
-    everything = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    m = (_with_measures(silver)
-         .withColumn("_pos", F.row_number().over(w))
-         .withColumn("_len", F.count(F.lit(1)).over(everything)))
-    last = m.where(F.col("_pos") == F.col("_len")).select(*_fact_projection())
+    m = _measures(silver, long_series_rows, rows_per_task)
+    last = m.where(F.col("_is_last")).select(*_fact_projection())
     return last.where((F.col("price_status") == "Good Deal") & (F.col("current_price") > 0))
 
 
@@ -97,7 +148,7 @@ def previous_prices_fan_out(silver: DataFrame) -> DataFrame:
     null product or date meet nothing and appear once.
     """
     w = series_window()
-    base = silver.select("product_id", "category", "price", "scrape_timestamp", "dt",
+    base = silver.select("product_id", "category", "price", "scrape_timestamp", "dt", "name", "brand",
                          utc_date("scrape_timestamp").alias("scrape_date"))
     lagged = (base.select("product_id", "scrape_date", F.col("category").alias("lag_category"),
                           F.lag("price").over(w).alias("previous_price"))
@@ -146,7 +197,8 @@ WITH s AS (
   FROM s
   WINDOW w AS (PARTITION BY product_id, category
                ORDER BY scrape_date ASC NULLS FIRST, scrape_timestamp ASC NULLS FIRST,
-                        dt ASC NULLS FIRST, price ASC NULLS FIRST)
+                        dt ASC NULLS FIRST, price ASC NULLS FIRST, name ASC NULLS FIRST,
+                        brand ASC NULLS FIRST)
 ), f AS (
   SELECT product_id, name AS product_name, brand, category, price AS current_price, previous_price,
     CASE WHEN previous_price IS NULL THEN 0.0 WHEN previous_price = 0 THEN NULL
@@ -180,14 +232,15 @@ WHERE pos = len AND price_status = 'Good Deal' AND current_price > 0
 
 PREVIOUS_PRICES_FAN_OUT_SQL = """
 WITH s AS (
-  SELECT product_id, category, price, scrape_timestamp, dt,
+  SELECT product_id, category, price, scrape_timestamp, dt, name, brand,
          CAST(timezone('UTC', scrape_timestamp) AS DATE) AS scrape_date
   FROM silver_history
 ), lagged AS (
   SELECT product_id, scrape_date, category AS lag_category,
          LAG(price) OVER (PARTITION BY product_id, category
                           ORDER BY scrape_date ASC NULLS FIRST, scrape_timestamp ASC NULLS FIRST,
-                                   dt ASC NULLS FIRST, price ASC NULLS FIRST) AS previous_price
+                                   dt ASC NULLS FIRST, price ASC NULLS FIRST, name ASC NULLS FIRST,
+                                   brand ASC NULLS FIRST) AS previous_price
   FROM s
 )
 SELECT s.product_id, s.category, s.scrape_date, s.price AS current_price, l.previous_price, l.lag_category

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from shelfscope.operators import catalog, price_history
 from shelfscope.sources.tables import read_table
 from tests.helpers import assert_same_rows, duck_rows, rows_of
@@ -107,3 +109,16 @@ def test_dim_latest_by_time(spark):
     assert catalog.dim_product(df).first().latest_price == 30.0
     newest = catalog.dim_product(df, latest="by_time").first()
     assert newest.latest_price == 20.0 and newest.price_category == "Discount"   # 20 < 0.9 * 25
+
+
+def test_split_path_equals_window_path(spark, sf001):
+    silver = read_table(spark, sf001, "silver_history")
+    # Make one id-less series long by folding every row of one category into it.
+    tilted = silver.selectExpr("*").withColumn(
+        "product_id", F.when(F.col("category") == "Headphones", F.lit(None)).otherwise(F.col("product_id")))
+    whole = price_history.fact_price_history(tilted, long_series_rows=None)
+    split = price_history.fact_price_history(tilted, long_series_rows=40, rows_per_task=97)
+    assert_same_rows(rows_of(split), rows_of(whole))
+    deals_whole = price_history.good_deals(tilted, long_series_rows=None)
+    deals_split = price_history.good_deals(tilted, long_series_rows=40, rows_per_task=97)
+    assert_same_rows(rows_of(deals_split), rows_of(deals_whole))
