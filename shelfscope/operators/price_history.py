@@ -140,21 +140,18 @@ def good_deals(silver: DataFrame, long_series_rows: int | None = LONG_SERIES_ROW
     return last.where((F.col("price_status") == "Good Deal") & (F.col("current_price") > 0))
 
 
-def previous_prices_fan_out(silver: DataFrame) -> DataFrame:
+def previous_prices_fan_out(silver: DataFrame, long_series_rows: int | None = LONG_SERIES_ROWS) -> DataFrame:
     """Compatibility view of the previous-price step that joins on product and date only.
 
     Each row meets the lagged price of every row of the same product and day in any
     category, so a product with k categories on a day yields k x k rows.  Rows with a
-    null product or date meet nothing and appear once.
+    null product or date meet nothing and appear once.  The lag comes from the same
+    series pass as the fact (long series included).
     """
-    w = series_window()
-    base = silver.select("product_id", "category", "price", "scrape_timestamp", "dt", "name", "brand",
-                         utc_date("scrape_timestamp").alias("scrape_date"))
-    lagged = (base.select("product_id", "scrape_date", F.col("category").alias("lag_category"),
-                          F.lag("price").over(w).alias("previous_price"))
-              .where(F.col("product_id").isNotNull() & F.col("scrape_date").isNotNull()))
-    current = base.select("product_id", "category", "scrape_date",
-                          F.col("price").alias("current_price"))
+    lagged = (_measures(silver, long_series_rows)
+              .where(F.col("product_id").isNotNull() & F.col("scrape_date").isNotNull())
+              .select("product_id", "scrape_date", F.col("category").alias("lag_category"), "previous_price"))
+    current = _base(silver).select("product_id", "category", "scrape_date", F.col("price").alias("current_price"))
     joined = current.join(lagged, ["product_id", "scrape_date"], "left")
     return joined.select("product_id", "category", "scrape_date", "current_price",
                          "previous_price", "lag_category")

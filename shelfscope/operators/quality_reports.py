@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import last_path_segment
@@ -150,13 +150,18 @@ def arrival_delay_series(docs: DataFrame) -> DataFrame:
 
 
 def latest_arrival_status(docs: DataFrame) -> DataFrame:
-    """Newest arrival check per file base name; times that did not normalise rank last."""
+    """Newest arrival check per file base name; times that did not normalise rank last.
+
+    A ``max_by`` aggregation per file name (ties: greatest source file), reduced on
+    each map task before the shuffle.
+    """
     series = arrival_delay_series(docs)
     valid = F.col("timestamp").rlike(DISPLAY_TIME_SHAPE)
-    w = Window.partitionBy("file_name").orderBy(
-        valid.desc(), F.when(valid, F.col("timestamp")).desc_nulls_last(), F.col("source_file").desc())
-    return (series.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-            .drop("_rank"))
+    rank = F.struct(valid.alias("_valid"), F.when(valid, F.col("timestamp")).alias("_ts"),
+                    F.col("source_file").alias("_file"))
+    row = F.struct(*[F.col(c) for c in series.columns])
+    best = series.groupBy("file_name").agg(F.max_by(row, rank).alias("_row"))
+    return best.select(*[F.col(f"_row.{c}").alias(c) for c in series.columns])
 
 
 def record_count_series(docs: DataFrame) -> DataFrame:
