@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 JSON_INTEGER_TEXT = "^-?[0-9]+$"
 
 
+INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+# A variant decimal without scale: either a long integer literal or a zero fraction (4.0).
+UNSCALED_DECIMAL = "^DECIMAL\\([0-9]+,0\\)$"
+
+
 def json_type(value: Column, text: Column) -> Column:
     """JSON type name of a variant value: string, integer, number, boolean, array, object or null.
 
-    ``text`` is the value as written; a number is an integer only when written
-    without a fraction or exponent (``4``, not ``4.0``).
+    A number is an integer only when written without a fraction or exponent (``4``,
+    not ``4.0``).  The variant keeps that apart except for unscaled decimals, and
+    only for those is ``text`` (the value as written) consulted, so the extra parse
+    runs for those values alone.
     """
     kind = F.schema_of_variant(value)
     return (F.when(value.isNull(), F.lit(None))
@@ -21,7 +28,8 @@ def json_type(value: Column, text: Column) -> Column:
             .when(kind == "BOOLEAN", F.lit("boolean"))
             .when(kind.startswith("ARRAY"), F.lit("array"))
             .when(kind.startswith("OBJECT"), F.lit("object"))
-            .when(text.rlike(JSON_INTEGER_TEXT), F.lit("integer"))
+            .when(kind.isin(*INTEGER_KINDS), F.lit("integer"))
+            .when(kind.rlike(UNSCALED_DECIMAL) & text.rlike(JSON_INTEGER_TEXT), F.lit("integer"))
             .otherwise(F.lit("number")))
 
 

@@ -19,7 +19,7 @@ from shelfscope.operators import (catalog, cleaning, contracts, gold_checks, ins
 from shelfscope.plans import refresh
 from shelfscope.session import fresh_dir
 from shelfscope.sources import assets, json_records, metrics_store, raw_layer
-from shelfscope.sources.tables import read_table
+from shelfscope.sources.tables import read_table, spread
 
 # Fixed run time for reproducible results: the morning after the newest batch.
 AS_OF = _dt.datetime(2025, 6, 29, tzinfo=_dt.timezone.utc)
@@ -30,7 +30,7 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_products")
+    return spread(read_table(spark, tables_dir, "raw_products"))
 
 
 # ---------------------------------------------------------------- cleaning and gold models
@@ -316,7 +316,7 @@ def read_layer_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landed files and monitoring
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_batches")
+    return spread(read_table(spark, tables_dir, "raw_batches"))
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,11 +478,11 @@ def record_count_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- page extraction
 
 def _product_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "product_pages")
+    return spread(read_table(spark, tables_dir, "product_pages"))
 
 
 def _search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.extract_search_hits(read_table(spark, tables_dir, "search_pages"))
+    return pages.extract_search_hits(spread(read_table(spark, tables_dir, "search_pages")))
 
 
 def _joined_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

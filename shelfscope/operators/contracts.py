@@ -36,7 +36,7 @@ def contract_violations(records: DataFrame) -> DataFrame:
     apply only to values of the right type.
     """
     v = F.try_parse_json("record")
-    base = records.select("file_path", "pos", v.alias("_v"), F.from_json("record", "map<string,string>").alias("_t"))
+    base = records.select("file_path", "pos", "record", v.alias("_v"))
     is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
     keys = F.map_keys(F.coalesce(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"),
                                  F.create_map().cast("map<string,variant>")))
@@ -45,7 +45,7 @@ def contract_violations(records: DataFrame) -> DataFrame:
     values = {}
     for field, want in FIELD_TYPES.items():
         value = F.try_variant_get(F.col("_v"), f"$.{field}", "variant")
-        kind = json_type(value, F.col("_t")[field])
+        kind = json_type(value, F.from_json(F.col("record"), "map<string,string>")[field])
         values[field], kinds[field] = value, kind
         if want == "number":
             ok = kind.isin("integer", "number")

@@ -36,16 +36,15 @@ def _is_object(record: Column) -> Column:
 
 
 def record_fields(records: DataFrame) -> DataFrame:
-    """One row per object record and key: ``(..., column, json_type)``."""
-    objects = records.where(_is_object(F.col("record")))
-    keyed = objects.select(
-        "*",
-        F.try_variant_get(F.try_parse_json("record"), "$", "map<string,variant>").alias("_values"),
-        F.from_json("record", "map<string,string>").alias("_texts"))
-    fields = keyed.select("*", F.explode("_values").alias("column", "_value"))
-    return fields.select(
-        *[c for c in records.columns],
-        "column", json_type(F.col("_value"), F.col("_texts")[F.col("column")]).alias("json_type"))
+    """One row per object record and key: ``(..., column, json_type)``.
+
+    Each record is parsed once; a record that is not an object has no entries.
+    """
+    keyed = records.select(
+        "*", F.try_variant_get(F.try_parse_json("record"), "$", "map<string,variant>").alias("_values"))
+    fields = keyed.select(*records.columns, F.explode("_values").alias("column", "_value"))
+    as_written = F.from_json(F.col("record"), "map<string,string>")[F.col("column")]
+    return fields.select(*records.columns, "column", json_type(F.col("_value"), as_written).alias("json_type"))
 
 
 def infer_field_types(records: DataFrame, batch_cols=("dataset", "dt")) -> DataFrame:
@@ -66,12 +65,10 @@ def schema_drift(field_types: DataFrame, batch_cols=("dataset", "dt")) -> DataFr
     Keys seen only as null count as absent.  An integer where a number is declared
     is not a change.  All comparisons are array functions on one row per batch.
     """
-    present = field_types.where(F.col("json_type") != "null")
-    observed = field_types.select(*batch_cols).distinct().join(
-        present.groupBy(*batch_cols).agg(
-            F.map_from_entries(F.collect_list(F.struct("column", "json_type"))).alias("_seen")),
-        list(batch_cols), "left")
-    seen = F.coalesce(F.col("_seen"), F.create_map().cast("map<string,string>"))
+    entry = F.when(F.col("json_type") != "null", F.struct("column", "json_type"))
+    observed = field_types.groupBy(*batch_cols).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("_seen"))
+    seen = F.col("_seen")
     base = _baseline_map()
     base_keys = F.array(*[F.lit(k) for k in sorted(BASELINE_TYPES)])
     keys = F.map_keys(seen)
@@ -96,12 +93,11 @@ def record_type_check(records: DataFrame, expected=(("product_id", "string"), ("
     ``number`` accepts integers.  Non-object records count as rows without the key.
     """
     v = F.try_parse_json("record")
-    texts = F.from_json("record", "map<string,string>")
-    parsed = records.select("dt", v.alias("_v"), texts.alias("_t"))
+    parsed = records.select("dt", "record", v.alias("_v"))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, (key, want) in enumerate(expected):
         value = F.try_variant_get(F.col("_v"), f"$.{key}", "variant")
-        kind = json_type(value, F.col("_t")[key])
+        kind = json_type(value, F.from_json(F.col("record"), "map<string,string>")[key])
         has_value = value.isNotNull() & (kind != "null")
         wrong = ~kind.isin("integer", "number") if want == "number" else kind != want
         aggs += [F.count_if(has_value).alias(f"_e{i}"), F.count_if(has_value & wrong).alias(f"_u{i}")]
