@@ -93,3 +93,48 @@ def dedup_per_batch(silver: DataFrame) -> DataFrame:
 def raw_to_silver(raw: DataFrame, as_of=None) -> DataFrame:
     """Clean raw batches into silver rows, one per product, category and batch date."""
     return dedup_per_batch(clean_records(raw, as_of))
+
+
+# Reference SQL (DuckDB dialect, ``raw_products`` as a view, session time zone UTC)
+# for the cleaned silver rows; tests compare ``raw_to_silver`` with it.
+RAW_TO_SILVER_SQL = r"""
+WITH c AS (
+  SELECT url, scrape_date, product_id, title,
+    regexp_replace(trim(coalesce(name, title), ' '), '[ \t\n\v\f\r]+', ' ', 'g') AS name,
+    coalesce(CASE WHEN isnan(price) THEN NULL ELSE price END, 0.0) AS price,
+    coalesce(description, 'No description available') AS description,
+    coalesce(CASE WHEN isnan(rating) THEN NULL ELSE rating END, 0.0) AS rating,
+    coalesce(num_reviews, 0) AS num_reviews,
+    coalesce(in_stock, false) AS in_stock,
+    coalesce(lower(trim(brand, ' ')), 'Unknown') AS brand,
+    coalesce(categories, [coalesce(split_part(search_term, ' ', 1), 'Uncategorized')]) AS categories,
+    image_urls, search_term,
+    TIMESTAMPTZ '2025-06-29 00:00:00+00' AS processed_at,
+    'web_scraper' AS data_source,
+    CASE WHEN regexp_full_match(scrape_date,
+              '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?')
+         THEN TRY_CAST(scrape_date AS TIMESTAMPTZ) END AS scrape_timestamp,
+    dt
+  FROM raw_products
+), e AS (
+  SELECT *, coalesce(unnest(categories), 'Uncategorized') AS category FROM c
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY dt, product_id, category
+    ORDER BY scrape_timestamp DESC NULLS LAST, url ASC NULLS LAST, scrape_date NULLS FIRST,
+             title NULLS FIRST, name NULLS FIRST, price, description NULLS FIRST, rating, num_reviews,
+             in_stock, brand) AS rn
+  FROM e
+)
+SELECT url, scrape_date, product_id, title, name, price, description, rating, num_reviews, in_stock,
+       brand, categories, image_urls, search_term, processed_at, data_source, scrape_timestamp, category, dt
+FROM ranked WHERE rn = 1
+"""
+
+STAGE_ROW_COUNTS_SQL = """
+WITH silver AS (""" + RAW_TO_SILVER_SQL + """),
+landed AS (SELECT dt, COUNT(*) AS raw_rows FROM raw_products GROUP BY dt),
+kept AS (SELECT dt, COUNT(*) AS silver_rows FROM silver GROUP BY dt)
+SELECT landed.dt, raw_rows, coalesce(silver_rows, 0) AS silver_rows
+FROM landed LEFT JOIN kept USING (dt)
+"""

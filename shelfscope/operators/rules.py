@@ -222,3 +222,47 @@ SELECT dt, COUNT(*) FILTER (WHERE product_id IS NULL) AS product_id_nulls,
        COUNT(*) FILTER (WHERE brand IS NULL) AS brand_nulls
 FROM raw_products GROUP BY dt
 """
+
+# Java's Unicode white space (``(?U)\s``) spelled out for engines without that flag.
+UNICODE_SPACE_CLASS = r"[\t\n\x{000B}\f\r \x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _value_check_sql(table: str, column: str, bad: str, mostly: str, present: str | None = None) -> str:
+    present = present or f"{column} IS NOT NULL"
+    return f"""
+SELECT dt, '{column}' AS "column", COUNT(*) AS element_count,
+       COUNT(*) FILTER (WHERE {present}) AS evaluated_count,
+       COUNT(*) FILTER (WHERE {present} AND ({bad})) AS unexpected_count,
+       COUNT(*) FILTER (WHERE {present}) = 0
+         OR (COUNT(*) FILTER (WHERE {present}) - COUNT(*) FILTER (WHERE {present} AND ({bad})))
+            >= {mostly} * COUNT(*) FILTER (WHERE {present}) AS success
+FROM {table} GROUP BY dt"""
+
+
+CHECK_REGEX_SQL = _value_check_sql("raw_products", "url", "NOT regexp_matches(url, '^https?://')", "0.99")
+CHECK_NOT_REGEX_SQL = _value_check_sql("silver_history", "name",
+                                       f"regexp_matches(name, '{UNICODE_SPACE_CLASS}{{2,}}')", "0.99")
+CHECK_TIME_FORMAT_SQL = _value_check_sql(
+    "raw_products", "scrape_date",
+    r"NOT (regexp_full_match(scrape_date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}') "
+    r"AND try_strptime(scrape_date, '%Y-%m-%dT%H:%M:%S.%f') IS NOT NULL)", "0.95")
+CHECK_IN_SET_SQL = _value_check_sql("silver_history", "data_source", "data_source <> 'web_scraper'", "1")
+
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(f"""
+SELECT dt, '{c}' AS "column", COUNT(*) AS element_count, COUNT(*) AS evaluated_count,
+       COUNT(*) FILTER (WHERE {c} IS NULL{' OR isnan(price)' if c == 'price' else ''}) AS unexpected_count,
+       (COUNT(*) - COUNT(*) FILTER (WHERE {c} IS NULL{' OR isnan(price)' if c == 'price' else ''}))
+         >= {m} * COUNT(*) AS success
+FROM raw_products GROUP BY dt""" for c, m in (("product_id", "1"), ("name", "1"), ("price", "1"),
+                                             ("brand", "1"), ("in_stock", "1"), ("categories", "0.95")))
+
+CHECK_COMPOUND_UNIQUE_SQL = """
+WITH e AS (SELECT dt, COUNT(*) AS element_count FROM raw_products GROUP BY dt),
+k AS (SELECT dt, name, brand, COUNT(*) AS n FROM raw_products
+      WHERE name IS NOT NULL OR brand IS NOT NULL GROUP BY ALL),
+a AS (SELECT dt, SUM(n) AS evaluated_count, coalesce(SUM(n) FILTER (WHERE n > 1), 0) AS unexpected_count
+      FROM k GROUP BY dt)
+SELECT e.dt, 'name,brand' AS "column", element_count, coalesce(evaluated_count, 0) AS evaluated_count,
+       coalesce(unexpected_count, 0) AS unexpected_count, coalesce(unexpected_count, 0) = 0 AS success
+FROM e LEFT JOIN a USING (dt)
+"""
