@@ -69,8 +69,10 @@ def contract_violations(records: DataFrame) -> DataFrame:
         return F.try_variant_get(values[field], "$", "double")
 
     checks.append(_violation("url", "format", kinds["url:ok"] & ~text("url").rlike(URI_PATTERN)))
+    stamp = text("scrape_date")
+    real_time = F.regexp_replace(stamp, "Z$", "+00:00").try_cast("timestamp").isNotNull()
     checks.append(_violation("scrape_date", "format",
-                             kinds["scrape_date:ok"] & ~text("scrape_date").rlike(DATE_TIME_PATTERN)))
+                             kinds["scrape_date:ok"] & ~(stamp.rlike(DATE_TIME_PATTERN) & real_time)))
     name_len = F.length(text("name"))
     checks.append(_violation("name", "minLength", kinds["name:ok"] & (name_len < NAME_MIN_LENGTH)))
     checks.append(_violation("name", "maxLength", kinds["name:ok"] & (name_len > NAME_MAX_LENGTH)))
