@@ -64,24 +64,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per application).
+    """Make this package's executor-side Python reach the workers.
 
-    Jobs that run Python on executors call this before building their plan.  When
-    the package is already installed on the workers the zip is simply unused.
+    Functions and classes of the package are pickled by value with the tasks, so
+    workers need no installed copy and nothing is written to disk.  When the package
+    is installed on the workers this changes nothing but the pickle size.
     """
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    import shutil
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "shelfscope"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="shelfscope")
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)
+    from pyspark import cloudpickle
+
+    import shelfscope
+
+    cloudpickle.register_pickle_by_value(shelfscope)
