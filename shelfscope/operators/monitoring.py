@@ -218,3 +218,54 @@ def monitor_batches(files: DataFrame, records: DataFrame) -> DataFrame:
         F.coalesce("has_drift", F.lit(False)).alias("has_drift"),
         "added_columns", "removed_columns", "modified_columns",
         "last_modified", "hours_after_batch_start", "is_delayed")
+
+
+def _document(kind: str, data_path: Column, as_of, fields: list[Column]) -> Column:
+    from shelfscope.functions.times import RUN_STAMP_PATTERN, utc_stamp
+    stamp = utc_stamp(F.lit(as_of).cast("timestamp"), RUN_STAMP_PATTERN)
+    metadata = F.struct(stamp.alias("timestamp"), data_path.alias("data_path"), F.lit(kind).alias("metrics_type"))
+    return F.to_json(F.struct(*fields, metadata.alias("metadata")))
+
+
+def metric_documents(monitor: DataFrame, summaries: DataFrame | None, as_of) -> DataFrame:
+    """Monitoring results as stored documents: ``(source_file, metrics_type, modified_at, body)``.
+
+    ``monitor`` is the output of ``monitor_batches``; ``summaries`` (optional) has one
+    suite summary per batch with ``dataset, dt, success, failure_rate, failed_rules``.
+    Every batch gets a document of each kind, so the reports see passing runs too.
+    """
+    path = F.col("data_path")
+    stamp_name = F.format_string("%s_%s_%s", F.col("dataset"), F.date_format("dt", "yyyyMMdd"),
+                                 F.lit(as_of.strftime("%Y%m%d_%H%M%S")))
+    modified = F.lit(as_of).cast("timestamp")
+    modified_columns = F.map_from_entries(F.transform(
+        F.coalesce(F.col("modified_columns"),
+                   F.array().cast("array<struct<column:string,from_type:string,to_type:string>>")),
+        lambda m: F.struct(m["column"], F.struct(m["from_type"].alias("from_type"), m["to_type"].alias("to_type")))))
+    kinds = {
+        "null_counts": [F.col(f"{f}_nulls").alias(f) for f in CRITICAL_FIELDS],
+        "schema_drift": [F.coalesce("added_columns", F.array().cast("array<string>")).alias("added_columns"),
+                         F.coalesce("removed_columns", F.array().cast("array<string>")).alias("removed_columns"),
+                         modified_columns.alias("modified_columns"), F.col("has_drift")],
+        "data_arrival": [path.alias("file_path"), F.col("last_modified").cast("string").alias("last_modified"),
+                         F.col("hours_after_batch_start").alias("hours_since_update"), F.col("is_delayed")],
+        "record_count": [F.col("is_anomaly"), F.col("percent_change"), F.col("current_count"),
+                         F.col("avg_historical_count")],
+    }
+    docs = [monitor.select(
+        F.concat(F.lit(f"metrics/{kind}/{kind}_"), stamp_name, F.lit(".json")).alias("source_file"),
+        F.lit(kind).alias("metrics_type"), modified.alias("modified_at"),
+        _document(kind, path, as_of, fields).alias("body")) for kind, fields in kinds.items()]
+    if summaries is not None:
+        kind = "validation_failure"
+        failed = F.transform("failed_rules", lambda r: F.struct(
+            F.substring_index(r, ":", 1).alias("expectation_type"),
+            F.struct(F.nullif(F.substring_index(r, ":", -1), F.lit("")).alias("column")).alias("kwargs")))
+        spath = F.format_string("landing/%s/dt=%s", F.col("dataset"), F.col("dt").cast("string"))
+        docs.append(summaries.select(
+            F.concat(F.lit(f"metrics/{kind}/{kind}_"), stamp_name, F.lit(".json")).alias("source_file"),
+            F.lit(kind).alias("metrics_type"), modified.alias("modified_at"),
+            _document(kind, spath, as_of, [F.col("success").alias("validation_success"),
+                                           F.col("failure_rate"), failed.alias("failed_expectations")])
+            .alias("body")))
+    return reduce(DataFrame.unionByName, docs)

@@ -1,6 +1,7 @@
 """Schemaless JSON records, type inference, drift, volume and freshness on small made-up batches."""
 
 import datetime as dt
+import json
 
 from shelfscope.operators import contracts, monitoring
 from shelfscope.sources.json_records import read_json_records
@@ -26,7 +27,6 @@ def test_records_keep_text_and_skip_bad_files(spark):
 def test_types_and_drift(spark):
     batch = [{"url": "u", "price": 4, "rating": 4.5, "num_reviews": 3.0, "extra": None, "currency": "EUR"},
              {"url": 5, "price": 4.5, "rating": None}]
-    import json
     files = _files(spark, [("a", "2025-03-01", json.dumps(batch))])
     types = {r.column: r.json_type for r in monitoring.infer_field_types(read_json_records(files)).collect()}
     assert types == {"url": "mixed", "price": "number", "rating": "number", "num_reviews": "number",
@@ -66,7 +66,6 @@ def test_freshness_boundary(spark):
 
 
 def test_contract_violations(spark):
-    import json
     good = {"url": "https://a/b", "scrape_date": "2025-03-01T01:02:03.5", "product_id": "P", "name": "N",
             "price": 1, "in_stock": True, "brand": "B", "categories": ["c"], "num_reviews": 2.0,
             "image_urls": ["https://i/1.jpg"]}
@@ -80,3 +79,25 @@ def test_contract_violations(spark):
         (1, "price", "minimum"), (1, "brand", "type"), (1, "categories", "minItems"), (1, "rating", "maximum"),
         (1, "num_reviews", "type"), (1, "image_urls", "items_type"), (1, "image_urls", "format"),
         (1, "color", "additionalProperties"), (2, "", "type")])
+
+
+def test_monitoring_documents_feed_the_reports(spark):
+    from shelfscope.operators import quality_reports
+    items = [("shop", f"2025-03-0{d}", json.dumps([{"product_id": "p", "name": None, "price": 1.0}] * n))
+             for d, n in [(1, 10), (2, 10), (3, 2)]]
+    files = _files(spark, items)
+    monitor = monitoring.monitor_batches(files, read_json_records(files))
+    as_of = dt.datetime(2025, 3, 4, tzinfo=dt.timezone.utc)
+    summaries = spark.createDataFrame([("shop", dt.date(2025, 3, 3), False, 0.5, ["not_null:name"])],
+                                      "dataset string, dt date, success boolean, failure_rate double, "
+                                      "failed_rules array<string>")
+    docs = monitoring.metric_documents(monitor, summaries, as_of)
+    assert docs.count() == 13
+    alerts = {r.kind for r in quality_reports.quality_alerts(docs).collect()}
+    assert alerts == {"schema_drift", "record_count", "validation_failure"}
+    series = {r.data_path: r.current_count for r in quality_reports.record_count_series(docs).collect()}
+    assert series == {"dt=2025-03-01": 10, "dt=2025-03-02": 10, "dt=2025-03-03": 2}
+    log = quality_reports.failed_rule_log(docs).first()
+    assert (log.expectation_type, log.timestamp) == ("not_null", "2025-03-04 00:00:00")
+    nulls = {(r.data_path, r.column): r.null_count for r in quality_reports.null_count_series(docs).collect()}
+    assert nulls[("dt=2025-03-03", "name")] == 2

@@ -94,3 +94,25 @@ def test_refresh_blocks_after_failed_gate(spark, scratch):
     assert all(report[s].status == "blocked" for s in ("write_silver", "validate_silver", "validate_gold",
                                                        "write_gold"))
     assert not os.path.exists(os.path.join(scratch, "gold"))
+
+
+def test_monitoring_documents_are_stored_by_kind(spark, scratch):
+    import json
+
+    from shelfscope.operators import quality_reports
+    from shelfscope.plans.landing import monitor_and_store
+    good = {"url": "https://a/1", "scrape_date": "2025-03-01T01:00:00.5", "product_id": "P1", "name": "N",
+            "price": 1.0, "in_stock": True, "brand": "B", "categories": ["c"]}
+    rows = [(f"s3a://lake/landing/shop/dt=2025-03-0{d}/f.json", json.dumps([good] * n),
+             dt.datetime(2025, 3, d, 2, tzinfo=dt.timezone.utc), 10) for d, n in [(1, 4), (2, 1)]]
+    files = spark.createDataFrame(rows, "file_path string, content string, modified_at timestamp, length long")
+    root = os.path.join(scratch, "metrics")
+    monitor_and_store(files, AS_OF, root)
+    stored = spark.read.parquet(root)
+    assert sorted(r.metrics_type for r in stored.select("metrics_type").distinct().collect()) == [
+        "data_arrival", "null_counts", "record_count", "schema_drift", "validation_failure"]
+    rate = quality_reports.validation_success_rate(stored).first()[0]
+    assert rate == 50.0            # the day with four copies of one product fails uniqueness
+    failed = {r.expectation_type for r in quality_reports.failed_rule_log(stored).collect()}
+    assert failed == {"unique"}
+    assert quality_reports.recent_anomalies(stored).first().data_path == "dt=2025-03-02"
