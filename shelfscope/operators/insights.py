@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.session import shared_dir
+
 
 
 def rank_order() -> list:
@@ -157,13 +159,16 @@ def stock_by_brand(filtered: DataFrame) -> DataFrame:
 def number_rows(df: DataFrame, order, name: str = "position") -> DataFrame:
     """Attach 1-based positions in a total order without moving all rows to one task.
 
-    The rows are range-partitioned and sorted; each partition's size is counted, the
-    sizes are turned into starting offsets (one row per partition), and every row
-    gets its offset plus its place inside the partition.
+    The rows are range-partitioned, sorted and checkpointed, which fixes every row's
+    partition and place; each partition's size is counted, the sizes become starting
+    offsets (one row per partition), and every row gets its offset plus its place
+    inside the partition.  ``order`` must be a total order for stable positions.
     """
+    shared_dir(df.sparkSession)
     ordered = (df.orderBy(*order)
                .withColumn("_part", F.spark_partition_id())
-               .withColumn("_row_id", F.monotonically_increasing_id()))
+               .withColumn("_row_id", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
                                          F.min("_row_id").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.session import ship_package
+from shelfscope.session import shared_dir, ship_package
 
 FRAME = 30
 SHORT_FRAME = 7
@@ -135,6 +135,7 @@ def long_series_measures(rows: DataFrame, order_cols: list[str], partitions: int
     tails (at most 29 rows per partition) reach the driver.
     """
     ship_package(rows.sparkSession)
+    shared_dir(rows.sparkSession)
     sort = [F.col(c).asc_nulls_first() for c in ["product_id", "category"] + order_cols]
     # The range partition id is stamped on every row before the checkpoint: a task's
     # own partition index can differ once the result is unioned with other plans.

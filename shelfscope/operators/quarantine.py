@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.nulls import is_missing
+from shelfscope.session import shared_dir
 from shelfscope.functions.times import conforms_to_scraper_time
 from shelfscope.operators.suites import URL_SCHEME
 
@@ -55,6 +56,7 @@ def write_quarantine(tagged: DataFrame, valid_path: str, rejected_path: str) ->
     The tagged rows are checkpointed first so both writes read the same rows and the
     union of the two outputs equals the input.
     """
+    shared_dir(tagged.sparkSession)
     stable = tagged.checkpoint(eager=True)
     valid, rejected = split_quarantine(stable)
     for df, path in ((valid, valid_path), (rejected, rejected_path)):
