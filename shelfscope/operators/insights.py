@@ -72,20 +72,23 @@ def _value_at(rank: Column) -> Column:
     return F.min(F.when((F.col("_before") <= rank) & (rank < F.col("_upto")), F.col("_v")))
 
 
-def exact_quartiles(values: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact quartiles per group, interpolated at 0-based position (n - 1) * p.
+def value_counts(values: DataFrame, group: str, value: str) -> DataFrame:
+    """Rows per distinct ``(group, value)``: ``(group, _v, _c)``, partially aggregated map-side."""
+    return values.groupBy(group, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
 
-    Values are first counted per distinct ``(group, value)`` with map-side partial
-    aggregation, so a group holding most rows only contributes its distinct values.
-    A running count over those distinct values (one window per group) locates the
-    values at the needed ranks.
+
+def exact_quartiles(counts: DataFrame, group: str) -> DataFrame:
+    """Exact quartiles per group from distinct-value counts, interpolated at (n - 1) * p.
+
+    A running count over the distinct values of each group (one window, which also
+    yields the group size) locates the values at the needed ranks, so a group holding
+    most rows only contributes its distinct values.
     """
-    distinct = values.groupBy(group, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = distinct.select(group, "_v", "_c", F.sum("_c").over(w).alias("_upto"))
-    running = running.withColumn("_before", F.col("_upto") - F.col("_c"))
-    sizes = running.groupBy(group).agg(F.sum("_c").alias("n"))
-    ranked = running.join(sizes, group)
+    ordered = Window.partitionBy(group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(group)
+    ranked = counts.select(group, "_v", "_c", F.sum("_c").over(ordered).alias("_upto"),
+                           F.sum("_c").over(whole).alias("n"))
+    ranked = ranked.withColumn("_before", F.col("_upto") - F.col("_c"))
     aggs = []
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         pos = (F.col("n") - 1) * F.lit(p)
@@ -94,7 +97,7 @@ def exact_quartiles(values: DataFrame, group: str, value: str) -> DataFrame:
                  _value_at(F.least(lo + 1, F.col("n") - 1)).alias(f"_{name}_hi"),
                  F.first(frac).alias(f"_{name}_f")]
     picked = ranked.groupBy(group, "n").agg(*aggs)
-    return picked.select(group, "n", *[
+    return picked.select(group, F.col("n").cast("bigint").alias("n"), *[
         (F.col(f"_{q}_lo") + (F.col(f"_{q}_hi") - F.col(f"_{q}_lo")) * F.col(f"_{q}_f")).alias(q)
         for q in ("q1", "median", "q3")])
 
@@ -103,22 +106,20 @@ def brand_price_boxplot(filtered: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier count of latest price per brand.
 
     Quartiles are exact, interpolated at position (n - 1) * p.  Whiskers are the
-    furthest values within 1.5 IQR of the quartiles.  Everything after the first
-    aggregation works on distinct (brand, price) counts, not on products.
+    furthest values within 1.5 IQR of the quartiles.  Everything works on one table
+    of distinct (brand, price) counts, not on products.
     """
     values = filtered.where(F.col("latest_price").isNotNull()).select("brand", "latest_price")
-    quartiles = exact_quartiles(values, "brand", "latest_price")
+    counts = value_counts(values, "brand", "latest_price")
+    quartiles = exact_quartiles(counts, "brand")
     iqr = F.col("q3") - F.col("q1")
-    fences = quartiles.select("brand", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    counts = values.groupBy("brand", F.col("latest_price").alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    v, c = F.col("v"), F.col("c")
-    whiskers = counts.join(fences, "brand").groupBy("brand").agg(
+    stats = quartiles.select("*", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
+    v, c = F.col("_v"), F.col("_c")
+    return counts.join(stats, "brand").groupBy("brand", "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
         F.coalesce(F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), c)), F.lit(0))
         .cast("bigint").alias("outlier_count"))
-    return quartiles.join(whiskers, "brand").select(
-        "brand", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count")
 
 
 def approx_brand_price_quartiles(dim: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
