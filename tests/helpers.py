@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 
-def _norm(value, digits=9):
+def normalize_value(value, digits=9):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
@@ -20,15 +20,15 @@ def _norm(value, digits=9):
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, (list, tuple)):
-        return tuple(_norm(v, digits) for v in value)
+        return tuple(normalize_value(v, digits) for v in value)
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
-        return _norm(value.item(), digits)
+        return normalize_value(value.item(), digits)
     return value
 
 
 def rows_of(df, columns=None):
     columns = columns or df.columns
-    return Counter(tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect())
+    return Counter(tuple(normalize_value(r[c]) for c in columns) for r in df.select(*columns).collect())
 
 
 def duck_rows(sql, tables_dir, tables, columns, views=None):
@@ -39,7 +39,7 @@ def duck_rows(sql, tables_dir, tables, columns, views=None):
     for name, body in (views or {}).items():
         con.execute(f"CREATE VIEW {name} AS {body}")
     result = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql})").fetchall()
-    return Counter(tuple(_norm(v) for v in row) for row in result)
+    return Counter(tuple(normalize_value(v) for v in row) for row in result)
 
 
 def assert_same_rows(actual: Counter, expected: Counter):
