@@ -116,3 +116,73 @@ def test_type_check_and_volume(spark, folder):
                 assert (r.percent_change, r.is_anomaly) == (0.0, n == 0)
             else:
                 assert abs(r.percent_change - (n - mean) / mean) < 1e-9 and r.is_anomaly == ((n - mean) / mean < -0.5)
+
+
+URI = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:\S*$")
+DATE_TIME = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
+TYPES = {"url": "string", "scrape_date": "string", "product_id": "string", "name": "string", "price": "number",
+         "description": "string", "rating": "number", "num_reviews": "integer", "in_stock": "boolean",
+         "brand": "string", "categories": "array", "image_urls": "array"}
+REQUIRED = ("url", "scrape_date", "product_id", "name", "price", "in_stock", "brand", "categories")
+
+
+def _is(v, want):
+    if want == "string":
+        return isinstance(v, str)
+    if want == "boolean":
+        return isinstance(v, bool)
+    if want == "array":
+        return isinstance(v, list)
+    if isinstance(v, bool) or not isinstance(v, (int, float)):
+        return False
+    return want == "number" or isinstance(v, int) or float(v).is_integer()
+
+
+def _real_time(s):
+    try:
+        dt.datetime.fromisoformat(s.replace("Z", "+00:00"))
+        return True
+    except ValueError:
+        return False
+
+
+def _violations(item):
+    if not isinstance(item, dict):
+        return {("", "type")}
+    out = {(f, "required") for f in REQUIRED if f not in item}
+    out |= {(k, "additionalProperties") for k in item if k not in TYPES}
+    ok = {}
+    for f, want in TYPES.items():
+        if f in item:
+            ok[f] = _is(item[f], want)
+            if not ok[f]:
+                out.add((f, "type"))
+    if ok.get("url") and not URI.match(item["url"]):
+        out.add(("url", "format"))
+    if ok.get("scrape_date") and not (DATE_TIME.match(item["scrape_date"]) and _real_time(item["scrape_date"])):
+        out.add(("scrape_date", "format"))
+    if ok.get("name") and len(item["name"]) < 1:
+        out.add(("name", "minLength"))
+    if ok.get("name") and len(item["name"]) > 500:
+        out.add(("name", "maxLength"))
+    for f in ("price", "rating", "num_reviews"):
+        if ok.get(f) and item[f] < 0:
+            out.add((f, "minimum"))
+    if ok.get("rating") and item["rating"] > 5:
+        out.add(("rating", "maximum"))
+    if ok.get("categories") and len(item["categories"]) == 0:
+        out.add(("categories", "minItems"))
+    for f in ("categories", "image_urls"):
+        if ok.get(f) and any(not isinstance(x, str) for x in item[f]):
+            out.add((f, "items_type"))
+    if ok.get("image_urls") and any(isinstance(x, str) and not URI.match(x) for x in item["image_urls"]):
+        out.add(("image_urls", "format"))
+    return out
+
+
+def test_contract_violations(spark, folder):
+    records, _ = _records(spark, folder)
+    expected = Counter((f, p, field, kw) for f, _, _, p, item in records for field, kw in _violations(item))
+    got = Counter((r.file_path, r.pos, r.field, r.keyword) for r in jobs.contract_violations(spark, folder).collect())
+    assert got - expected == Counter() and expected - got == Counter(), (
+        list((got - expected).items())[:5], list((expected - got).items())[:5])
