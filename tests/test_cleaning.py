@@ -35,11 +35,11 @@ def test_columns_and_defaults(spark):
 
 
 def test_name_rules(spark):
-    rows = [raw_row(product_id=str(i), name=n) for i, n in enumerate(["", "\tLead tab", "a  b", " x  y "])]
+    rows = [raw_row(product_id=str(i), name=n) for i, n in enumerate(["", "\tLead tab", "a\u00a0 b", " x  y "])]
     names = {r.product_id: r.name for r in clean(spark, rows).collect()}
     assert names["0"] == ""                 # empty name does not take the title
     assert names["1"] == " Lead tab"        # only spaces are trimmed
-    assert names["2"] == "a  b"        # the no-break space is not ASCII whitespace
+    assert names["2"] == "a\u00a0 b"        # the no-break space is not ASCII whitespace
     assert names["3"] == "x y"
 
 
