@@ -122,18 +122,31 @@ def brand_price_boxplot(filtered: DataFrame) -> DataFrame:
         .cast("bigint").alias("outlier_count"))
 
 
-def approx_brand_price_quartiles(dim: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Approximate latest-price quartiles per brand, each an actual value of the brand.
-
-    The sketch merges across partitions, so a brand holding most of the products
-    costs the same memory as a small one.
+def approx_brand_price_quartiles(dim: DataFrame, method: str = "closest_rank",
+                                 accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """Latest-price quartiles per brand, each an actual value, with bounded rank error.
+
+    ``closest_rank`` (the default) picks, for each p, the brand's value whose count of
+    values at or below it is closest to p * n (ties to the smaller value), working on
+    distinct (brand, price) counts; repeated prices cannot push it off target.
+    ``sketch`` uses ``percentile_approx`` (rank error n / ``accuracy``), which with many
+    repeated values can land on a value whose cumulative count overshoots p * n.
     """
-    q = (dim.where(F.col("latest_price").isNotNull())
-         .groupBy("brand")
-         .agg(F.count(F.lit(1)).alias("n"),
-              F.percentile_approx("latest_price", [0.25, 0.5, 0.75], accuracy).alias("_q")))
-    return q.select("brand", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                    F.col("_q")[2].alias("q3"))
+    values = dim.where(F.col("latest_price").isNotNull()).select("brand", "latest_price")
+    if method == "sketch":
+        q = values.groupBy("brand").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile_approx("latest_price", [0.25, 0.5, 0.75], accuracy).alias("_q"))
+        return q.select("brand", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+                        F.col("_q")[2].alias("q3"))
+    counts = value_counts(values, "brand", "latest_price")
+    ordered = Window.partitionBy("brand").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select("brand", "_v", F.sum("_c").over(ordered).alias("_le"),
+                           F.sum("_c").over(Window.partitionBy("brand")).alias("n"))
+    picks = [F.min_by("_v", F.struct(F.abs(F.col("_le") - F.col("n") * F.lit(p)), F.col("_v"))).alias(name)
+             for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))]
+    return ranked.groupBy("brand", "n").agg(*picks).select(
+        "brand", F.col("n").cast("bigint").alias("n"), "q1", "median", "q3")
 
 
 def price_category_counts(filtered: DataFrame) -> DataFrame:
