@@ -88,7 +88,7 @@ def test_rankings_and_trends(spark, frames):
     top5 = top.head(5)
     start, end = dt.date(2025, 5, 30), dt.date(2025, 6, 28)
     fact = fact.assign(scrape_date=pd.to_datetime(fact["scrape_date"]).dt.date)
-    days = fact[fact["scrape_date"].map(lambda d: isinstance(d, dt.date) and start <= d <= end)]
+    days = fact[fact["scrape_date"].map(lambda d: pd.notna(d) and start <= d <= end)]
     want = set()
     for pid, name in top5[["product_id", "product_name"]].itertuples(index=False):
         for day, g in days[days["product_id"] == pid].groupby("scrape_date"):
