@@ -67,8 +67,10 @@ def _capture_search_batch(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["hits", "error"])
 
 
-capture_products_udf = F.pandas_udf(_capture_products_batch, PRODUCT_CAPTURE)
-capture_search_udf = F.pandas_udf(_capture_search_batch, SEARCH_CAPTURE)
+# Marked non-deterministic so the optimizer never copies a capture into a pushed-down
+# filter, which would parse every page twice.
+capture_products_udf = F.pandas_udf(_capture_products_batch, PRODUCT_CAPTURE).asNondeterministic()
+capture_search_udf = F.pandas_udf(_capture_search_batch, SEARCH_CAPTURE).asNondeterministic()
 
 
 def fetched_pages(pages: DataFrame) -> DataFrame:
@@ -225,6 +227,23 @@ def top_hits_per_term(hits: DataFrame, k: int = TOP_HITS) -> DataFrame:
     return hits.where(F.col("rank") <= k)
 
 
+# Above this many distinct hit URLs the page filter is a shuffled semi join instead of a broadcast.
+MAX_BROADCAST_URLS = 2_000_000
+
+
+def pages_for_hits(top_hits: DataFrame, product_pages: DataFrame,
+                   max_broadcast_urls: int = MAX_BROADCAST_URLS) -> DataFrame:
+    """Only the stored pages some top hit points to, captured.
+
+    The distinct hit URLs are counted first; under the limit they are broadcast, so
+    the page bodies are filtered where they lie and only needed pages are parsed.
+    """
+    urls = top_hits.select("url").where(F.col("url").isNotNull()).distinct()
+    n = urls.count()
+    keep = F.broadcast(urls) if n <= max_broadcast_urls else urls
+    return capture_pages(product_pages.join(keep, "url", "left_semi"))
+
+
 def join_hits_to_pages(top_hits: DataFrame, captured: DataFrame) -> DataFrame:
     """Each top hit with every successful fetch of exactly its URL; hits without one drop out."""
     pages = captured.select("url", F.col("fetched_at").alias("page_fetched_at"), "status", "cap")

@@ -487,7 +487,7 @@ def _search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _joined_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     top = pages.top_hits_per_term(_search_hits(spark, tables_dir))
-    return pages.join_hits_to_pages(top, pages.capture_pages(_product_pages(spark, tables_dir)))
+    return pages.join_hits_to_pages(top, pages.pages_for_hits(top, _product_pages(spark, tables_dir)))
 
 
 def extract_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

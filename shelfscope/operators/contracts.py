@@ -96,5 +96,6 @@ def contract_violations(records: DataFrame) -> DataFrame:
     per_record = F.when(~is_object | F.col("_v").isNull(),
                         F.array(F.struct(F.lit("").alias("field"), F.lit("type").alias("keyword"))))\
         .otherwise(F.concat(F.array_compact(F.array(*checks)), extras))
-    return (base.select("file_path", "pos", F.explode(F.array_distinct(per_record)).alias("_x"))
+    return (base.select("file_path", "pos", F.explode_outer(F.array_distinct(per_record)).alias("_x"))
+            .where(F.col("_x").isNotNull())
             .select("file_path", "pos", "_x.field", "_x.keyword"))

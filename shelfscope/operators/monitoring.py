@@ -31,10 +31,6 @@ HISTORY_DAYS = 7
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _is_object(record: Column) -> Column:
-    return F.schema_of_variant(F.try_parse_json(record)).startswith("OBJECT")
-
-
 def record_fields(records: DataFrame) -> DataFrame:
     """One row per object record and key: ``(..., column, json_type)``.
 
@@ -42,7 +38,8 @@ def record_fields(records: DataFrame) -> DataFrame:
     """
     keyed = records.select(
         "*", F.try_variant_get(F.try_parse_json("record"), "$", "map<string,variant>").alias("_values"))
-    fields = keyed.select(*records.columns, F.explode("_values").alias("column", "_value"))
+    fields = (keyed.select(*records.columns, F.explode_outer("_values").alias("column", "_value"))
+              .where(F.col("column").isNotNull()))
     as_written = F.from_json(F.col("record"), "map<string,string>")[F.col("column")]
     return fields.select(*records.columns, "column", json_type(F.col("_value"), as_written).alias("json_type"))
 
@@ -111,13 +108,14 @@ def record_type_check(records: DataFrame, expected=(("product_id", "string"), ("
 
 def record_null_counts(records: DataFrame, fields=CRITICAL_FIELDS, batch_cols=("dataset", "dt")) -> DataFrame:
     """Per batch: object records whose critical field is absent or null."""
-    v = F.try_parse_json("record")
-    objects = records.where(_is_object(F.col("record"))).select(*batch_cols, v.alias("_v"))
+    parsed = records.select(*batch_cols, F.try_parse_json("record").alias("_v"))
+    is_object = F.schema_of_variant("_v").startswith("OBJECT")
     aggs = []
     for f in fields:
         value = F.try_variant_get(F.col("_v"), f"$.{f}", "variant")
-        aggs.append(F.count_if(value.isNull() | F.is_variant_null(value)).cast("bigint").alias(f"{f}_nulls"))
-    return objects.groupBy(*batch_cols).agg(*aggs)
+        aggs.append(F.count_if(is_object & (value.isNull() | F.is_variant_null(value))).cast("bigint")
+                    .alias(f"{f}_nulls"))
+    return parsed.groupBy(*batch_cols).agg(*aggs)
 
 
 def batch_record_counts(files: DataFrame, records: DataFrame) -> DataFrame:

@@ -31,16 +31,20 @@ def _get(path: str, type_name: str) -> Column:
 
 
 def parse_documents(docs: DataFrame, kind: str | None = None) -> DataFrame:
-    """Documents of one kind whose body is a JSON object, with the body as ``_body``."""
+    """Documents of one kind whose body is a JSON object, with the body as ``_body``.
+
+    The body is parsed inside a one-element generator: filters on the parsed value
+    then stay above it, so each body is parsed once.
+    """
     if kind is not None:
         docs = docs.where(F.col("metrics_type") == kind)
-    parsed = docs.withColumn("_body", F.try_parse_json("body"))
+    parsed = docs.select("*", F.explode_outer(F.array(F.try_parse_json("body"))).alias("_body"))
     return parsed.where(F.schema_of_variant("_body").startswith("OBJECT"))
 
 
 def metric_time(docs: DataFrame) -> DataFrame:
     """Each document's stored time and its display form."""
-    parsed = docs.withColumn("_body", F.try_parse_json("body"))
+    parsed = docs.select("*", F.explode_outer(F.array(F.try_parse_json("body"))).alias("_body"))
     raw = F.try_variant_get(F.col("_body"), "$.metadata.timestamp", "string")
     return parsed.select("source_file", raw.alias("raw_timestamp"),
                          normalize_metric_time(raw).alias("timestamp"))
@@ -81,7 +85,7 @@ def null_count_series(docs: DataFrame) -> DataFrame:
     entries = F.try_variant_get(F.col("_body"), "$", "map<string,variant>")
     long = d.select("source_file", _time(), _path_tail("$.metadata.data_path").alias("data_path"),
                     F.from_json("body", "map<string,string>").alias("_t"),
-                    F.explode(entries).alias("column", "_value"))
+                    F.explode_outer(entries).alias("column", "_value")).where(F.col("column").isNotNull())
     is_int = (F.schema_of_variant("_value").isin("BIGINT", "INT", "SMALLINT", "TINYINT")
               | (F.schema_of_variant("_value").startswith("DECIMAL")
                  & F.col("_t")[F.col("column")].rlike("^-?[0-9]+$")))

@@ -21,7 +21,8 @@ def scrape_and_land(spark: SparkSession, search_pages: DataFrame, product_pages:
     fetches drop out.  Rerunning replaces the days it writes.
     """
     hits = pages.top_hits_per_term(pages.extract_search_hits(search_pages))
-    records = pages.scrape_products(pages.join_hits_to_pages(hits, pages.capture_pages(product_pages)), corrected)
+    records = pages.scrape_products(pages.join_hits_to_pages(hits, pages.pages_for_hits(hits, product_pages)),
+                                    corrected)
     write_raw_json(records, raw_root)
     return read_raw_json(spark, raw_root)
 
