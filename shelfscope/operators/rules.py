@@ -71,6 +71,19 @@ def passes(evaluated: Column, unexpected: Column, mostly: Decimal) -> Column:
         (evaluated - unexpected).cast("decimal(20,0)") >= evaluated.cast("decimal(20,0)") * m)
 
 
+def _passes_sql(evaluated: str, unexpected: str, mostly: Decimal) -> str:
+    """SQL text of ``passes`` for two bigint expressions."""
+    return (f"CASE WHEN {evaluated} IS NULL THEN false WHEN {evaluated} = 0 THEN true "
+            f"ELSE CAST({evaluated} - {unexpected} AS DECIMAL(20,0)) >= "
+            f"CAST({evaluated} AS DECIMAL(20,0)) * CAST('{mostly}' AS DECIMAL(10,6)) END")
+
+
+def _sql_text(value) -> str:
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _row_counts(df: DataFrame, rule: Rule):
     """Aggregate Columns (evaluated, unexpected) for a row-level rule."""
     t = rule.rule_type
@@ -138,39 +151,38 @@ def evaluate_rules(df: DataFrame, rules: list[Rule], by=("dt",)) -> DataFrame:
         evaluated, unexpected = _row_counts(df, rule)
         aggs += [evaluated.cast("bigint").alias(f"_e{i}"), unexpected.cast("bigint").alias(f"_u{i}")]
     totals = df.groupBy(*by).agg(*aggs)
+    counted = {}
     for i, rule in enumerate(rules):
         if rule.rule_type in UNIQUENESS_RULES:
             cols = list(rule.columns) if rule.rule_type == "compound_unique" else [rule.column]
             if all(c in df.columns for c in cols):
-                side = _uniqueness_counts(df, rule, by, i)
-                totals = totals.join(side, by, "left")
-                totals = totals.withColumn(f"_e{i}", F.coalesce(f"_e{i}", F.lit(0)).cast("bigint")) \
-                               .withColumn(f"_u{i}", F.coalesce(f"_u{i}", F.lit(0)).cast("bigint"))
+                totals = totals.join(_uniqueness_counts(df, rule, by, i), by, "left")
+                counted[i] = True
             else:
-                totals = totals.withColumn(f"_e{i}", F.lit(None).cast("bigint")) \
-                               .withColumn(f"_u{i}", F.lit(None).cast("bigint"))
-    rows = F.col("_rows")
+                counted[i] = False
     entries = []
     for i, rule in enumerate(rules):
         if rule.rule_type in TABLE_RULES:
-            evaluated = unexpected = F.lit(None).cast("bigint")
+            evaluated = unexpected = "CAST(NULL AS BIGINT)"
             if rule.rule_type == "order":
-                success = F.lit(view_columns == list(rule.columns))
+                success = str(view_columns == list(rule.columns)).lower()
             elif rule.rule_type == "row_count":
-                success = rows.between(F.lit(int(rule.min_value)), F.lit(int(rule.max_value)))
+                success = f"_rows BETWEEN {int(rule.min_value)} AND {int(rule.max_value)}"
             else:
-                success = F.lit(rule.min_value <= len(view_columns) <= rule.max_value)
+                success = str(rule.min_value <= len(view_columns) <= rule.max_value).lower()
         else:
-            evaluated, unexpected = F.col(f"_e{i}"), F.col(f"_u{i}")
-            missing_column = evaluated.isNull()
-            success = F.when(missing_column, F.lit(False)).otherwise(
-                passes(evaluated, unexpected, _mostly(rule)))
-        entries.append(F.struct(
-            F.lit(i + 1).alias("rule_no"), F.lit(rule.rule_type).alias("rule_type"),
-            F.lit(rule.label).cast("string").alias("column"),
-            rows.alias("element_count"), evaluated.alias("evaluated_count"),
-            unexpected.alias("unexpected_count"), success.alias("success")))
-    return totals.select(*by, F.inline(F.array(*entries)))
+            if counted.get(i) is False:
+                evaluated = unexpected = "CAST(NULL AS BIGINT)"
+            elif counted.get(i):
+                evaluated, unexpected = f"CAST(coalesce(_e{i}, 0) AS BIGINT)", f"CAST(coalesce(_u{i}, 0) AS BIGINT)"
+            else:
+                evaluated, unexpected = f"_e{i}", f"_u{i}"
+            success = _passes_sql(evaluated, unexpected, _mostly(rule))
+        entries.append(
+            f"named_struct('rule_no', {i + 1}, 'rule_type', {_sql_text(rule.rule_type)}, "
+            f"'column', {_sql_text(rule.label)}, 'element_count', _rows, 'evaluated_count', {evaluated}, "
+            f"'unexpected_count', {unexpected}, 'success', {success})")
+    return totals.select(*by, F.expr(f"inline(array({', '.join(entries)}))"))
 
 
 def distinct_values_report(df: DataFrame, columns, by=("dt",)) -> DataFrame:
