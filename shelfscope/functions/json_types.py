@@ -33,6 +33,21 @@ def json_type(value: Column, text: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
+def json_type_sql(value: str, text: str) -> str:
+    """SQL text of ``json_type`` for a variant expression and its as-written text expression.
+
+    Building the classification as one SQL expression keeps plan construction to a
+    single call, which matters when many fields are classified at once.
+    """
+    kind = f"schema_of_variant({value})"
+    return (f"CASE WHEN {value} IS NULL THEN NULL WHEN {kind} = 'VOID' THEN 'null' "
+            f"WHEN {kind} = 'STRING' THEN 'string' WHEN {kind} = 'BOOLEAN' THEN 'boolean' "
+            f"WHEN {kind} LIKE 'ARRAY%' THEN 'array' WHEN {kind} LIKE 'OBJECT%' THEN 'object' "
+            f"WHEN {kind} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') THEN 'integer' "
+            f"WHEN {kind} RLIKE '^DECIMAL[(][0-9]+,0[)]$' AND {text} RLIKE '^-?[0-9]+$' THEN 'integer' "
+            f"ELSE 'number' END")
+
+
 def is_number_type(type_name: Column) -> Column:
     return type_name.isin("integer", "number")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.json_types import json_type
+from shelfscope.functions.json_types import json_type_sql
 
 REQUIRED = ("url", "scrape_date", "product_id", "name", "price", "in_stock", "brand", "categories")
 # Declared JSON type of every allowed field.
@@ -36,7 +36,16 @@ def contract_violations(records: DataFrame) -> DataFrame:
     apply only to values of the right type.
     """
     v = F.try_parse_json("record")
-    base = records.select("file_path", "pos", "record", v.alias("_v"))
+    parsed = records.select("file_path", "pos", "record", v.alias("_v"))
+    # One projection classifies every field (value and JSON type), so later checks
+    # refer to plain columns.
+    typed = [F.col("file_path"), F.col("pos"), F.col("_v")]
+    for field in FIELD_TYPES:
+        value_sql = f"try_variant_get(_v, '$.{field}', 'variant')"
+        text_sql = f"from_json(record, 'map<string,string>')['{field}']"
+        typed += [F.expr(value_sql).alias(f"_val_{field}"),
+                  F.expr(json_type_sql(value_sql, text_sql)).alias(f"_kind_{field}")]
+    base = parsed.select(*typed)
     is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
     keys = F.map_keys(F.coalesce(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"),
                                  F.create_map().cast("map<string,variant>")))
@@ -44,8 +53,7 @@ def contract_violations(records: DataFrame) -> DataFrame:
     kinds = {}
     values = {}
     for field, want in FIELD_TYPES.items():
-        value = F.try_variant_get(F.col("_v"), f"$.{field}", "variant")
-        kind = json_type(value, F.from_json(F.col("record"), "map<string,string>")[field])
+        value, kind = F.col(f"_val_{field}"), F.col(f"_kind_{field}")
         values[field], kinds[field] = value, kind
         if want == "number":
             ok = kind.isin("integer", "number")

@@ -46,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
