@@ -323,6 +323,11 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return json_records.read_json_records(_files(spark, tables_dir))
 
 
+def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with their parsed values, for jobs that inspect keys and types."""
+    return json_records.json_items(_files(spark, tables_dir))
+
+
 def read_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of every landed raw batch file, keys and value types as written."""
     return _records(spark, tables_dir)
@@ -335,22 +340,22 @@ def list_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON value types of key raw fields in the landed files, per batch date."""
-    return monitoring.record_type_check(_records(spark, tables_dir))
+    return monitoring.record_type_check(_items(spark, tables_dir))
 
 
 def contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every contract breach of every landed record."""
-    return contracts.contract_violations(_records(spark, tables_dir))
+    return contracts.contract_violations(_items(spark, tables_dir))
 
 
 def infer_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON type of every field seen in each landed batch."""
-    return monitoring.infer_field_types(_records(spark, tables_dir))
+    return monitoring.infer_field_types(_items(spark, tables_dir))
 
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed batch's fields against the declared contract."""
-    return monitoring.schema_drift(monitoring.infer_field_types(_records(spark, tables_dir)))
+    return monitoring.schema_drift(monitoring.infer_field_types(_items(spark, tables_dir)))
 
 
 def data_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,7 +381,7 @@ def record_count_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monitor_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts, drift, delivery delay and volume anomaly of every landed batch."""
     files = _files(spark, tables_dir)
-    return monitoring.monitor_batches(files, json_records.read_json_records(files))
+    return monitoring.monitor_batches(files, json_records.json_items(files))
 
 
 def write_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

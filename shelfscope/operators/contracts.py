@@ -35,7 +35,7 @@ def contract_violations(records: DataFrame) -> DataFrame:
     A record that is not a JSON object yields ``('', 'type')``.  Bounds and formats
     apply only to values of the right type.
     """
-    v = F.try_parse_json("record")
+    v = F.col("item") if "item" in records.columns else F.try_parse_json("record")
     parsed = records.select("file_path", "pos", "record", v.alias("_v"))
     # One projection classifies every field (value and JSON type), so later checks
     # refer to plain columns.

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.json_types import json_type, merge_types
+from shelfscope.functions.json_types import json_type, json_type_sql, merge_types
 from shelfscope.sources.json_records import batch_date_of, dataset_of
 
 CRITICAL_FIELDS = ("product_id", "name", "price", "brand")
@@ -31,22 +31,30 @@ HISTORY_DAYS = 7
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def record_fields(records: DataFrame) -> DataFrame:
-    """One row per object record and key: ``(..., column, json_type)``.
+def record_value(records: DataFrame) -> Column:
+    """Each record as a variant: the parsed ``item`` when present, else its text parsed."""
+    return F.col("item") if "item" in records.columns else F.try_parse_json("record")
 
-    Each record is parsed once; a record that is not an object has no entries.
+
+def record_fields(records: DataFrame, keep=("dataset", "dt")) -> DataFrame:
+    """One row per object record and key: ``(keep..., column, json_type)``.
+
+    Keys are classified inside the record (a transform over its entries) before the
+    explode, so the exploded rows carry only the key and its type.  The as-written
+    text is consulted only for the rare unscaled decimals.
     """
-    keyed = records.select(
-        "*", F.try_variant_get(F.try_parse_json("record"), "$", "map<string,variant>").alias("_values"))
-    fields = (keyed.select(*records.columns, F.explode_outer("_values").alias("column", "_value"))
-              .where(F.col("column").isNotNull()))
-    as_written = F.from_json(F.col("record"), "map<string,string>")[F.col("column")]
-    return fields.select(*records.columns, "column", json_type(F.col("_value"), as_written).alias("json_type"))
+    keep = [c for c in keep if c in records.columns]
+    entry_type = json_type_sql("e.value", "from_json(record, 'map<string,string>')[e.key]")
+    typed = records.select(*keep, "record", record_value(records).alias("_v")).select(
+        *keep, F.expr("transform(map_entries(try_variant_get(_v, '$', 'map<string,variant>')), "
+                      f"e -> named_struct('column', e.key, 'json_type', {entry_type}))").alias("_fields"))
+    fields = (typed.select(*keep, F.explode_outer("_fields").alias("_f")).where(F.col("_f").isNotNull()))
+    return fields.select(*keep, "_f.column", "_f.json_type")
 
 
 def infer_field_types(records: DataFrame, batch_cols=("dataset", "dt")) -> DataFrame:
     """The JSON type of every key seen in each batch's object records."""
-    fields = record_fields(records)
+    fields = record_fields(records, keep=batch_cols)
     typed = fields.groupBy(*batch_cols, "column").agg(
         F.array_sort(F.collect_set(F.when(F.col("json_type") != "null", F.col("json_type")))).alias("_types"))
     return typed.select(*batch_cols, "column", merge_types(F.col("_types")).alias("json_type"))
@@ -89,8 +97,7 @@ def record_type_check(records: DataFrame, expected=(("product_id", "string"), ("
 
     ``number`` accepts integers.  Non-object records count as rows without the key.
     """
-    v = F.try_parse_json("record")
-    parsed = records.select("dt", "record", v.alias("_v"))
+    parsed = records.select("dt", "record", record_value(records).alias("_v"))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, (key, want) in enumerate(expected):
         value = F.try_variant_get(F.col("_v"), f"$.{key}", "variant")
@@ -108,7 +115,7 @@ def record_type_check(records: DataFrame, expected=(("product_id", "string"), ("
 
 def record_null_counts(records: DataFrame, fields=CRITICAL_FIELDS, batch_cols=("dataset", "dt")) -> DataFrame:
     """Per batch: object records whose critical field is absent or null."""
-    parsed = records.select(*batch_cols, F.try_parse_json("record").alias("_v"))
+    parsed = records.select(*batch_cols, record_value(records).alias("_v"))
     is_object = F.schema_of_variant("_v").startswith("OBJECT")
     aggs = []
     for f in fields:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.extraction import pages
 from shelfscope.operators import monitoring, suites
-from shelfscope.sources.json_records import read_json_records
+from shelfscope.sources.json_records import json_items
 from shelfscope.sources.raw_layer import read_raw_json, write_raw_json
 
 
@@ -33,7 +33,7 @@ def monitor_and_store(files: DataFrame, as_of: _dt.datetime, metrics_root: str)
     Documents are stored partitioned by kind and run date, the layout the reports
     read back.  Returns the documents written.
     """
-    records = read_json_records(files)
+    records = json_items(files)
     monitor = monitoring.monitor_batches(files, records)
     view = records.select("dataset", "dt", F.from_json("record", _RAW_RECORD_SCHEMA).alias("r")).select(
         "dataset", "dt", "r.*")
