@@ -46,7 +46,8 @@ def gated_refresh(spark: SparkSession, raw: DataFrame, silver_history: DataFrame
     """Run one day through every layer and report each step's outcome.
 
     Silver for the day replaces that day's rows of the stored history before gold is
-    rebuilt.  The report has one row per step: passed, failed or blocked.
+    rebuilt.  Gold is staged, checked and only then published.  The report has one
+    row per step: passed, failed or blocked.
     """
     steps: list[StepResult] = []
     raw_day = read_layer_day(raw, day)
@@ -74,7 +75,13 @@ def gated_refresh(spark: SparkSession, raw: DataFrame, silver_history: DataFrame
     else:
         history = silver_history.where(F.col("dt") != F.lit(day)).unionByName(
             spark.read.parquet(silver_path).where(F.col("dt") == F.lit(day)).select(*silver_history.columns))
-        dim, fact = catalog.dim_product(history), price_history.fact_price_history(history)
+        # Gold is computed once into a staging folder of this run, checked there, and
+        # published from the staged files only when every gold rule passes.
+        staging = os.path.join(out_root, "gold_staging")
+        write_gold(catalog.dim_product(history), os.path.join(staging, "dim_product"))
+        write_gold(price_history.fact_price_history(history), os.path.join(staging, "fact_price_history"))
+        dim = spark.read.parquet(os.path.join(staging, "dim_product"))
+        fact = spark.read.parquet(os.path.join(staging, "fact_price_history"))
         ok, failed, rows = _gate(gold_checks.validate_gold(dim, fact), ("rule",))
         steps.append(StepResult("validate_gold", "passed" if ok else "failed", rows, failed))
         if ok:
