@@ -116,3 +116,16 @@ def test_monitoring_documents_are_stored_by_kind(spark, scratch):
     failed = {r.expectation_type for r in quality_reports.failed_rule_log(stored).collect()}
     assert failed == {"unique"}
     assert quality_reports.recent_anomalies(stored).first().data_path == "dt=2025-03-02"
+
+
+def test_refresh_holds_back_gold_that_fails_its_rules(spark, scratch):
+    rows = _raw_rows(dt.date(2025, 3, 1), 2)
+    renamed = [r[:4] + ("Other name",) + r[5:] for r in _raw_rows(dt.date(2025, 2, 1), 2)]
+    history = raw_to_silver(spark.createDataFrame(renamed, RAW_SCHEMA_WITH_DT), as_of=AS_OF)
+    raw = spark.createDataFrame(rows, RAW_SCHEMA_WITH_DT)
+    report = {r.step: r for r in gated_refresh(spark, raw, history, dt.date(2025, 3, 1), scratch,
+                                               as_of=AS_OF).collect()}
+    assert report["validate_silver"].status == "passed"
+    assert report["validate_gold"].status == "failed" and report["validate_gold"].failed_rules == ["dim_key_unique"]
+    assert report["write_gold"].status == "blocked"
+    assert not os.path.exists(os.path.join(scratch, "gold"))
