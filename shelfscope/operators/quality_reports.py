@@ -216,19 +216,46 @@ def read_recent(docs: DataFrame, kind: str, as_of, days: int = 7) -> DataFrame:
     return parse_documents(recent).withColumn("source_file", last_path_segment("source_file"))
 
 
-def read_recent_record_counts(docs: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """Recent volume documents flattened: top-level values and ``metadata_*`` fields."""
-    d = read_recent(docs, "record_count", as_of, days)
-    return d.select("source_file",
-                    _get("$.is_anomaly", "boolean").alias("is_anomaly"),
-                    _get("$.percent_change", "double").alias("percent_change"),
-                    _get("$.current_count", "bigint").alias("current_count"),
-                    _get("$.avg_historical_count", "double").alias("avg_historical_count"),
+# Top-level fields of each document kind and their column types.
+FIELDS_BY_KIND = {
+    "record_count": [("is_anomaly", "boolean"), ("percent_change", "double"), ("current_count", "bigint"),
+                     ("avg_historical_count", "double")],
+    "validation_failure": [("validation_success", "boolean"), ("failure_rate", "double"),
+                           ("failed_expectations", "string")],
+    "schema_drift": [("added_columns", "array<string>"), ("removed_columns", "array<string>"),
+                     ("modified_columns", "string"), ("has_drift", "boolean")],
+    "data_arrival": [("file_path", "string"), ("last_modified", "string"), ("hours_since_update", "double"),
+                     ("is_delayed", "boolean"), ("error", "string")],
+    "null_counts": [("product_id", "bigint"), ("name", "bigint"), ("price", "bigint"), ("brand", "bigint")],
+}
+
+
+def read_recent_metrics(docs: DataFrame, kind: str, as_of, days: int = 7, fields=None) -> DataFrame:
+    """Recent documents of one kind, flattened: the kind's top-level fields and ``metadata_*``.
+
+    Nested values that are not plain types (lists of rules, maps of changes) come
+    back as JSON text.  Missing keys are null.
+    """
+    d = read_recent(docs, kind, as_of, days)
+    spec = fields or FIELDS_BY_KIND.get(kind, [])
+
+    def field(name, type_name):
+        if type_name == "string":
+            value = _get(f"$.{name}", "variant")
+            return F.when(F.schema_of_variant(value) == "STRING", _get(f"$.{name}", "string")) \
+                .otherwise(F.to_json(value)).alias(name)
+        return _get(f"$.{name}", type_name).alias(name)
+    return d.select("source_file", *[field(n, t) for n, t in spec],
                     _get("$.metadata.timestamp", "string").alias("metadata_timestamp"),
                     _get("$.metadata.data_path", "string").alias("metadata_data_path"),
                     _get("$.metadata.metrics_type", "string").alias("metadata_metrics_type"))
 
 
+def read_recent_record_counts(docs: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Recent volume documents flattened: top-level values and ``metadata_*`` fields."""
+    return read_recent_metrics(docs, "record_count", as_of, days)
+
+
 def quality_alerts(docs: DataFrame) -> DataFrame:
     """One alert per document that signals drift, late delivery, a volume drop or a failed run."""
     d = parse_documents(docs)
@@ -246,3 +273,13 @@ def quality_alerts(docs: DataFrame) -> DataFrame:
     return signalled.select("source_file", F.col("metrics_type").alias("kind"), path.alias("data_path"),
                             F.concat(subject, F.lit(" - "), F.coalesce(path, F.lit("unknown path"))).alias("subject"),
                             message.alias("message"))
+
+
+def store_alerts(alerts: DataFrame, outbox: str, run_date) -> None:
+    """Append alert rows to an outbox table, partitioned by run date.
+
+    Delivery to chat or e-mail reads the outbox; keeping alerts as a table means a
+    failed delivery can be retried and nothing is lost when a sender is down.
+    """
+    (alerts.withColumn("run_date", F.lit(run_date).cast("date"))
+     .write.mode("append").partitionBy("run_date").parquet(outbox))

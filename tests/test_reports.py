@@ -106,3 +106,20 @@ def test_exact_quartiles_match_numpy(spark):
         lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
         assert r.lower_whisker == vals[vals >= lo].min() and r.upper_whisker == vals[vals <= hi].max()
         assert r.outlier_count == int(((vals < lo) | (vals > hi)).sum())
+
+
+def test_recent_documents_of_any_kind_and_outbox(spark, scratch):
+    import os
+    docs = _docs(spark, [("validation_failure", {"validation_success": False, "failure_rate": 0.5,
+                                                 "failed_expectations": [{"expectation_type": "x"}],
+                                                 **meta("20250628_000000")}),
+                         ("data_arrival", {"file_path": "a/b.json", "is_delayed": True, **meta("20250628_000000")})])
+    as_of = dt.datetime(2025, 6, 29, tzinfo=dt.timezone.utc)
+    v = quality_reports.read_recent_metrics(docs, "validation_failure", as_of).first()
+    assert (v.validation_success, v.failure_rate, json.loads(v.failed_expectations)) == (
+        False, 0.5, [{"expectation_type": "x"}])
+    a = quality_reports.read_recent_metrics(docs, "data_arrival", as_of).first()
+    assert (a.file_path, a.is_delayed, a.error, a.source_file) == ("a/b.json", True, None, "data_arrival_001.json")
+    outbox = os.path.join(scratch, "outbox")
+    quality_reports.store_alerts(quality_reports.quality_alerts(docs), outbox, as_of.date())
+    assert spark.read.parquet(outbox).count() == 2
