@@ -64,6 +64,21 @@ def _baseline_map() -> Column:
     return F.create_map(*[F.lit(x) for kv in sorted(BASELINE_TYPES.items()) for x in kv])
 
 
+def _drift_from(seen: Column) -> list:
+    """Added, removed and retyped keys of a ``key -> JSON type`` map, and whether any changed."""
+    base = _baseline_map()
+    base_keys = F.array(*[F.lit(k) for k in sorted(BASELINE_TYPES)])
+    keys = F.map_keys(seen)
+    common = F.array_intersect(keys, base_keys)
+    changed = F.filter(common, lambda k: (seen[k] != base[k]) & ~((base[k] == "number") & (seen[k] == "integer")))
+    modified = F.array_sort(F.transform(changed, lambda k: F.struct(
+        k.alias("column"), base[k].alias("from_type"), seen[k].alias("to_type"))))
+    added = F.array_sort(F.array_except(keys, base_keys))
+    removed = F.array_sort(F.array_except(base_keys, keys))
+    return [added.alias("added_columns"), removed.alias("removed_columns"), modified.alias("modified_columns"),
+            ((F.size(added) > 0) | (F.size(removed) > 0) | (F.size(modified) > 0)).alias("has_drift")]
+
+
 def schema_drift(field_types: DataFrame, batch_cols=("dataset", "dt")) -> DataFrame:
     """Added, removed and retyped keys of each batch against the declared contract.
 
@@ -73,22 +88,7 @@ def schema_drift(field_types: DataFrame, batch_cols=("dataset", "dt")) -> DataFr
     entry = F.when(F.col("json_type") != "null", F.struct("column", "json_type"))
     observed = field_types.groupBy(*batch_cols).agg(
         F.map_from_entries(F.collect_list(entry)).alias("_seen"))
-    seen = F.col("_seen")
-    base = _baseline_map()
-    base_keys = F.array(*[F.lit(k) for k in sorted(BASELINE_TYPES)])
-    keys = F.map_keys(seen)
-    common = F.array_intersect(keys, base_keys)
-    changed = F.filter(common, lambda k: (seen[k] != base[k])
-                       & ~((base[k] == "number") & (seen[k] == "integer")))
-    modified = F.array_sort(F.transform(changed, lambda k: F.struct(
-        k.alias("column"), base[k].alias("from_type"), seen[k].alias("to_type"))))
-    result = observed.select(
-        *batch_cols,
-        F.array_sort(F.array_except(keys, base_keys)).alias("added_columns"),
-        F.array_sort(F.array_except(base_keys, keys)).alias("removed_columns"),
-        modified.alias("modified_columns"))
-    return result.withColumn("has_drift", (F.size("added_columns") > 0) | (F.size("removed_columns") > 0)
-                             | (F.size("modified_columns") > 0))
+    return observed.select(*batch_cols, *_drift_from(F.col("_seen")))
 
 
 def record_type_check(records: DataFrame, expected=(("product_id", "string"), ("price", "number"),
@@ -203,25 +203,65 @@ def batch_delivery_delay(files: DataFrame, max_delay_hours: float = MAX_DELAY_HO
                             (hours > F.lit(max_delay_hours)).alias("is_delayed"))
 
 
+def batch_profiles(records: DataFrame) -> DataFrame:
+    """Per batch, from one parse of each record: record count, critical null counts, key types.
+
+    Every record emits a marker row (its null flags) and one row per key (its JSON
+    type); a single aggregation on ``(dataset, dt, column)`` then a small one per batch
+    produce ``(dataset, dt, record_count, <field>_nulls..., field_types map)``.
+    """
+    v = record_value(records)
+    entry_type = json_type_sql("e.value", "from_json(record, 'map<string,string>')[e.key]")
+    flags = {f: f"(is_object AND (try_variant_get(_v, '$.{f}', 'variant') IS NULL "
+                f"OR is_variant_null(try_variant_get(_v, '$.{f}', 'variant'))))" for f in CRITICAL_FIELDS}
+    marker = ("named_struct('column', CAST(NULL AS STRING), 'json_type', CAST(NULL AS STRING), "
+              + ", ".join(f"'{f}', {flags[f]}" for f in CRITICAL_FIELDS) + ")")
+    key_row = ("named_struct('column', e.key, 'json_type', " + entry_type + ", "
+               + ", ".join(f"'{f}', false" for f in CRITICAL_FIELDS) + ")")
+    rows = (records.select("dataset", "dt", "record", v.alias("_v"))
+            .withColumn("is_object", F.schema_of_variant("_v").startswith("OBJECT"))
+            .select("dataset", "dt", F.expr(
+                f"concat(array({marker}), coalesce(transform(map_entries("
+                f"try_variant_get(_v, '$', 'map<string,variant>')), e -> {key_row}), array()))").alias("_rows")))
+    exploded = rows.select("dataset", "dt", F.explode_outer("_rows").alias("_r")).where(F.col("_r").isNotNull())
+    per_key = exploded.groupBy("dataset", "dt", F.col("_r.column").alias("column")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(f"_r.{f}")).alias(f"_{f}") for f in CRITICAL_FIELDS],
+        F.array_sort(F.collect_set(F.when(F.col("_r.json_type") != "null", F.col("_r.json_type")))).alias("_types"))
+    marker_row = F.col("column").isNull()
+    entry = F.when(~marker_row & (merge_types(F.col("_types")) != "null"),
+                   F.struct(F.col("column"), merge_types(F.col("_types")).alias("json_type")))
+    return per_key.groupBy("dataset", "dt").agg(
+        F.max(F.when(marker_row, F.col("_n"))).cast("bigint").alias("record_count"),
+        *[F.max(F.when(marker_row, F.col(f"_{f}"))).cast("bigint").alias(f"{f}_nulls") for f in CRITICAL_FIELDS],
+        F.map_from_entries(F.collect_list(entry)).alias("field_types"))
+
+
 def monitor_batches(files: DataFrame, records: DataFrame) -> DataFrame:
     """One row per landed batch with null counts, drift, delivery delay and volume anomaly.
 
     Every batch is reported whether or not its suite passed; an empty batch still
-    gets a volume row (count 0), so total data loss raises an anomaly.
+    gets a volume row (count 0), so total data loss raises an anomaly.  Records are
+    parsed once (``batch_profiles``); only file paths and times are read besides.
     """
-    counts = batch_record_counts(files, records)
-    volume = record_count_anomaly(counts)
-    nulls = record_null_counts(records)
-    drift = schema_drift(infer_field_types(records))
-    delay = batch_delivery_delay(files)
     keys = ["dataset", "dt"]
-    joined = reduce(lambda a, b: a.join(b, keys, "left"), [volume, nulls, drift, delay])
+    batches = (files.select(dataset_of("file_path").alias("dataset"), batch_date_of("file_path").alias("dt"))
+               .where(F.col("dataset").isNotNull() & F.col("dt").isNotNull()).distinct())
+    profiles = batch_profiles(records)
+    counted = batches.join(profiles, keys, "left")
+    volume = record_count_anomaly(counted.select(*keys, F.coalesce("record_count", F.lit(0)).cast("bigint")
+                                                 .alias("record_count")))
+    joined = volume.join(counted, keys).join(batch_delivery_delay(files), keys, "left")
+    drift = _drift_from(F.col("field_types"))
+    has_records = F.col("field_types").isNotNull() & (F.size(F.map_keys("field_types")) > 0)
     return joined.select(
         *keys, F.format_string("landing/%s/dt=%s", F.col("dataset"), F.col("dt").cast("string")).alias("data_path"),
         "current_count", "avg_historical_count", "percent_change", "is_anomaly",
         *[F.coalesce(F.col(f"{f}_nulls"), F.lit(0)).alias(f"{f}_nulls") for f in CRITICAL_FIELDS],
-        F.coalesce("has_drift", F.lit(False)).alias("has_drift"),
-        "added_columns", "removed_columns", "modified_columns",
+        F.when(has_records, drift[3]).otherwise(F.lit(False)).alias("has_drift"),
+        F.when(has_records, drift[0]).alias("added_columns"),
+        F.when(has_records, drift[1]).alias("removed_columns"),
+        F.when(has_records, drift[2]).alias("modified_columns"),
         "last_modified", "hours_after_batch_start", "is_delayed")
 
 

@@ -101,3 +101,29 @@ def test_monitoring_documents_feed_the_reports(spark):
     assert (log.expectation_type, log.timestamp) == ("not_null", "2025-03-04 00:00:00")
     nulls = {(r.data_path, r.column): r.null_count for r in quality_reports.null_count_series(docs).collect()}
     assert nulls[("dt=2025-03-03", "name")] == 2
+
+
+def test_single_pass_monitor_equals_separate_monitors(spark, sf001):
+    import os
+
+    from shelfscope.sources.json_records import json_items
+    files = spark.read.parquet(os.path.join(sf001, "raw_batches.parquet"))
+    records = json_items(files)
+    got = {(r.dataset, r.dt): r for r in monitoring.monitor_batches(files, records).collect()}
+    counts = monitoring.batch_record_counts(files, records)
+    volume = {(r.dataset, r.dt): r for r in monitoring.record_count_anomaly(counts).collect()}
+    nulls = {(r.dataset, r.dt): r for r in monitoring.record_null_counts(records).collect()}
+    drift = {(r.dataset, r.dt): r for r in monitoring.schema_drift(monitoring.infer_field_types(records)).collect()}
+    assert set(got) == set(volume)
+    for key, r in got.items():
+        assert (r.current_count, r.is_anomaly, r.percent_change) == (
+            volume[key].current_count, volume[key].is_anomaly, volume[key].percent_change)
+        if key in nulls:
+            assert [r[f"{f}_nulls"] for f in monitoring.CRITICAL_FIELDS] == [
+                nulls[key][f"{f}_nulls"] for f in monitoring.CRITICAL_FIELDS]
+        if key in drift:
+            d = drift[key]
+            assert (r.added_columns, r.removed_columns, r.modified_columns, r.has_drift) == (
+                d.added_columns, d.removed_columns, d.modified_columns, d.has_drift)
+        else:
+            assert r.has_drift is False
