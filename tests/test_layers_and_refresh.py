@@ -47,6 +47,23 @@ def test_silver_rerun_replaces_only_written_days(spark, scratch):
     assert counts == {1: 3, 2: 1}
 
 
+def test_silver_brand_category_layout_replaces_only_written_partitions(spark, scratch):
+    raw = spark.createDataFrame(_raw_rows(dt.date(2025, 3, 1), 4), RAW_SCHEMA_WITH_DT)
+    silver = (raw_to_silver(raw, as_of=AS_OF)
+              .withColumn("brand", F.when(F.col("product_id").isin("P0", "P1"), "acme").otherwise("zeta")))
+    path = os.path.join(scratch, "silver_bc")
+    layout = {"partition_cols": ("brand", "category"), "sort_within": ()}
+    assert write_silver(silver, path, **layout)["rows_written"] == 4
+    # A rerun carrying only one acme row replaces the acme partition and leaves zeta as it was.
+    assert write_silver(silver.where("product_id = 'P0'"), path, **layout)["rows_written"] == 1
+    back = read_silver(spark, path)
+    assert sorted((r.brand, r.product_id) for r in back.collect()) == [("acme", "P0"), ("zeta", "P2"),
+                                                                       ("zeta", "P3")]
+    # An empty partition value is stored as the default partition and reads back as null.
+    write_silver(silver.where("product_id = 'P3'").withColumn("category", F.lit("")), path, **layout)
+    assert back.sparkSession.read.parquet(path).where("category IS NULL").count() == 1
+
+
 def test_metrics_store_appends_by_run_date(spark, scratch):
     df = spark.createDataFrame([("name", 3)], "column string, null_count long")
     stamped = metrics_store.stamp_metrics(df, "null_counts", F.lit("raw/dt=2025-03-01"), AS_OF)
