@@ -68,7 +68,7 @@ def filter_match_count(dim: DataFrame, filtered: DataFrame) -> DataFrame:
 
 
 def _value_at(rank: Column) -> Column:
-    """The value whose cumulative-count range covers a 0-based rank (used inside an aggregate)."""
+    """The value whose cumulative-count range covers a 0-based rank (an aggregate, also usable over a window)."""
     return F.min(F.when((F.col("_before") <= rank) & (rank < F.col("_upto")), F.col("_v")))
 
 
@@ -77,49 +77,54 @@ def value_counts(values: DataFrame, group: str, value: str) -> DataFrame:
     return values.groupBy(group, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
 
 
-def exact_quartiles(counts: DataFrame, group: str) -> DataFrame:
-    """Exact quartiles per group from distinct-value counts, interpolated at (n - 1) * p.
+def with_quartiles(counts: DataFrame, group: str) -> DataFrame:
+    """Attach each group's size and exact quartiles to its distinct-value rows.
 
-    A running count over the distinct values of each group (one window, which also
-    yields the group size) locates the values at the needed ranks, so a group holding
-    most rows only contributes its distinct values.
+    A running count over the distinct values of each group locates the values at the
+    needed ranks; quartiles are interpolated at (n - 1) * p.  Everything is a window
+    over one partitioning by ``group``, so a later grouping on ``group`` needs no
+    further shuffle, and a group holding most rows only contributes its distinct values.
     """
     ordered = Window.partitionBy(group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(group)
     ranked = counts.select(group, "_v", "_c", F.sum("_c").over(ordered).alias("_upto"),
                            F.sum("_c").over(whole).alias("n"))
     ranked = ranked.withColumn("_before", F.col("_upto") - F.col("_c"))
-    aggs = []
+    picks = []
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         pos = (F.col("n") - 1) * F.lit(p)
-        lo, frac = F.floor(pos), pos - F.floor(pos)
-        aggs += [_value_at(lo).alias(f"_{name}_lo"),
-                 _value_at(F.least(lo + 1, F.col("n") - 1)).alias(f"_{name}_hi"),
-                 F.first(frac).alias(f"_{name}_f")]
-    picked = ranked.groupBy(group, "n").agg(*aggs)
-    return picked.select(group, F.col("n").cast("bigint").alias("n"), *[
+        lo = F.floor(pos)
+        picks += [_value_at(lo).over(whole).alias(f"_{name}_lo"),
+                  _value_at(F.least(lo + 1, F.col("n") - 1)).over(whole).alias(f"_{name}_hi"),
+                  (pos - lo).alias(f"_{name}_f")]
+    picked = ranked.select(group, "_v", "_c", "n", *picks)
+    return picked.select(group, "_v", "_c", F.col("n").cast("bigint").alias("n"), *[
         (F.col(f"_{q}_lo") + (F.col(f"_{q}_hi") - F.col(f"_{q}_lo")) * F.col(f"_{q}_f")).alias(q)
         for q in ("q1", "median", "q3")])
 
 
+def exact_quartiles(counts: DataFrame, group: str) -> DataFrame:
+    """Exact quartiles per group from distinct-value counts, interpolated at (n - 1) * p."""
+    return with_quartiles(counts, group).select(group, "n", "q1", "median", "q3").dropDuplicates([group])
+
+
 def brand_price_boxplot(filtered: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier count of latest price per brand.
 
     Quartiles are exact, interpolated at position (n - 1) * p.  Whiskers are the
     furthest values within 1.5 IQR of the quartiles.  Everything works on one table
-    of distinct (brand, price) counts, not on products.
+    of distinct (brand, price) counts, not on products: the quartiles are windows
+    over that table and the whiskers one grouping on the same brand partitioning.
     """
     values = filtered.where(F.col("latest_price").isNotNull()).select("brand", "latest_price")
-    counts = value_counts(values, "brand", "latest_price")
-    quartiles = exact_quartiles(counts, "brand")
+    stats = with_quartiles(value_counts(values, "brand", "latest_price"), "brand")
     iqr = F.col("q3") - F.col("q1")
-    stats = quartiles.select("*", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
+    lo, hi = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     v, c = F.col("_v"), F.col("_c")
-    return counts.join(stats, "brand").groupBy("brand", "n", "q1", "median", "q3").agg(
-        F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-        F.coalesce(F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), c)), F.lit(0))
-        .cast("bigint").alias("outlier_count"))
+    return stats.groupBy("brand", "n", "q1", "median", "q3").agg(
+        F.min(F.when(v >= lo, v)).alias("lower_whisker"),
+        F.max(F.when(v <= hi, v)).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when((v < lo) | (v > hi), c)), F.lit(0)).cast("bigint").alias("outlier_count"))
 
 
 def approx_brand_price_quartiles(dim: DataFrame, method: str = "closest_rank",
