@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import decontamination, simhash
+from shelfscope.llm import decontamination, simhash, substring_dedup
 from shelfscope.llm.tables import prepare
 
 
@@ -29,3 +29,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the near-duplicate component that it belongs to."""
     found = simhash.near_duplicates(_read(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier document has."""
+    found = substring_dedup.remove_repeated_passages(_read(spark, tables_dir, "documents"), least=50)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
