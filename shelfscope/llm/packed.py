@@ -33,9 +33,13 @@ def halves(values: np.ndarray) -> np.ndarray:
     return values >> np.uint64(32)
 
 
-def pack(kind: int, docs: np.ndarray, values: np.ndarray, n_buckets: int, halved: bool = False) -> pa.RecordBatch:
-    """One row for each bucket that ``values`` (uint64) fall into; ``docs`` are their documents' ids."""
-    bucket = (values % np.uint64(n_buckets)).astype(np.uint16 if n_buckets < 1 << 16 else np.uint32)
+def pack(kind: int, docs: np.ndarray, values: np.ndarray, n_buckets: int, halved: bool = False,
+         by: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row for each bucket that ``values`` (uint64) fall into; ``docs`` are their documents' ids.
+
+    ``by`` holds other values that decide the bucket; equal values must have equal ones.
+    """
+    bucket = ((values if by is None else by) % np.uint64(n_buckets)).astype(np.uint16 if n_buckets < 1 << 16 else np.uint32)
     order = np.argsort(bucket, kind="stable")
     bucket, docs, values = bucket[order], docs[order], values[order]
     new = np.ones(len(order), bool)

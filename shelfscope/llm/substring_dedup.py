@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from shelfscope.llm.packed import PACKED, PACKED_HALVES, REPLIES, bucket_count, halves, pack, reply, unpack
 from shelfscope.llm.tables import texts
 from shelfscope.llm.text_arrays import (
-    WHITE_SPACE, covered, find_words, inside_texts, join_kept, rolling_hashes, slices, text_bytes, word_hashes)
+    WHITE_SPACE, covered, find_words, inside_texts, join_kept, rolling_hashes, rolling_minimum, slices,
+    text_bytes, word_hashes)
 
 BLOCKS, WINDOWS = 0, 1
 ASKED, KNOWN = 0, 1
@@ -130,16 +131,18 @@ def _repeats(docs: DataFrame, least: int, n_buckets: int) -> DataFrame:
                 near = sums[at + least - size + 1] > sums[at]
                 at, values = at[near], values[near]
                 ids = part["doc_id"].to_numpy(zero_copy_only=False)[np.searchsorted(text.first, at, side="right") - 1]
+                # Neighbours mostly share their smallest anchor, and so travel and return together.
+                anchor = rolling_minimum(rolling_hashes(text.words, size), least - size + 1)[at]
                 order = np.lexsort((ids, values))
-                ids, values = ids[order], values[order]
+                ids, values, anchor = ids[order], values[order], anchor[order]
                 new = np.ones(len(ids), bool)
                 new[1:] = (values[1:] != values[:-1]) | (ids[1:] != ids[:-1])
-                ids, values = ids[new], values[new]
+                ids, values, anchor = ids[new], values[new], anchor[new]
                 new = np.ones(len(ids), bool)
                 new[1:] = values[1:] != values[:-1]
                 # Only the smallest id of this slice has to ask; the others already know the answer.
-                yield pack(ASKED, ids[new], values[new], n_buckets)
-                yield pack(KNOWN, ids[~new], values[~new], n_buckets)
+                yield pack(ASKED, ids[new], values[new], n_buckets, by=anchor[new])
+                yield pack(KNOWN, ids[~new], values[~new], n_buckets, by=anchor[~new])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, asked = None, []

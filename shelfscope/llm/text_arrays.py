@@ -99,6 +99,15 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:n]) * down[:n])
 
 
+def rolling_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each run of ``width`` values, by its first position."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = np.minimum(values[:len(values) - step], values[step:]), done + step
+    return values
+
+
 def byte_values(data: np.ndarray) -> np.ndarray:
     """A random 64-bit value for each byte, as input of ``rolling_hashes``."""
     return _BYTE_CODES[data]
