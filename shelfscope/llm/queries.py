@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import decontamination, simhash, substring_dedup
+from shelfscope.llm.sentence_pieces import decode, encode
 from shelfscope.llm.tables import prepare
+from shelfscope.llm.toxicity import toxicity_scores
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +40,22 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     found = substring_dedup.remove_repeated_passages(_read(spark, tables_dir, "documents"), least=50)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from four fifths of the labelled documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _read(spark, tables_dir, "labels").where(~held_out)
+    found = toxicity_scores(_read(spark, tables_dir, "documents"), labels)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text again.
+
+    ``model_path`` defaults to the 32,000-piece model in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = decode(encode(_read(spark, tables_dir, "documents"), path), path)
+    return found.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
+                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
