@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import decontamination, simhash, substring_dedup
+from shelfscope.llm.licenses import find_licenses
+from shelfscope.llm.quality_rules import judge_quality
 from shelfscope.llm.sentence_pieces import decode, encode
+from shelfscope.llm.sharding import assign_shards
 from shelfscope.llm.tables import prepare
 from shelfscope.llm.toxicity import toxicity_scores
 
@@ -59,3 +62,22 @@ def sentence_pieces(spark: SparkSession, tables_dir: str, model_path: str | None
     found = decode(encode(_read(spark, tables_dir, "documents"), path), path)
     return found.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and the slot in it of each document, for 40 shards of nearly equal size."""
+    found = assign_shards(_read(spark, tables_dir, "documents"), n_shards=40)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality measures and whether the rules keep it."""
+    found = judge_quality(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc_id", *(F.col(c).cast("long") for c in counts), "base_failed", "kept")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names or consists of."""
+    return find_licenses(_read(spark, tables_dir, "documents"))

@@ -122,6 +122,8 @@ class Pieces:
             for entry in range(min(n, size + 1)):
                 row = self.search(text, entry, size)[0][size:size + n]
                 result[entry, :len(row)] = row
+            for entry in range(size + 1, n):  # One piece takes in the whole chunk.
+                result[entry, entry - size] = 0.0
             return result
         first, last = cuts
         middle = sum(self.unit(u)[0] for u in self.split(text[first:last]))
@@ -133,6 +135,8 @@ class Pieces:
     def chunk_ids(self, text: str, size: int, entry: int, leave: int) -> list[int]:
         """The pieces of a chunk between a known entry and exit."""
         cuts = self.cuts(text, size)
+        if entry >= size:
+            return []
         if cuts is None:
             return self.trace(text, self.search(text, entry, size)[1], entry, size + leave)
         first, last = cuts
@@ -216,12 +220,12 @@ def _encode_long(docs: DataFrame, model_path: str, chunk_chars: int, schema: T.S
             yield pa.RecordBatch.from_pydict({"row": batch["row"], "chunk": batch["chunk"],
                                               "ids": pa.array(found, pa.list_(pa.int32()))})
 
-    chunks = stored(docs.select("row", "text").mapInArrow(split, "row long, chunk int, size int, part string")
+    chunks = stored(docs.select("row", "text").mapInArrow(split, "row long, chunk long, size long, part string")
                     .repartition("row", "chunk"), "text-chunks")
-    matrices = chunks.mapInArrow(transfer, "row long, chunk int, matrix array<double>").groupBy("row").agg(
+    matrices = chunks.mapInArrow(transfer, "row long, chunk long, matrix array<double>").groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("chunk", "matrix"))).alias("matrices"))
-    ends = matrices.mapInArrow(states, "row long, chunk int, entry int, leave int")
-    ids = chunks.join(ends, ["row", "chunk"]).mapInArrow(backtrace, "row long, chunk int, ids array<int>").groupBy(
+    ends = matrices.mapInArrow(states, "row long, chunk long, entry long, leave long")
+    ids = chunks.join(ends, ["row", "chunk"]).mapInArrow(backtrace, "row long, chunk long, ids array<int>").groupBy(
         "row").agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("found"))
     return docs.join(ids, "row", "left").select(
         "doc_id", "text", F.flatten("found.ids").cast(schema["ids"].dataType).alias("ids"))
