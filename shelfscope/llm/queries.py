@@ -13,7 +13,9 @@ from shelfscope.llm.quality_rules import judge_quality
 from shelfscope.llm.sentence_pieces import decode, encode
 from shelfscope.llm.sharding import assign_shards
 from shelfscope.llm.tables import prepare
+from shelfscope.llm.token_files import read_tokens, write_tokens
 from shelfscope.llm.toxicity import toxicity_scores
+from shelfscope.session import fresh_dir
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -81,3 +83,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licenses that each document names or consists of."""
     return find_licenses(_read(spark, tables_dir, "documents"))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write the documents' token ids to the shared folder and report what the files hold.
+
+    ``tokenizer_path`` defaults to the 49,408-token vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = fresh_dir(spark, "token-files")
+    write_tokens(_read(spark, tables_dir, "documents"), tokenizer_path, path)
+    return read_tokens(spark, path)

@@ -23,7 +23,7 @@ from shelfscope.llm.tables import stored, texts
 
 SPACE = "▁"
 NEVER = float("-inf")
-CACHED_UNITS = 300_000
+CACHED_UNITS = 500_000
 #: What a character without a piece costs beyond the lowest score.
 UNKNOWN_PENALTY = 10.0
 
@@ -41,41 +41,58 @@ class Pieces:
         self.byte_ids = {b: i for i, b in self.bytes.items()}
         self.unknown = min(s for s, _ in self.scores.values()) - UNKNOWN_PENALTY
         self.longest = max(map(len, self.scores))
-        self.reach: dict[str, int] = {}
-        for piece in self.scores:
-            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 0))
+        #: The pieces letter by letter; the entry "" of a node holds the score and id of the piece that ends there.
+        self.tree: dict = {}
+        for piece, found in self.scores.items():
+            node = self.tree
+            for character in piece:
+                node = node.setdefault(character, {})
+            node[""] = found
         #: No piece goes on after a space mark that follows something else, so paths always part there.
         self.parts = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.scores)
         self.units: dict[str, tuple[float, tuple[int, ...]]] = {}
 
     def search(self, text: str, begin: int = 0, stop: int | None = None) -> tuple[list[float], list[int]]:
-        """Best total at each position and where its last piece begins; pieces begin before ``stop``."""
+        """Best total at each position, and the last piece on the way there (-1: a character without one).
+
+        Pieces begin before ``stop``.
+        """
         size = len(text)
-        best, back = [NEVER] * (size + 1), [-1] * (size + 1)
+        best, last = [NEVER] * (size + 1), [-1] * (size + 1)
         best[begin] = 0.0
-        scores, reach = self.scores, self.reach
+        tree = self.tree
         for i in range(begin, size if stop is None else stop):
             total = best[i]
             if total == NEVER:
                 continue
-            if text[i] not in scores and total + self.unknown > best[i + 1]:
-                best[i + 1], back[i + 1] = total + self.unknown, i
-            for j in range(i + 1, min(size, i + max(1, reach.get(text[i:i + 2], 1))) + 1):
-                found = scores.get(text[i:j])
-                if found and total + found[0] > best[j]:
-                    best[j], back[j] = total + found[0], i
-        return best, back
-
-    def trace(self, text: str, back: list[int], begin: int, end: int) -> list[int]:
+            node = tree.get(text[i])
+            if (node is None or "" not in node) and total + self.unknown > best[i + 1]:
+                best[i + 1], last[i + 1] = total + self.unknown, -1
+            j = i + 1
+            while node is not None:
+                if "" in node:
+                    score, piece = node[""]
+                    if total + score > best[j]:
+                        best[j] = total + score
+                        last[j] = piece
+                if j == size:
+                    break
+                node = node.get(text[j])
+                j += 1
+        return best, last
+
+    def trace(self, text: str, last: list[int], begin: int, end: int) -> list[int]:
         """The ids of the best path from ``begin`` to ``end``."""
-        spans = []
-        while end > begin:
-            spans.append((back[end], end))
-            end = back[end]
         ids: list[int] = []
-        for i, j in reversed(spans):
-            found = self.scores.get(text[i:j])
-            ids.extend([found[1]] if found else self.spelled(text[i:j]))
+        while end > begin:
+            piece = last[end]
+            if piece < 0:
+                end -= 1
+                ids.extend(reversed(self.spelled(text[end])))
+            else:
+                ids.append(piece)
+                end -= len(self.pieces[piece])
+        ids.reverse()
         return ids
 
     def spelled(self, text: str) -> list[int]:
@@ -87,8 +104,8 @@ class Pieces:
         if found is None:
             if len(self.units) > CACHED_UNITS:
                 self.units.clear()
-            best, back = self.search(text)
-            found = self.units[text] = best[-1], tuple(self.trace(text, back, 0, len(text)))
+            best, last = self.search(text)
+            found = self.units[text] = best[-1], tuple(self.trace(text, last, 0, len(text)))
         return found
 
     def split(self, text: str) -> list[str]:
@@ -237,8 +254,12 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         for batch in batches:
             columns = {n: batch[n] for n in batch.schema.names}
-            columns["decoded"] = pa.array([None if i is None else model.decode(i) for i in batch["ids"].to_pylist()],
-                                          pa.string())
+            lists = batch["ids"]
+            ends = np.cumsum(np.array(pa.compute.fill_null(pa.compute.list_value_length(lists), 0))).tolist()
+            ids = lists.flatten().to_numpy()
+            columns["decoded"] = pa.array(
+                [model.decode(ids[a:z].tolist()) if known else None for a, z, known in zip(
+                    [0, *ends], ends, lists.is_valid().to_pylist(), strict=False)], pa.string())
             yield pa.RecordBatch.from_pydict(columns)
 
     schema = T.StructType([*(f for f in encoded.schema.fields if f.name != "decoded"),
