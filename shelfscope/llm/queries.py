@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import decontamination, simhash, substring_dedup
+from shelfscope.llm.byte_repeats import remove_repeated_bytes
 from shelfscope.llm.licenses import find_licenses
 from shelfscope.llm.quality_rules import judge_quality
 from shelfscope.llm.sentence_pieces import decode, encode
@@ -94,3 +95,9 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer_path: str | None
     path = fresh_dir(spark, "token-files")
     write_tokens(_read(spark, tables_dir, "documents"), tokenizer_path, path)
     return read_tokens(spark, path)
+
+
+def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without 200-byte strings that occur anywhere else."""
+    found = remove_repeated_bytes(_read(spark, tables_dir, "documents"), least=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

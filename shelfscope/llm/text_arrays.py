@@ -108,6 +108,18 @@ def rolling_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def rolling_minimum_place(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of each run of ``width`` values stands (the first, if several do)."""
+    place, done = np.arange(len(values)), 1
+    while done < width:
+        step = min(done, width - done)
+        left, right = values[:len(values) - step], values[step:]
+        other = right < left
+        place = np.where(other, place[step:], place[:len(place) - step])
+        values, done = np.where(other, right, left), done + step
+    return place
+
+
 def byte_values(data: np.ndarray) -> np.ndarray:
     """A random 64-bit value for each byte, as input of ``rolling_hashes``."""
     return _BYTE_CODES[data]
