@@ -156,14 +156,17 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, carry: Sequence[str] = (
     rows = stored(with_features(sample.repartition(4, "doc_id"), lexicon).select(
         array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("toxic"), "weight",
         (F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)) == 0).alias("calibrates")), "toxicity-features")
+    learned, held = rows.where("not calibrates"), rows.where("calibrates")
+    if any(part.select("toxic").distinct().count() < 2 for part in (learned, held)):
+        learned = held = rows  # Too few labels to part them.
     model = GBTClassifier(featuresCol="features", labelCol="toxic", weightCol="weight", maxIter=trees, maxDepth=3,
-                          stepSize=0.3, seed=1, checkpointInterval=-1).fit(rows.where("not calibrates"))
+                          stepSize=0.3, seed=1, checkpointInterval=-1).fit(learned)
 
     def probability(df: DataFrame) -> DataFrame:
         return model.transform(df).withColumn("raw_score", vector_to_array("probability")[1])
 
     calibration = IsotonicRegression(featuresCol="raw_score", labelCol="toxic", weightCol="weight",
-                                     predictionCol="score").fit(probability(rows.where("calibrates")))
+                                     predictionCol="score").fit(probability(held))
     scored = probability(with_features(docs, lexicon).withColumn("features", array_to_vector("features")))
     scored = calibration.transform(scored.drop("rawPrediction", "probability", "prediction"))
     return scored.drop("features", "raw_score")
