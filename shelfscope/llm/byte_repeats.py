@@ -159,8 +159,12 @@ def remove_repeated_bytes(docs: DataFrame, least: int = 200, carry: Sequence[str
             last = np.append(first[1:], len(at)) - 1
             shift = (starts - offsets[:-1])[row[first]]
             begin, end = at[first] + shift, (at[last] if len(at) else at) + shift + least
-            order = np.argsort(homes[row[first]], kind="stable")
-            names, ends = np.unique(homes[row[first]][order], return_index=True)
+            # Copies of a text share its home; what they all report is told once.
+            owner = homes[row[first]]
+            order = np.lexsort((begin, owner))
+            again = (np.diff(owner[order]) == 0) & (np.diff(begin[order]) == 0)
+            order = order[np.concatenate([np.ones(min(1, len(order)), bool), ~again])]
+            names, ends = np.unique(owner[order], return_index=True)
             ends = pa.array(np.append(ends, len(order)), pa.int32())
             yield pa.RecordBatch.from_pydict({
                 "home": names, "starts": pa.ListArray.from_arrays(ends, pa.array(begin[order])),
@@ -197,10 +201,13 @@ def remove_repeated_bytes(docs: DataFrame, least: int = 200, carry: Sequence[str
 
 
 def _twice(rows: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Tell every text which of its keys occur more than once."""
+    """Tell every text once which of its keys occur more than once."""
     homes, values = (np.concatenate(x) for x in zip(*rows, strict=True))
+    order = np.lexsort((homes, values))
+    homes, values = homes[order], values[order]
     _, inverse, counts = np.unique(values, return_inverse=True, return_counts=True)
     chosen = counts[inverse] > 1
+    chosen[1:] &= (np.diff(homes) != 0) | (values[1:] != values[:-1])
     return reply(homes[chosen], values[chosen])
 
 
