@@ -45,19 +45,23 @@ def _segments(data: np.ndarray, offsets: np.ndarray, least: int):
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions in the order of their next ``depth`` values (below 512); ties stay in place."""
     n = len(text)
-    codes, sorted_to = np.zeros(n + 7, np.int64), 7
-    codes[:n] = text
-    key = sum(codes[k:n + k] << (9 * (6 - k)) for k in range(7))
+    key, sorted_to = np.zeros(n, np.int64), 7
+    for k in range(7):
+        key <<= 9
+        key[:max(0, n - k)] += text[k:]
     together = 63 // (n + 1).bit_length()
     while True:
         order = np.argsort(key, kind="stable")
         if sorted_to >= depth:
             return order
-        rank = np.zeros(n + depth, np.int64)
-        rank[order] = np.cumsum(np.concatenate([[1], key[order][1:] != key[order][:-1]]))
+        rank, key = np.zeros(n + depth, np.int32), key[order]
+        rank[order] = np.cumsum(np.concatenate([[True], key[1:] != key[:-1]]), dtype=np.int32)
         bits = (n + 1).bit_length()
         steps = [min(k * sorted_to, depth - sorted_to) for k in range(together)]
-        key = sum(rank[s:s + n] << (bits * (together - 1 - k)) for k, s in enumerate(steps))
+        key[:] = 0
+        for s in steps:
+            key <<= bits
+            key += rank[s:s + n]
         sorted_to = min(depth, together * sorted_to)
 
 
@@ -95,7 +99,8 @@ def repeated_windows(keys: np.ndarray, data: np.ndarray, offsets: np.ndarray, le
         ends = np.cumsum(lengths)
         source = np.arange(ends[-1]) + np.repeat(offsets[mixed] - ends + lengths, lengths)
         text = np.where(np.arange(ends[-1]) == np.repeat(ends - 1, lengths), 0,
-                        data[np.minimum(source, len(data) - 1)].astype(np.int64) + 1)
+                        data[np.minimum(source, len(data) - 1)].astype(np.int16) + 1).astype(np.int16)
+        del source
         match = longest_matches(text, 2 * least) >= least
         place = np.full(len(first), -1)
         place[np.searchsorted(np.sort(content[first]), content[mixed])] = ends - lengths
