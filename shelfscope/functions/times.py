@@ -62,10 +62,10 @@ def normalize_metric_time(c) -> Column:
     compact = F.try_to_timestamp(text, F.lit("yyyyMMdd_HHmmss"))
     iso = F.regexp_extract(
         text,
-        "^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}(:\\d{2})?)(\\.\\d{1,6})?(Z|[+-]\\d{2}(:?\\d{2}(:?\\d{2})?)?)?$",
+        "^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}(:\\d{2})?)(\\.\\d+)?(Z|[+-]\\d{2}(:?\\d{2}(:?\\d{2})?)?)?$",
         0)
     iso_local = F.when(iso != "", F.regexp_replace(
-        F.regexp_replace(iso, "(Z|[+-]\\d{2}(:?\\d{2}(:?\\d{2})?)?)$", ""), "T", " "))
-    iso_ts = F.try_to_timestamp(iso_local, F.lit("yyyy-MM-dd HH:mm[:ss][.SSSSSS]"))
+        F.regexp_replace(iso, "(\\.\\d+)?(Z|[+-]\\d{2}(:?\\d{2}(:?\\d{2})?)?)$", ""), "T", " "))
+    iso_ts = F.try_to_timestamp(iso_local, F.lit("yyyy-MM-dd HH:mm[:ss]"))
     parsed = F.when(text.contains("_"), compact).otherwise(iso_ts)
     return F.coalesce(F.date_format(parsed.cast("timestamp_ntz"), DISPLAY_PATTERN), text)

@@ -160,7 +160,7 @@ def latest_arrival_status(docs: DataFrame) -> DataFrame:
     each map task before the shuffle.
     """
     series = arrival_delay_series(docs)
-    valid = F.col("timestamp").rlike(DISPLAY_TIME_SHAPE)
+    valid = F.coalesce(F.col("timestamp").rlike(DISPLAY_TIME_SHAPE), F.lit(False))
     rank = F.struct(valid.alias("_valid"), F.when(valid, F.col("timestamp")).alias("_ts"),
                     F.col("source_file").alias("_file"))
     row = F.struct(*[F.col(c) for c in series.columns])
