@@ -48,17 +48,23 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray):
-    """Start and end of every run of bytes outside ``gap``, and each text's first word number."""
+def find_words(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray, kinds: np.ndarray | None = None):
+    """Start and end of every run of bytes outside ``gap``, and each text's first word number.
+
+    With ``kinds`` (a number for each byte), runs are also parted between bytes of kinds 0 and 1.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     inside = ~gap[data]
-    opens = inside.copy()
-    opens[1:] &= ~inside[:-1]
+    parted = ~(inside[1:] & inside[:-1])
+    if kinds is not None:
+        of = kinds[data]
+        parted |= (of[1:] ^ of[:-1]) == 1
+    opens, closes = inside.copy(), inside.copy()
+    opens[1:] &= parted
+    closes[:-1] &= parted
     borders = offsets[:-1][np.diff(offsets) > 0]
     opens[borders] = inside[borders]
-    closes = inside.copy()
-    closes[:-1] &= ~inside[1:]
     closes[borders[1:] - 1] = inside[borders[1:] - 1]
     starts = np.flatnonzero(opens)
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)

@@ -8,6 +8,7 @@ The files are Parquet, so they can be written to and read from any store that Sp
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -16,13 +17,21 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from shelfscope.llm.tables import texts
-from shelfscope.llm.text_arrays import slices
+from shelfscope.llm.text_arrays import find_words, slices, text_bytes, word_hashes
 
 END = 2
-CACHED_PIECES = 500_000
+#: The table of known pieces has 2 ** SLOT_BITS places; their ids are dropped when so many pieces are held.
+SLOT_BITS, CACHED_PIECES = 21, 2_000_000
+BLANK = np.zeros(256, bool)
+BLANK[[0x09, 0x0A, 0x20]] = True
+#: 1 for ASCII letters, 0 for other ASCII characters, 2 for apostrophes, the bars of special tokens and other bytes.
+KINDS = np.repeat(np.array([0, 2], np.uint8), 128)
+KINDS[[ord("'"), ord("|")]] = 2
+KINDS[65:91] = KINDS[97:123] = 1
+SMALL_LETTERS = re.compile("[a-zß-öø-ɏ]+")
 #: Pairs replaced at once, and the share by which a round must shorten a block for another to follow.
 PAIRS_PER_ROUND, LEAST_GAIN = 4096, 0.03
 BLOCK = ("shard int, block int, n_tokens long, doc_ids array<long>, n_symbols array<int>, symbols binary, rules binary, "
@@ -82,34 +91,70 @@ def expansion_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
 
 
 class _Tokens:
-    """Tokenizes stretches between blanks once each; this vocabulary drops blanks and no token crosses them."""
+    """Tokenizes each distinct piece of text once, as long as it stays in a table of ``2 ** SLOT_BITS`` places.
+
+    This vocabulary drops blanks and makes one stretch of each run of letters, in lower case, so texts can be
+    parted at blanks and between an ASCII letter and another ASCII character.  An apostrophe can belong to the
+    letters after it and isn't parted from them, nor are the bars of special tokens (``<|name|>``).
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        #: The same merges for pieces that are one run of Latin letters, which only need lower case.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        #: Which ids end a run of letters.
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closing[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
         #: Marks the end of a document; the end id itself can also stand for text.
         self.mark = self.tokenizer.get_vocab_size()
         self.clear()
 
     def clear(self) -> None:
-        self.numbers, self.ids, self.ends = {}, [np.array([self.mark], np.int32)], [0, 1]
-
-    def __call__(self, documents: list[str | None]) -> np.ndarray:
+        self.hashes, self.numbers = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.int32)
+        self.ids, self.ends = np.array([self.mark], np.int32), np.array([0, 1])
+
+    def learn(self, pieces: list[str]) -> np.ndarray:
+        """Tokenize pieces; returns their numbers."""
+        small = [p.lower() for p in pieces]
+        plain = np.array([bool(SMALL_LETTERS.fullmatch(p)) for p in small], bool)
+        simple, other = [small[i] for i in np.flatnonzero(plain).tolist()], [pieces[i] for i in np.flatnonzero(~plain).tolist()]
+        joined = self.plain.encode_batch_fast(
+            [" ".join(simple[i:i + 1000]) for i in range(0, len(simple), 1000)], add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        ids = np.array([i for f in joined for i in f.ids], np.int32)
+        counts = [np.diff(np.flatnonzero(self.closing[ids]), prepend=-1), np.array([len(f.ids) for f in found], np.int64)]
+        numbers = np.empty(len(pieces), np.int32)
+        numbers[np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])] = np.arange(len(pieces)) + len(self.ends) - 1
+        self.ids = np.concatenate([self.ids, ids, np.array([i for f in found for i in f.ids], np.int32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
+        return numbers
+
+    def __call__(self, documents: pa.Array) -> np.ndarray:
         """The ids of all documents with ``mark`` after each."""
-        if len(self.numbers) > CACHED_PIECES:
+        if len(self.ends) > CACHED_PIECES:
             self.clear()
-        split = [(t or "").replace("\n", " ").replace("\t", " ").split(" ") for t in documents]
-        new = list(set().union(*split).difference(self.numbers))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            ids = found.ids
-            self.numbers[piece] = len(self.ends) - 1
-            self.ids.append(np.array(ids, np.int32))
-            self.ends.append(self.ends[-1] + len(ids))
-        self.ids = [np.concatenate(self.ids)]
-        ends = np.array(self.ends)
-        chosen = np.array([n for s in split for n in (*map(self.numbers.__getitem__, s), 0)])
-        lengths = (ends[1:] - ends[:-1])[chosen]
+        data, offsets = text_bytes(documents)
+        capital = (data >= 65) & (data <= 90)
+        capital[:-1] &= data[1:] < 128  # A letter may form one character with a mark after it.
+        if b"<|" not in data.tobytes():  # Special tokens are only known as they are spelled.
+            data = data + 32 * capital.astype(np.uint8)
+        starts, ends, first = find_words(data, offsets, BLANK, KINDS)
+        hashes = word_hashes(data, starts, BLANK)
+        slots = hashes >> np.uint64(64 - SLOT_BITS)
+        new = np.flatnonzero(self.hashes[slots] != hashes)
+        distinct, at = np.unique(hashes[new], return_index=True)
+        raw, at = data.tobytes(), new[at]
+        numbers = self.learn([raw[a:z].decode() for a, z in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+        places = distinct >> np.uint64(64 - SLOT_BITS)
+        chosen = self.numbers[slots]
+        chosen[new] = numbers[np.searchsorted(distinct, hashes[new])]
+        self.hashes[places], self.numbers[places] = distinct, numbers
+        chosen = np.insert(chosen, first[1:], 0)
+        lengths = np.diff(self.ends)[chosen]
         done = np.cumsum(lengths)
-        return self.ids[0][np.arange(done[-1]) + np.repeat(ends[chosen] - done + lengths, lengths)]
+        return self.ids[np.arange(done[-1]) + np.repeat(self.ends[chosen] - done + lengths, lengths)]
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, path: str) -> None:
@@ -123,7 +168,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str) -> None:
         first_rule = tokens.mark + 1
         for batch in batches:
             for part in slices(batch):
-                ids = tokens(part["text"].to_pylist())
+                ids = tokens(part["text"])
                 symbols, rules = compress(ids, first_rule)
                 n_symbols = np.diff(np.flatnonzero(symbols == tokens.mark), prepend=-1).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({

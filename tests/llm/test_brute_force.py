@@ -7,10 +7,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from shelfscope.llm import queries
+from shelfscope.llm import queries, token_files
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -135,3 +136,15 @@ def test_held_out_toxicity(spark, data_root):
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     held = queries.toxicity(spark, tables).where("held_out").join(labels, "doc_id").collect()
     assert sum(r.predicted == r.toxic for r in held) > 0.97 * len(held)
+
+
+def test_pieces_have_the_tokens_of_whole_texts():
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    # Texts made up to hold what parts or joins tokens in unusual ways.
+    made_up = ["", None, "don't 'this IT'S ,'t a=b ''s'''s", "J̌X Ǆǅǆ İİ ΣΑΣ éÉ Éa", "a\x0bb\x0cc\r\nd 12½३ x²", "﻿a b 日本語abc",
+               "<|startoftext|>b <|endoftext|>a A<|STARTOFTEXT|>", "a≠ ≠a a̸b", "straßE GROẞ ĿL ŉ", "\x00\x1c\x1da\x1eb", "K Å ﬁ 👍🏽a"]
+    tokens = token_files._Tokens(path)
+    for _ in range(2):  # The second time all pieces are known.
+        for text in made_up:
+            whole = tokens.tokenizer.encode(text or "", add_special_tokens=False).ids
+            assert tokens(pa.array([text], pa.string())).tolist() == [*whole, tokens.mark]
