@@ -1,7 +1,7 @@
 """Suffix-array dedup: remove every long byte string that occurs anywhere else in the corpus.
 
-Each 200-byte window belongs to the smallest hash of the short strings in it, so equal windows meet in one
-task, together with little else.  A task indexes the stretches it gets by a run-compressed Burrows-Wheeler
+Each 200-byte window belongs to the short string in it with the smallest hash and to what stands beside that,
+so equal windows meet in one task, together with little else.  A task indexes the stretches it gets by a run-compressed Burrows-Wheeler
 transform: common prefixes are only measured at the ends of its runs, and one pass over the text extends
 these samples to the longest match of every position.
 """
@@ -30,16 +30,22 @@ SPANS = "home long, starts array<long>, ends array<long>"
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray, least: int):
-    """Runs of windows around one smallest gram: its hash, the text, the first window's start, the last one's end."""
-    grams = rolling_hashes(byte_values(data), GRAM)
-    anchors = rolling_minimum_place(grams, least - GRAM + 1) if len(data) >= least else np.zeros(0, np.int64)
+    """Runs of windows around one smallest gram: their key, the text, the first window's start, the last one's end.
+
+    A window holds at least half of what it has beside the gram on one side of it.  The gram is too common
+    a key in some corpora, so the key is the gram with that half.
+    """
+    values, half = byte_values(data), (least - GRAM) // 2
+    anchors = rolling_minimum_place(rolling_hashes(values, GRAM), least - GRAM + 1) if len(data) >= least else np.zeros(0, np.int64)
     at = np.flatnonzero(inside_texts(offsets, least)[:len(anchors)])
     anchors = anchors[at]
+    left = anchors - at >= half
     # A gram inside one text is an anchor for no other, so a new text begins a new run as well.
-    first = np.flatnonzero(np.diff(anchors, prepend=-1))
+    first = np.flatnonzero(np.diff(2 * anchors - left, prepend=-2))
     last = np.append(first[1:], len(at))[:len(first)] - 1
     text = np.searchsorted(offsets, at[first], side="right") - 1
-    return grams[anchors[first]], text, at[first], at[last] + least
+    keys = rolling_hashes(values, GRAM + half)[anchors[first] - half * left[first]]
+    return keys, text, at[first], at[last] + least
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
