@@ -19,13 +19,13 @@ from pyspark.sql import types as T
 from shelfscope.llm.packed import PACKED, REPLIES, bucket_count, pack, reply, unpack
 from shelfscope.llm.tables import texts
 from shelfscope.llm.text_arrays import (
-    byte_values, covered, inside_texts, join_kept, rolling_hashes, rolling_minimum_place, slices, text_bytes,
-    word_hashes)
+    byte_values, covered, inside_texts, join_kept, rolling_hashes, rolling_minimum_place, slices, span_hashes,
+    text_bytes, word_hashes)
 
 #: Length of the short strings, and the bytes that a task indexes at once.
 GRAM, INDEX_BYTES = 16, 1 << 20
 NO_GAP = np.zeros(256, bool)
-SEGMENT = "key long, home long, start long, part binary"
+SEGMENT = "key long, home long, start long, end long, part binary"
 SPANS = "home long, starts array<long>, ends array<long>"
 
 
@@ -152,14 +152,28 @@ def remove_repeated_bytes(docs: DataFrame, least: int = 200, carry: Sequence[str
                 data, offsets = text_bytes(part["text"])
                 key, text, start, end = _segments(data, offsets, least)
                 hits = np.unique(part["hits"].flatten().to_numpy()).view(np.uint64)
-                chosen = np.flatnonzero(np.isin(key, hits))
-                parts = [data[a:z].tobytes() for a, z in zip(start[chosen].tolist(), end[chosen].tolist(), strict=True)]
+                chosen = np.isin(key, hits)
+                text, start, end, key = text[chosen], start[chosen], end[chosen], key[chosen]
+                home, shift = part["home"].to_numpy()[text], offsets[text]
+                _, one, inverse, counts = np.unique(
+                    span_hashes(byte_values(data), start, end), return_index=True, return_inverse=True, return_counts=True)
+                parts = [data[a:z].tobytes() for a, z in zip(start[one].tolist(), end[one].tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict({
-                    "key": key[chosen].view(np.int64), "home": part["home"].to_numpy()[text[chosen]],
-                    "start": start[chosen] - offsets[text[chosen]], "part": pa.array(parts, pa.binary())})
+                    "key": key[one].view(np.int64), "home": home[one], "start": (start - shift)[one],
+                    "end": (end - shift)[one], "part": pa.array(parts, pa.binary())})
+                # What stands here several times is sent once, and reported as repeated without its bytes.
+                again = np.flatnonzero(counts[inverse] > 1)
+                first = again[np.flatnonzero((np.diff(text[again], prepend=-1) != 0) | (
+                    start[again] > np.append(-1, end[again][:-1])))]
+                last = again[np.append(np.searchsorted(again, first[1:]), len(again))[:len(first)] - 1]
+                yield pa.RecordBatch.from_pydict({
+                    "key": home[first], "home": home[first], "start": (start - shift)[first], "end": (end - shift)[last],
+                    "part": pa.nulls(len(first), pa.binary())})
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _whole_keys(batches):
+        for table in _whole_keys(batches):
+            sent = pa.compute.is_valid(table["part"])
+            block, known = table.filter(sent), table.filter(pa.compute.invert(sent))
             data, offsets = text_bytes(block["part"].combine_chunks().cast(pa.large_binary()).view(pa.large_string()))
             keys_, homes, starts = (block[c].to_numpy() for c in ("key", "home", "start"))
             at = np.flatnonzero(repeated_windows(keys_, data, offsets, least))
@@ -171,8 +185,9 @@ def remove_repeated_bytes(docs: DataFrame, least: int = 200, carry: Sequence[str
             shift = (starts - offsets[:-1])[row[first]]
             begin, end = at[first] + shift, (at[last] if len(at) else at) + shift + least
             # Copies of a text share its home; what they all report is told once.
-            owner = homes[row[first]]
-            order = np.lexsort((begin, owner))
+            owner, begin, end = (np.concatenate([found, known[c].to_numpy()]) for found, c in (
+                (homes[row[first]], "home"), (begin, "start"), (end, "end")))
+            order = np.lexsort((-end, begin, owner))
             again = (np.diff(owner[order]) == 0) & (np.diff(begin[order]) == 0)
             order = order[np.concatenate([np.ones(min(1, len(order)), bool), ~again])]
             names, ends = np.unique(owner[order], return_index=True)

@@ -105,6 +105,14 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:n]) * down[:n])
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values of each span; spans may overlap."""
+    up, down = _power(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def rolling_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each run of ``width`` values, by its first position."""
     done = 1
