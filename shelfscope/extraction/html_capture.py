@@ -58,6 +58,14 @@ class Page(HTMLParser):
         el.end = len(self.elements)
         el.text_end = len(self.pieces)
 
+    def parse_marked_section(self, i, report=1):
+        """Sections of an unknown kind, such as ``<![foo]>``, are comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else len(self.rawdata)
+
     def handle_starttag(self, tag, attrs):
         attr_map = {k: (v if v is not None else "") for k, v in attrs}
         parent = self._open[-1] if self._open else None

@@ -52,7 +52,7 @@ def _capture_products_batch(html: pd.Series) -> pd.DataFrame:
             row = capture_product(page)
             row["error"] = None
         except Exception as exc:  # a page that cannot be read is reported, not fatal
-            row = {"error": f"{type(exc).__name__}: {exc}"}
+            row = dict.fromkeys(PRODUCT_CAPTURE.names) | {"error": f"{type(exc).__name__}: {exc}"}
         rows.append(row)
     return pd.DataFrame(rows, columns=[f.name for f in PRODUCT_CAPTURE.fields])
 

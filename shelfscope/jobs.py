@@ -205,6 +205,19 @@ def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine.tag_failed_rules(_raw(spark, tables_dir))
 
 
+def quarantine_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write valid and rejected raw rows to their own tables and return what these hold.
+
+    Fails if both tables together differ from the input.
+    """
+    raw, out = _raw(spark, tables_dir), fresh_dir(spark, "quarantine")
+    paths = f"{out}/valid", f"{out}/rejected"
+    quarantine.write_quarantine(quarantine.tag_failed_rules(raw), *paths)
+    stored = quarantine.read_quarantine(spark, raw.schema, *paths)
+    quarantine.require_same_rows(raw, stored)
+    return stored
+
+
 CHECK_COLUMNS = ["dt", "column", "element_count", "evaluated_count", "unexpected_count", "success"]
 
 

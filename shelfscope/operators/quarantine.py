@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from shelfscope.functions.nulls import is_missing
 from shelfscope.session import shared_dir
@@ -62,3 +63,20 @@ def write_quarantine(tagged: DataFrame, valid_path: str, rejected_path: str) ->
     for df, path in ((valid, valid_path), (rejected, rejected_path)):
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt").parquet(path))
+
+
+def read_quarantine(spark: SparkSession, raw_schema: StructType, valid_path: str, rejected_path: str) -> DataFrame:
+    """Both tables again as raw rows with ``failed_rules`` and ``stored_in``; either table may be empty."""
+    reasons = StructType([*raw_schema.fields, StructField("failed_rules", ArrayType(StringType()))])
+    valid = spark.read.schema(raw_schema).parquet(valid_path).select(
+        *raw_schema.names, F.array().cast("array<string>").alias("failed_rules"), F.lit("valid").alias("stored_in"))
+    rejected = spark.read.schema(reasons).parquet(rejected_path).select(*reasons.names, F.lit("quarantine").alias("stored_in"))
+    return valid.unionByName(rejected)
+
+
+def require_same_rows(expected: DataFrame, found: DataFrame) -> None:
+    """Raise ``ValueError`` unless both hold the same rows equally often, by their count and the sum of their hashes."""
+    columns = expected.columns
+    sums = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first() for df in (expected, found)]
+    if tuple(sums[0]) != tuple(sums[1]):
+        raise ValueError(f"stored rows differ from the input: {sums[1][0]} of {sums[0][0]} rows")

@@ -65,8 +65,11 @@ def gated_refresh(spark: SparkSession, raw: DataFrame, silver_history: DataFrame
     if blocked:
         steps.append(StepResult("validate_silver", "blocked"))
     else:
-        new_silver = spark.read.parquet(silver_path).where(F.col("dt") == F.lit(day))
-        ok, failed, rows = _gate(suites.validate_silver(new_silver))
+        if written.get("rows_written"):
+            new_silver = spark.read.parquet(silver_path).where(F.col("dt") == F.lit(day))
+            ok, failed, rows = _gate(suites.validate_silver(new_silver))
+        else:  # A day without silver rows never reaches gold.
+            ok, failed, rows = False, [], 0
         steps.append(StepResult("validate_silver", "passed" if ok else "failed", rows, failed))
         blocked = not ok
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pandas as pd
+
 from shelfscope.extraction import pages
 from shelfscope.extraction.html_capture import capture_product, capture_search_hits
 
@@ -123,3 +125,20 @@ def test_corrected_readings(spark):
     rows = out.collect()
     assert (rows[0].p, rows[0].r, rows[0].s, rows[0].i) == (1299.0, 1234, False, ["https://cdn.x/a.jpg"])
     assert (rows[1].p, rows[1].r, rows[1].s, rows[1].i) == (1299.5, 87, True, ["https://h.example/b.jpg"])
+
+
+def test_unknown_marked_sections_are_comments(spark):
+    # Pages made up around a section that no browser knows.
+    html = '<![foo]><div class="price">$12.50</div>'
+    assert _value(spark, pages.extract_price, html, column="price") == 12.5
+    hits = capture_search_hits('<![foo]><div class="g"><h3 class="r"><a href="https://s.example/1">T</a></h3></div><![if')
+    assert [h["url"] for h in hits] == ["https://s.example/1"]
+
+
+def test_unreadable_page_is_reported(monkeypatch):
+    def fail(html):
+        raise ValueError(html)
+
+    monkeypatch.setattr(pages, "capture_product", fail)
+    row = pages._capture_products_batch(pd.Series(["x"])).iloc[0]
+    assert row["error"] == "ValueError: x" and row["images"] is None

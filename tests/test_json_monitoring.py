@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from shelfscope.operators import contracts, monitoring
+from shelfscope.sources import json_records
 from shelfscope.sources.json_records import read_json_records
 
 P = "s3a://lake/landing/{}/dt={}/f{}.json"
@@ -127,3 +128,26 @@ def test_single_pass_monitor_equals_separate_monitors(spark, sf001):
                 d.added_columns, d.removed_columns, d.modified_columns, d.has_drift)
         else:
             assert r.has_drift is False
+
+
+def test_only_whole_standard_json_gives_records(spark):
+    # Texts made up to be malformed in one way each.
+    malformed = ['[{"a":1}] xyz', '{"a":1},{"b":2}', "[{'a':1}]", '[{"a":1}][{"b":1}]', '[{"a":NaN}]', '[{"a":1},{"b"']
+    files = spark.createDataFrame([(f"s/landing/d/dt=2025-01-01/{i}", t) for i, t in enumerate(malformed)],
+                                  "file_path string, content string")
+    assert json_records.json_items(files).count() == 0
+    assert {r.n for r in files.select(json_records.record_count_of("content").alias("n")).collect()} == {0}
+
+
+def test_repeated_key_concerns_its_record_only(spark):
+    files = spark.createDataFrame([("s/landing/d/dt=2025-01-01/x", '[{"a":1,"a":"b"},{"a":2.0},{"c":null}]')],
+                                  "file_path string, content string")
+    rows = json_records.json_items(files).orderBy("pos").selectExpr("record", "schema_of_variant(item) AS type").collect()
+    assert [r.record for r in rows] == ['{"a":1,"a":"b"}', '{"a":2.0}', '{"c":null}']
+    assert all(r.type.startswith("OBJECT") for r in rows)
+
+
+def test_dataset_of_a_file_outside_day_folders(spark):
+    row = spark.createDataFrame([("s3a://lake/landing/shop/a.json",)], "p string").select(
+        json_records.dataset_of("p"), json_records.batch_date_of("p")).first()
+    assert tuple(row) == ("shop", None)

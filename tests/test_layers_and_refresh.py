@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from shelfscope import jobs
 from shelfscope.operators.cleaning import raw_to_silver
 from shelfscope.plans.refresh import gated_refresh
 from shelfscope.sources import metrics_store
@@ -146,3 +147,19 @@ def test_refresh_holds_back_gold_that_fails_its_rules(spark, scratch):
     assert report["validate_gold"].status == "failed" and report["validate_gold"].failed_rules == ["dim_key_unique"]
     assert report["write_gold"].status == "blocked"
     assert not os.path.exists(os.path.join(scratch, "gold"))
+
+
+def test_refresh_stops_at_a_day_without_silver_rows(spark, scratch):
+    raw = spark.createDataFrame(_raw_rows(dt.date(2025, 3, 1), 4), RAW_SCHEMA_WITH_DT).withColumn(
+        "categories", F.array().cast("array<string>"))
+    report = {r.step: r.status for r in gated_refresh(spark, raw, _silver_history(spark), dt.date(2025, 3, 1), scratch,
+                                                      as_of=AS_OF).collect()}
+    assert report["write_silver"] == "passed"
+    assert report["validate_silver"] == "failed" and report["write_gold"] == "blocked"
+
+
+def test_quarantine_tables_hold_the_input(spark, sf001):
+    stored = jobs.quarantine_write(spark, sf001)
+    tagged = jobs.quarantine_rows(spark, sf001)
+    assert stored.where("stored_in = 'valid'").count() == tagged.where("valid").count()
+    assert stored.where("stored_in = 'quarantine' AND size(failed_rules) = 0").count() == 0
