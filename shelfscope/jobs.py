@@ -19,6 +19,7 @@ from shelfscope.operators import (catalog, cleaning, contracts, gold_checks, ins
 from shelfscope.plans import refresh
 from shelfscope.session import fresh_dir
 from shelfscope.sources import assets, json_records, metrics_store, raw_layer
+from shelfscope.sources.gold_layer import stored_gold
 from shelfscope.sources.tables import read_table, spread
 
 # Fixed run time for reproducible results: the morning after the newest batch.
@@ -71,8 +72,13 @@ def _dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.dim_product(_silver(spark, tables_dir))
 
 
+def _stored_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension for queries that read it several times, built once."""
+    return stored_gold(_dim(spark, tables_dir), fresh_dir(spark, "dim-product"))
+
+
 def _filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.filter_products(_dim(spark, tables_dir))
+    return insights.filter_products(_stored_dim(spark, tables_dir))
 
 
 def distinct_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +98,7 @@ def filter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_match_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filtered products out of all products."""
-    dim = _dim(spark, tables_dir)
+    dim = _stored_dim(spark, tables_dir)
     return insights.filter_match_count(dim, insights.filter_products(dim))
 
 
@@ -126,13 +132,11 @@ TREND_DAYS = 30
 
 def top_product_price_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily prices over the last 30 days for the five best-rated filtered products."""
-    silver = _silver(spark, tables_dir)
-    dim = catalog.dim_product(silver)
-    top5 = insights.top_rated_products(insights.filter_products(dim), k=5)
+    top5 = insights.top_rated_products(_filtered(spark, tables_dir), k=5)
     end = AS_OF.date() - _dt.timedelta(days=1)
     start = AS_OF.date() - _dt.timedelta(days=TREND_DAYS)
-    fact = price_history.fact_price_history(silver)
-    return price_history.top_product_daily_prices(fact, top5, start, end)
+    prices = price_history.observed_prices(_silver(spark, tables_dir))
+    return price_history.top_product_daily_prices(prices, top5, start, end)
 
 
 SEARCH_PATTERN = "earbuds|webcam"
@@ -140,8 +144,7 @@ SEARCH_PATTERN = "earbuds|webcam"
 
 def search_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products whose name matches the default search, best-rated first."""
-    dim = _dim(spark, tables_dir)
-    return insights.search_products(dim, SEARCH_PATTERN, insights.filter_products(dim))
+    return insights.search_products(_dim(spark, tables_dir), SEARCH_PATTERN)
 
 
 def approx_brand_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,16 +191,14 @@ def failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integrity rules over the rebuilt dimension and fact."""
-    silver = _silver(spark, tables_dir)
-    return gold_checks.validate_gold(catalog.dim_product(silver),
-                                     price_history.fact_price_history(silver))
+    fact = price_history.fact_price_history(_silver(spark, tables_dir))
+    return gold_checks.validate_gold(_stored_dim(spark, tables_dir), stored_gold(fact, fresh_dir(spark, "fact-prices")))
 
 
 def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows whose product is missing from the dimension."""
     silver = _silver(spark, tables_dir)
-    return gold_checks.check_references(price_history.fact_price_history(silver),
-                                        catalog.dim_product(silver))
+    return gold_checks.check_references(price_history.observed_prices(silver), catalog.dim_product(silver))
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.session import shared_dir
-
+from shelfscope.operators.positions import number_rows
 
 
 def rank_order() -> list:
@@ -175,29 +174,6 @@ def stock_by_brand(filtered: DataFrame) -> DataFrame:
     return filtered.groupBy("brand", "is_in_stock").agg(F.count(F.lit(1)).alias("products"))
 
 
-def number_rows(df: DataFrame, order, name: str = "position") -> DataFrame:
-    """Attach 1-based positions in a total order without moving all rows to one task.
-
-    The rows are range-partitioned, sorted and checkpointed, which fixes every row's
-    partition and place; each partition's size is counted, the sizes become starting
-    offsets (one row per partition), and every row gets its offset plus its place
-    inside the partition.  ``order`` must be a total order for stable positions.
-    """
-    shared_dir(df.sparkSession)
-    ordered = (df.orderBy(*order)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_row_id", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
-                                         F.min("_row_id").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", "_first",
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    numbered = ordered.join(F.broadcast(offsets), "_part")
-    position = (F.col("_start") + (F.col("_row_id") - F.col("_first")) + 1).cast("int")
-    return numbered.select(*df.columns, position.alias(name))
-
-
 def top_rated_products(filtered: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-rated rows, ties broken by id, name and brand, with position 1..k."""
     top = filtered.orderBy(*rank_order()).limit(k)
@@ -216,7 +192,7 @@ def search_products(dim: DataFrame, pattern: str, filtered: DataFrame | None = N
             raise ValueError("an empty pattern needs the filtered products")
         return top_rated_products(filtered)
     hits = dim.where(F.col("product_name").rlike("(?iuU)" + pattern))
-    return number_rows(hits, rank_order())
+    return number_rows(hits, rank_order()).withColumn("position", F.col("position").cast("int"))
 
 
 # Reference SQL (DuckDB dialect) over a ``dim_product`` view.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.labels import (at_window_high, at_window_low, exact_price, price_change,
                                          price_status, price_trend)
 from shelfscope.functions.times import utc_date
-from shelfscope.operators.long_series import long_series_measures
+from shelfscope.operators.positions import in_blocks, number_rows
 
 FACT_COLUMNS = [
     "product_id", "product_name", "brand", "category", "current_price", "previous_price",
@@ -27,20 +27,17 @@ SERIES_KEYS = ("product_id", "category")
 # Order inside a series; ascending sorts put nulls first.  Name and brand only break
 # exact ties so that every run orders repeated rows the same way.
 SERIES_ORDER = ("scrape_date", "scrape_timestamp", "dt", "price", "name", "brand")
-# Series longer than this leave the JVM window for the split path.
+# Series longer than this are cut into blocks, each a window of its own.
 LONG_SERIES_ROWS = 2_000_000
-# Rows per task on the split path.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_BLOCK = 1_000_000
+# Rows of the longest frame before the current one.
+FRAME_ROWS_BEFORE = 29
 # Above this many long series their key list is joined with a shuffle, not broadcast.
 MAX_BROADCAST_KEYS = 100_000
 
-MEASURE_COLUMNS = ["product_id", "name", "brand", "category", "price", "scrape_date", "previous_price",
-                   "price_7day_avg", "price_30day_avg", "price_30day_min", "price_30day_max",
-                   "price_trend", "price_status", "is_at_30day_low", "is_at_30day_high", "_is_last"]
 
-
-def series_window() -> Window:
-    return Window.partitionBy(*SERIES_KEYS).orderBy(*[F.col(c).asc_nulls_first() for c in SERIES_ORDER])
+def _in_order(columns) -> list:
+    return [F.col(c).asc_nulls_first() for c in columns]
 
 
 def _base(silver: DataFrame) -> DataFrame:
@@ -48,12 +45,11 @@ def _base(silver: DataFrame) -> DataFrame:
                          utc_date("scrape_timestamp").alias("scrape_date"))
 
 
-def _window_measures(base: DataFrame) -> DataFrame:
+def _window_measures(base: DataFrame, keys=SERIES_KEYS, order=SERIES_ORDER) -> DataFrame:
     """All measures in one window pass: one exchange, one sort."""
-    w = series_window()
+    w = Window.partitionBy(*keys).orderBy(*_in_order(order))
     last7 = w.rowsBetween(-6, Window.currentRow)
-    last30 = w.rowsBetween(-29, Window.currentRow)
-    everything = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last30 = w.rowsBetween(-FRAME_ROWS_BEFORE, Window.currentRow)
     p = exact_price("price")
     m = base.select(
         "*",
@@ -62,8 +58,10 @@ def _window_measures(base: DataFrame) -> DataFrame:
         F.sum(p).over(last30).alias("_sum30"), F.count(p).over(last30).alias("_n30"),
         F.min("price").over(last30).alias("price_30day_min"),
         F.max("price").over(last30).alias("price_30day_max"),
-        (F.row_number().over(w) == F.count(F.lit(1)).over(everything)).alias("_is_last"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
     )
+    if "_copy" in base.columns:
+        m = m.where(~F.col("_copy"))
     return m.select(
         "product_id", "name", "brand", "category", "price", "scrape_date", "previous_price",
         (F.col("_sum7").cast("double") / F.col("_n7")).alias("price_7day_avg"),
@@ -80,8 +78,8 @@ def _null_safe_keys(left: DataFrame, right: DataFrame):
     return (left["product_id"].eqNullSafe(right["_pid"])) & (left["category"].eqNullSafe(right["_cat"]))
 
 
-def _measures(silver: DataFrame, long_series_rows: int | None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Measures for every silver row; long series go through the split path.
+def _measures(silver: DataFrame, long_series_rows: int | None, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Measures for every silver row; long series are cut into blocks first.
 
     One small aggregate counts rows per series; only when some series exceed
     ``long_series_rows`` is the data divided.  The long-series key list is bounded
@@ -91,18 +89,18 @@ def _measures(silver: DataFrame, long_series_rows: int | None, rows_per_task: in
     if long_series_rows is None:
         return _window_measures(base)
     sizes = base.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    long_keys = sizes.where(F.col("_n") > long_series_rows).select(
-        F.col("product_id").alias("_pid"), F.col("category").alias("_cat"), "_n")
-    summary = long_keys.agg(F.count(F.lit(1)).alias("keys"), F.sum("_n").alias("rows")).first()
-    if not summary.keys:
+    keys = sizes.where(F.col("_n") > long_series_rows).select(
+        F.col("product_id").alias("_pid"), F.col("category").alias("_cat"))
+    n_keys = keys.count()
+    if not n_keys:
         return _window_measures(base)
-    keys = long_keys.select("_pid", "_cat")
-    keys = F.broadcast(keys) if summary.keys <= MAX_BROADCAST_KEYS else keys
+    keys = F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys
     short = base.join(keys, _null_safe_keys(base, keys), "left_anti")
     long = base.join(keys, _null_safe_keys(base, keys), "left_semi")
-    tasks = max(1, -(-int(summary.rows) // rows_per_task))
-    split = long_series_measures(long, list(SERIES_ORDER), tasks)
-    return _window_measures(short).unionByName(split.select(*MEASURE_COLUMNS))
+    # Rows of one series stand together, so blocks of positions cut it into runs.
+    numbered = number_rows(long, _in_order(SERIES_KEYS + SERIES_ORDER), "_position")
+    blocks = in_blocks(numbered, rows_per_block, FRAME_ROWS_BEFORE, "_position")
+    return _window_measures(short).unionByName(_window_measures(blocks, (*SERIES_KEYS, "_block"), ("_position",)))
 
 
 def _fact_projection() -> list:
@@ -119,23 +117,23 @@ def _fact_projection() -> list:
 
 
 def fact_price_history(silver: DataFrame, long_series_rows: int | None = LONG_SERIES_ROWS,
-                       rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                       rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """One fact row per silver row with lagged price, moving measures and labels.
 
     Frames count rows, not days, and a short series uses whatever rows exist.  Means
     are exact decimal means; the labels compare them without rounding.
     """
-    return _measures(silver, long_series_rows, rows_per_task).select(*_fact_projection())
+    return _measures(silver, long_series_rows, rows_per_block).select(*_fact_projection())
 
 
 def good_deals(silver: DataFrame, long_series_rows: int | None = LONG_SERIES_ROWS,
-               rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+               rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """The last fact row of each series when it is a Good Deal at a positive price.
 
     "Last" comes out of the same window pass as the measures, so no second exchange
     is planned.
     """
-    m = _measures(silver, long_series_rows, rows_per_task)
+    m = _measures(silver, long_series_rows, rows_per_block)
     last = m.where(F.col("_is_last")).select(*_fact_projection())
     return last.where((F.col("price_status") == "Good Deal") & (F.col("current_price") > 0))
 
@@ -157,6 +155,12 @@ def previous_prices_fan_out(silver: DataFrame, long_series_rows: int | None = LO
                          "previous_price", "lag_category")
 
 
+def observed_prices(silver: DataFrame) -> DataFrame:
+    """Key and price of every fact row, for queries that need none of its moving measures."""
+    return silver.select("product_id", "category", F.col("price").alias("current_price"),
+                         utc_date("scrape_timestamp").alias("scrape_date"))
+
+
 def top_product_daily_prices(fact: DataFrame, top: DataFrame, start, end) -> DataFrame:
     """Mean daily price of each top product between two dates, inclusive.
 

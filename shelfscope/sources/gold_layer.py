@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_gold(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace a gold table in full; the fact may be partitioned by its date."""
+    """Replace a gold table in full; the fact may be partitioned by its date.
+
+    Rows of one date are brought together first: a small date gives one file, a large one several.
+    """
+    if partition_by:
+        df = df.hint("rebalance", F.col(partition_by))
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
 
 
+def stored_gold(df: DataFrame, path: str) -> DataFrame:
+    """Write a gold table and read it back, for queries that go through it more than once."""
+    write_gold(df, path)
+    return read_gold(df.sparkSession, path)
+
+
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

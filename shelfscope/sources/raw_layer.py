@@ -48,7 +48,7 @@ def read_raw_json(spark: SparkSession, path: str, multi_line: bool = False) -> D
 
 def write_raw_json(df: DataFrame, path: str) -> None:
     """Land raw records as JSON Lines partitioned by ``dt``; a rerun replaces its days only."""
-    (df.select(*RAW_COLUMNS, "dt").write.mode("overwrite")
+    (df.select(*RAW_COLUMNS, "dt").hint("rebalance", F.col("dt")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").json(path))
 

@@ -10,13 +10,13 @@ def write_silver(df: DataFrame, path: str, partition_cols=("dt",),
                  sort_within=("brand", "category")) -> dict:
     """Write silver, replacing only the partitions present in ``df``.
 
-    Rows are clustered by brand and category inside each day so readers that filter
+    A small day gives one file and a large day several.  Rows are clustered by brand and category inside each day so readers that filter
     on them skip row groups.  Returns the number of rows written, observed on the
     write itself instead of a second scan.
     """
     seen = Observation("silver_write")
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows_written"))
-    (observed.sortWithinPartitions(*partition_cols, *sort_within)
+    (observed.hint("rebalance", *[F.col(c) for c in partition_cols]).sortWithinPartitions(*partition_cols, *sort_within)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols)

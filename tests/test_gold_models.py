@@ -116,9 +116,13 @@ def test_split_path_equals_window_path(spark, sf001):
     # Make one id-less series long by folding every row of one category into it.
     tilted = silver.selectExpr("*").withColumn(
         "product_id", F.when(F.col("category") == "Headphones", F.lit(None)).otherwise(F.col("product_id")))
+    # Prices made up for the test: some are no numbers or infinite.
+    odd = F.abs(F.hash("name", "dt")) % 50
+    tilted = tilted.withColumn("price", F.when(odd == 0, float("nan")).when(odd == 1, float("inf"))
+                               .when(odd == 2, F.lit(None)).otherwise(F.col("price")))
     whole = price_history.fact_price_history(tilted, long_series_rows=None)
-    split = price_history.fact_price_history(tilted, long_series_rows=40, rows_per_task=97)
+    split = price_history.fact_price_history(tilted, long_series_rows=40, rows_per_block=97)
     assert_same_rows(rows_of(split), rows_of(whole))
     deals_whole = price_history.good_deals(tilted, long_series_rows=None)
-    deals_split = price_history.good_deals(tilted, long_series_rows=40, rows_per_task=97)
+    deals_split = price_history.good_deals(tilted, long_series_rows=40, rows_per_block=97)
     assert_same_rows(rows_of(deals_split), rows_of(deals_whole))
