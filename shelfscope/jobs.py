@@ -180,13 +180,17 @@ def validate_raw_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict, failure rate and failed rules of each raw batch's suite run."""
+    """Store the verdict, failure rate and failed rules of each raw batch's suite run, and read them back."""
+    return stored_gold(_suite_summaries(spark, tables_dir), fresh_dir(spark, "validation-summary"))
+
+
+def _suite_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suites.summarize_runs(suites.validate_raw(_raw(spark, tables_dir)))
 
 
 def failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schema failure rate of each raw batch."""
-    return validation_summary(spark, tables_dir).select("dt", "failure_rate")
+    return _suite_summaries(spark, tables_dir).select("dt", "failure_rate")
 
 
 def validate_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -399,7 +403,7 @@ def monitor_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-batch critical null counts, stamped as ``null_counts`` metrics for storage."""
+    """Append per-batch critical null counts to the table of ``null_counts`` metrics and read it back."""
     raw = _raw(spark, tables_dir)
     counts = raw.groupBy("dt").agg(*[F.count_if(is_missing(raw, c)).cast("bigint").alias(c)
                                      for c in monitoring.CRITICAL_FIELDS])
@@ -407,7 +411,10 @@ def write_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit(c).alias("column"), F.col(c).alias("null_count"))
         for c in monitoring.CRITICAL_FIELDS])))
     path = F.concat(F.lit("raw_products/dt="), F.col("dt").cast("string"))
-    return metrics_store.stamp_metrics(long, "null_counts", path, AS_OF).drop("dt")
+    stamped = metrics_store.stamp_metrics(long, "null_counts", path, AS_OF).drop("dt")
+    root = fresh_dir(spark, "metrics")
+    metrics_store.store_metrics(stamped, root, "null_counts", AS_OF.date())
+    return metrics_store.read_metrics(spark, root, "null_counts").select(stamped.columns)
 
 
 # ---------------------------------------------------------------- monitoring documents
@@ -571,3 +578,14 @@ def gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = raw.agg(F.max("dt")).first()[0]
     out_root = fresh_dir(spark, "refresh")
     return refresh.gated_refresh(spark, raw, _silver(spark, tables_dir), day, out_root, as_of=AS_OF)
+
+
+def refresh_from_valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set aside rejected rows of the newest raw batch, then refresh silver and gold from the others."""
+    raw = _raw(spark, tables_dir)
+    day = raw.agg(F.max("dt")).first()[0]
+    out_root = fresh_dir(spark, "refresh")
+    paths = f"{out_root}/valid", f"{out_root}/rejected"
+    quarantine.write_quarantine(quarantine.tag_failed_rules(raw_layer.read_layer_day(raw, day)), *paths)
+    valid = spark.read.schema(raw.schema).parquet(paths[0])
+    return refresh.gated_refresh(spark, valid, _silver(spark, tables_dir), day, out_root, as_of=AS_OF)

@@ -86,15 +86,19 @@ RESULT_COLUMNS = ["rule_type", "column", "element_count", "evaluated_count",
 
 
 def raw_contract_view(raw: DataFrame, batch_cols=("dt",)) -> DataFrame:
-    """Raw rows as the contract sees them: the twelve contract columns, name from title."""
-    cols = [F.coalesce(F.col("name"), F.col("title")).alias("name") if c == "name" else F.col(c)
-            for c in RAW_CONTRACT_COLUMNS]
-    return raw.select(*batch_cols, *cols)
+    """Raw rows as the contract sees them: its columns in their incoming order, name from title.
+
+    Missing columns stay missing, so their rules and the order rule fail and the others still run.
+    """
+    if "title" in raw.columns:
+        raw = (raw.withColumn("name", F.coalesce("name", "title")) if "name" in raw.columns
+               else raw.withColumnRenamed("title", "name"))
+    return raw.select(*batch_cols, *[c for c in raw.columns if c in RAW_CONTRACT_COLUMNS])
 
 
 def silver_suite_view(silver: DataFrame, batch_cols=("dt",)) -> DataFrame:
     """Silver rows in the fifteen-column layout the silver suite checks."""
-    return silver.select(*batch_cols, *SILVER_SUITE_COLUMNS)
+    return silver.select(*batch_cols, *[c for c in SILVER_SUITE_COLUMNS if c in silver.columns])
 
 
 def run_suite(view: DataFrame, rules, batch_cols=("dt",)) -> DataFrame:

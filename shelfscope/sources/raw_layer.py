@@ -33,6 +33,10 @@ RAW_SCHEMA_WITH_DT = StructType([StructField(f.name, f.dataType, True) for f in
                                 + [StructField("dt", DateType(), True)])
 
 
+# Column for the text of lines that are no JSON records.
+UNREADABLE = "_corrupt_record"
+
+
 def read_raw_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read raw JSON batches under the fixed schema.
 
@@ -46,6 +50,15 @@ def read_raw_json(spark: SparkSession, path: str, multi_line: bool = False) -> D
             .json(path))
 
 
+def split_unreadable(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records, unreadable lines) of raw JSON read with the ``UNREADABLE`` column.
+
+    A record with a value of the wrong type is kept; a line that gave no field at all is not a record.
+    """
+    broken = F.col(UNREADABLE).isNotNull() & F.coalesce(*[F.col(c).cast("string") for c in RAW_COLUMNS]).isNull()
+    return lines.where(~broken).drop(UNREADABLE), lines.where(broken)
+
+
 def write_raw_json(df: DataFrame, path: str) -> None:
     """Land raw records as JSON Lines partitioned by ``dt``; a rerun replaces its days only."""
     (df.select(*RAW_COLUMNS, "dt").hint("rebalance", F.col("dt")).write.mode("overwrite")

@@ -14,9 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfscope.operators.cleaning import raw_to_silver
-from shelfscope.sources.raw_layer import RAW_SCHEMA_WITH_DT
+from shelfscope.sources.raw_layer import RAW_SCHEMA_WITH_DT, UNREADABLE, split_unreadable
 from shelfscope.sources.silver_layer import write_silver
 
 # A late file must never be skipped for its age.
@@ -25,15 +26,22 @@ KEEP_LATE_FILES = "36500d"
 
 def _read_days(spark: SparkSession, landing: str, days) -> DataFrame:
     paths = [os.path.join(landing, f"dt={d.isoformat()}") for d in days]
-    return (spark.read.schema(RAW_SCHEMA_WITH_DT).option("basePath", landing)
-            .option("mode", "PERMISSIVE").json(paths))
+    schema = StructType([*RAW_SCHEMA_WITH_DT.fields, StructField(UNREADABLE, StringType())])
+    return (spark.read.schema(schema).option("basePath", landing).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", UNREADABLE).json(paths))
 
 
 def rebuild_days(spark: SparkSession, landing: str, silver_path: str, days, as_of=None) -> None:
-    """Clean every raw file of the given batch dates and replace their silver partitions."""
+    """Clean every raw file of the given batch dates and replace their silver partitions.
+
+    Unreadable lines go to ``<silver_path>_unreadable``, by batch date, instead of becoming products.
+    """
     if not days:
         return
-    write_silver(raw_to_silver(_read_days(spark, landing, days), as_of=as_of), silver_path)
+    records, unreadable = split_unreadable(_read_days(spark, landing, days))
+    write_silver(raw_to_silver(records, as_of=as_of), silver_path)
+    (unreadable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dt").parquet(f"{silver_path.rstrip('/')}_unreadable"))
 
 
 def start_incremental_ingest(spark: SparkSession, landing: str, silver_path: str, checkpoint: str,
