@@ -92,6 +92,12 @@ TERMS_END = "END OF TERMS AND CONDITIONS"
 ADDRESS = "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"
 OLD_ADDRESSES = ["59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA"]
 
+#: Lines that say who holds the copyright, not sentences of a license that wrap before "copyright" or list items "(c)".
+COPYRIGHT_LINE = (
+    r"(?m)^[ \t]*(copyright(?![ \t]*$|[.,;:\"'/-]|[ \t]+(and|or|are|is|if|in|on|to|for|disclaimers?|doctrines?|holders?|"
+    r"interests?|laws?|licen[sc]es?|lines?|notices?|owners?|ownership|permissions?|protection|statements?|treaty|"
+    r"the software)\b)\b.*|©.*|\(c\)(?![ \t]*(you must|under)\b).*|all rights reserved\.?[ \t]*)$")
+
 #: Who gives no warranty or endorsement differs from copy to copy.
 PARTIES = (r"\b(neither the name of|this software is provided by|in no event shall) .{1,200}? "
            r"(nor the names of its contributors|as is|be liable)\b")
@@ -99,7 +105,7 @@ PARTIES = (r"\b(neither the name of|this software is provided by|in no event sha
 
 def canonical(text: Column) -> Column:
     """Lower case without copyright lines, punctuation and the parties of disclaimers, in one spelling."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*((copyright\b|\(c\)|©).*|all rights reserved\.?[ \t]*)$", "")
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
     text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for one, other in SPELLINGS.items():
         text = F.replace(text, F.lit(one), F.lit(other))

@@ -38,3 +38,13 @@ def test_texts_of_the_caller(spark):
     # Made up for the test.
     more = spark.createDataFrame([("You may read this aloud.", "Aloud-1.0")], "text string, license string")
     assert found(spark, {"a": NOTICE + "You may read\nthis aloud"}, more) == {"a": (["Aloud-1.0"], True)}
+
+
+def test_sentences_that_wrap_before_copyright(spark):
+    isc = NOTICE + licenses.TEXTS["ISC"].replace("above copyright", "above\ncopyright")
+    bsd = NOTICE + licenses.TEXTS["BSD-2-Clause"].format("1. ", "2. ").replace("above copyright", "above\n   copyright")
+    mit = licenses.TEXTS["MIT"].replace("OR COPYRIGHT", "OR\nCOPYRIGHT")
+    apache = printed("Apache-2.0").replace("all copyright, patent", "all\ncopyright, patent").replace(
+        "(c) You must retain, in the Source", "(c) You must retain,\nin the Source")
+    docs = {"ISC": isc, "BSD-2-Clause": bsd, "MIT": "Copyright Example Inc. and others\n(c) Example\n" + mit, "Apache-2.0": apache}
+    assert found(spark, docs) == {name: ([name], True) for name in docs}
