@@ -1,12 +1,15 @@
 """Quality rules whose thresholds bound the share of good documents that they reject.
 
-A threshold is used for a language only if labelled documents prove, by an exact binomial bound, that it
-rejects few good ones.  The proofs share one error level, split evenly over all of them.
+Thresholds are used for a language only if labelled documents prove, by an exact binomial bound, that all of
+them together reject few good ones.  They are tried in a fixed order from loosest to strictest, so that one
+error level holds until a first threshold fails.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from math import comb
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.tables import stored
@@ -21,6 +24,8 @@ RULES = {
     "long_words": ("word_chars / n_words", [8.0, 9.0, 10.0, 12.0, 15.0, 20.0]),
     "short_words": ("n_words / word_chars", [0.2, 0.25, 0.3, 0.4, 0.5]),
 }
+#: One rule after the other, its cutoffs from loosest to strictest: the rule's place and how many cutoffs it then uses.
+STEPS = [(rule, used) for rule, (_, cutoffs) in enumerate(RULES.values()) for used in range(1, len(cutoffs) + 1)]
 
 
 def _bind(value: Column, body) -> Column:
@@ -88,25 +93,47 @@ def safe_cutoffs(measures: DataFrame, labels: DataFrame, most_rejected: float =
 
     All rules together reject at most ``most_rejected`` of a language's good documents, with confidence
     ``1 - error`` for all languages at once.  A rule without a proven cutoff is missing and rejects nothing.
+
+    A rule stays at its last proven cutoff once a stricter one fails, and the others go on.  What is tried after
+    ``f`` failures depends only on which steps failed, so the error level is shared by all choices of ``f`` steps.
+    The first rules reject no more than their even share, so that enough is left for the others.
     """
-    share = most_rejected / len(RULES)
     good = measures.where("not base_failed").join(
         labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    # How many cutoffs of each rule a document exceeds; the counts by level hold all that is needed.
-    levels = F.array(*(F.struct(F.lit(rule).alias("rule"), sum(
-        (F.expr(value) > c).cast("int") for c in cutoffs).alias("level")) for rule, (value, cutoffs) in RULES.items()))
-    counts = good.select("lang", F.inline(levels)).groupBy("lang", "rule", "level").agg(F.count("*").alias("rows"))
-    cutoffs = F.create_map(*(x for rule, (_, c) in RULES.items() for x in (F.lit(rule), F.array(*map(F.lit, c)))))
-    per_rule = counts.groupBy("lang", "rule").agg(
-        F.sum("rows").alias("n"), F.collect_list(F.struct("level", "rows")).alias("found"))
-    tests = per_rule.withColumn("strata", F.size(F.collect_set("lang").over(Window.partitionBy("rule")))).select(
-        "lang", "rule", "n", "found", "strata", F.posexplode(cutoffs[F.col("rule")]).alias("at", "cutoff"))
-    rejected = F.aggregate("found", F.lit(0).cast("long"), lambda a, s: a + F.when(
-        s["level"] > F.col("at"), s["rows"]).otherwise(0))
-    proofs = sum(len(c) for _, c in RULES.values())
-    return (tests.withColumn("k", rejected).where(F.col("k") < F.col("n") * share)
-            .where(binomial_tail(F.col("k"), F.col("n"), share) <= error / (proofs * F.col("strata")))
-            .groupBy("lang", "rule").agg(F.min("cutoff").alias("cutoff")))
+    # From how many used cutoffs on each rule rejects a document; the counts by these numbers hold all that is needed.
+    rejects = F.array(*(F.lit(len(cutoffs) + 1) - sum((F.expr(value) > c).cast("int") for c in cutoffs)
+                        for value, cutoffs in RULES.values()))
+    counts = good.select("lang", rejects.alias("rejects")).groupBy("lang", "rejects").agg(F.count("*").alias("rows"))
+    found = counts.groupBy("lang").agg(F.sum("rows").alias("n"), F.collect_list(F.struct("rejects", "rows")).alias("found"))
+    strata = found.agg(F.count("*").alias("strata"))
+    levels = F.array(*(F.lit(error / 2 ** (f + 1) / comb(len(STEPS), f)) for f in range(len(RULES))))
+
+    def rejected(used: Column) -> Column:
+        return F.aggregate("found", F.lit(0).cast("long"), lambda a, s: a + F.when(
+            F.exists(F.zip_with(s["rejects"], used, lambda r, u: r <= u), lambda x: x), s["rows"]).otherwise(0))
+
+    def proven(k: Column, failures: Column | int) -> Column:
+        return F.when(k < F.col("n") * most_rejected, binomial_tail(
+            k, F.col("n"), most_rejected) <= F.get(levels, F.lit(failures)) / F.col("strata")).otherwise(False)
+
+    def passes(used: Column, rule: Column, failures: Column) -> Column:
+        return _bind(rejected(used), lambda k: proven(k, failures) & (
+            (k == 0) | _bind(F.ceil(k * len(RULES) / (rule + 1)), lambda all_rules: proven(all_rules, len(RULES) - 1))))
+
+    def step(state: Column, tried: Column) -> Column:
+        used = F.transform(state["used"], lambda u, i: F.when(i == tried["rule"], tried["used"]).otherwise(u))
+        # A rule that failed before is a cutoff behind and isn't tried again.
+        return F.when(F.get(state["used"], tried["rule"]) < tried["used"] - 1, state).otherwise(_bind(
+            used, lambda u: F.when(passes(u, tried["rule"], state["failures"]), F.struct(u.alias("used"), state["failures"].alias("failures")))
+            .otherwise(F.struct(state["used"].alias("used"), (state["failures"] + 1).alias("failures")))))
+
+    steps = F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(used).alias("used")) for rule, used in STEPS))
+    start = F.struct(F.array(*(F.lit(0) for _ in RULES)).alias("used"), F.lit(0).alias("failures"))
+    chosen = found.crossJoin(F.broadcast(strata)).select("lang", F.aggregate(steps, start, step)["used"].alias("used"))
+    rules = F.array(*(F.struct(F.lit(rule).alias("rule"), F.get(
+        F.array(*(F.lit(c) for c in reversed(cutoffs))), F.get("used", F.lit(i)) - 1).alias("cutoff"))
+        for i, (rule, (_, cutoffs)) in enumerate(RULES.items())))
+    return chosen.select("lang", F.inline(rules)).where("cutoff is not null")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.02) -> DataFrame:
