@@ -32,8 +32,8 @@ KINDS = np.repeat(np.array([0, 2], np.uint8), 128)
 KINDS[[ord("'"), ord("|")]] = 2
 KINDS[65:91] = KINDS[97:123] = 1
 SMALL_LETTERS = re.compile("[a-zß-öø-ɏ]+")
-#: Pairs replaced at once, and the share by which a round must shorten a block for another to follow.
-PAIRS_PER_ROUND, LEAST_GAIN = 4096, 0.03
+#: Pairs replaced at once, and how often a pair must be replaced to save more than its rule takes.
+PAIRS_PER_ROUND, LEAST_USES = 4096, 4
 BLOCK = ("shard int, block int, n_tokens long, doc_ids array<long>, n_symbols array<int>, symbols binary, rules binary, "
          "lengths binary, first_rule int")
 
@@ -44,15 +44,21 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
     The symbol below ``first_rule`` marks the end of a document and is never part of a rule.
     """
     symbols, rules, known, mark = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], first_rule, first_rule - 1
+    every = False
     while len(symbols) > 1:
         keys = symbols[:-1] << 32 | symbols[1:]
         places = ((keys * -7046029254386353131) >> 44) & 0xFFFFF
         counts = np.bincount(places, minlength=1 << 20)
-        frequent = max(4, int(np.partition(counts, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND]))
-        at = np.flatnonzero((counts[places] >= frequent) & (symbols[:-1] != mark) & (symbols[1:] != mark))
+        frequent = LEAST_USES if every else max(LEAST_USES, int(np.partition(counts, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND]))
+        # In a run of one symbol every other pair counts.
+        same = np.append(False, keys[1:] == keys[:-1])
+        run = np.arange(len(keys)) - np.maximum.accumulate(np.where(same, 0, np.arange(len(keys))))
+        at = np.flatnonzero((counts[places] >= frequent) & (symbols[:-1] != mark) & (symbols[1:] != mark) & (run % 2 == 0))
         pairs, inverse, counts = np.unique(keys[at], return_inverse=True, return_counts=True)
-        order = np.argsort(-counts, kind="stable")[:PAIRS_PER_ROUND]
-        order = order[counts[order] >= 4]
+        order = np.argsort(-counts, kind="stable")
+        order = order[counts[order] >= LEAST_USES]
+        if not every:
+            order = order[:PAIRS_PER_ROUND]
         rank = np.full(len(pairs), len(pairs) + 1)
         rank[order] = np.arange(len(order))
         ranks = np.full(len(symbols) + 1, len(pairs) + 1)
@@ -60,12 +66,20 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
         # Of overlapping pairs the more frequent one is replaced.
         here = ranks[1:]
         begins = np.flatnonzero((here <= len(pairs)) & (here < ranks[:-1]) & (here <= np.append(here[1:], len(pairs) + 1)))
-        if len(begins) < LEAST_GAIN * len(symbols):
-            break
-        symbols[begins] = known + here[begins]
+        pays = np.bincount(here[begins], minlength=len(order)) >= LEAST_USES
+        begins = begins[pays[here[begins]]]
+        if not len(begins):
+            if every:
+                break
+            every = True
+            continue
+        # When few are left, all pairs are replaced at once.
+        every = every or len(begins) < 0.03 * len(symbols)
+        symbols[begins] = known + (np.cumsum(pays) - 1)[here[begins]]
         keep = np.ones(len(symbols), bool)
         keep[begins + 1] = False
         symbols = symbols[keep]
+        order = order[pays]
         rules.append(np.stack([pairs[order] >> 32, pairs[order] & 0xFFFFFFFF], axis=1))
         known += len(order)
     return symbols.astype(np.int32), np.concatenate(rules).astype(np.int32)
