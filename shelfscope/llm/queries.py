@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import decontamination, simhash, substring_dedup
+from shelfscope.llm import decontamination, simhash, substring_dedup, web_archives
 from shelfscope.llm.byte_repeats import remove_repeated_bytes
 from shelfscope.llm.licenses import find_licenses
+from shelfscope.llm.phrases import find_collocations
 from shelfscope.llm.quality_rules import judge_quality
 from shelfscope.llm.sentence_pieces import decode, encode
 from shelfscope.llm.sharding import assign_shards
@@ -101,3 +102,16 @@ def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without 200-byte strings that occur anywhere else."""
     found = remove_repeated_bytes(_read(spark, tables_dir, "documents"), least=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the pages to WARC archives in the shared folder, equal ones once, and report the records in them."""
+    folder = fresh_dir(spark, "web-archives")
+    archives = web_archives.write_archives(_read(spark, tables_dir, "pages"), folder)
+    return web_archives.read_archives(archives, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two to five words of each language."""
+    return find_collocations(_read(spark, tables_dir, "documents"))

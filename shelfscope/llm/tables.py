@@ -18,13 +18,14 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and nothing is computed twice.
+    ``partition_by`` names its last column, by which it may be read in parts.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
