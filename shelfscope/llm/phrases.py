@@ -5,111 +5,185 @@ both phrases that it holds without its last and without its first word have reac
 middle of a cycle, and is counted until it has seen every shard once.  So phrases of all lengths are counted
 side by side, and rare ones are never counted beyond two words.
 
-Counts are kept for each shard, so counting a phrase in a shard once more changes nothing.  That is why the
-scans may find the phrases to count with small hashed tables of fixed size: two phrases that share a place
-cost time, not accuracy.
+The scans count short codes instead of phrases, and find the codes to count with a table of fixed size.  Phrases
+that share a code or a place in the table are counted needlessly, but none is missed.  One last pass counts the
+phrases behind the codes that have reached the threshold word for word, so the results are exact.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.llm.packed import bucket_count
 from shelfscope.llm.tables import stored
 from shelfscope.llm.text_arrays import LOWER, find_words, mix, rolling_hashes, slices, text_bytes, word_hashes
 
 NO_LANGUAGE = "und"
-#: The tables of phrases that have reached the threshold have 2 ** SLOT_BITS places of one byte.
-SLOT_BITS = 22
-GAP, BREAK = np.zeros(256, bool), np.zeros(256, bool)
+BREAK, GAP = np.zeros(256, bool), np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 GAP[[0x20, 0x09]] = True
-COUNTS = "lang string, phrase string, words int, code long, new long"
-
-
-class _Reached(NamedTuple):
-    """In which scans phrases reached the threshold, by hashed place: the first and the last scan."""
-
-    first: np.ndarray
-    last: np.ndarray
-
-    @classmethod
-    def of(cls, places: np.ndarray, first: np.ndarray, last: np.ndarray) -> _Reached:
-        table = cls(np.full(1 << SLOT_BITS, 255, np.uint8), np.zeros(1 << SLOT_BITS, np.uint8))
-        table.first[places], table.last[places] = first, last
-        return table
-
-    def counted(self, shorter: np.ndarray, scan: int, n_shards: int) -> np.ndarray:
-        """Which phrases may have to be counted in this scan, from the hashes of both shorter phrases in each."""
-        place = shorter >> np.uint64(64 - SLOT_BITS)
-        first, last = self.first[place], self.last[place]
-        first, last = np.maximum(first[:-1], first[1:]), np.maximum(last[:-1], last[1:])
-        return (first < scan) & (last + n_shards >= scan)
-
-
-def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    lengths = ends - starts
-    to = np.concatenate([[0], np.cumsum(lengths)])
-    picked = data[np.repeat(starts - to[:-1], lengths) + np.arange(to[-1])]
-    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(to.astype(np.int64).tobytes()),
-                                            pa.py_buffer(picked.tobytes())).cast(pa.string())
-
-
-def count_slice(part: pa.RecordBatch, lengths: list[int], reached: _Reached, scan: int, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """How often each phrase to count occurs in some texts; one batch for each length."""
-    data, offsets = text_bytes(part["text"])
-    data, gap = LOWER[data], GAP | BREAK
-    starts, ends, first = find_words(data, offsets, gap)
-    if not len(starts):
-        return
-    text = np.repeat(np.arange(part.num_rows), np.diff(first))
-    languages = part["lang"].dictionary_encode()
-    language = languages.indices.to_numpy()[text]
-    piece = np.cumsum(BREAK[data], dtype=np.int64)[starts] + text
-    # One space after each word, so that a phrase is one run of bytes.
-    keep = ~gap[data]
-    keep[ends[ends < len(data)]] = True
-    place = np.concatenate([[0], np.cumsum(keep)])
-    begins, closes = place[starts], place[ends]
-    plain = np.where(gap[data], np.uint8(0x20), data)[keep]
-    # A word that ends a text has no byte after it; the next text's first word then follows at once, in another piece.
-    words = word_hashes(data, starts, gap)
-    names = languages.dictionary.to_pylist()
-    salt = np.array([zlib.crc32(n.encode()) for n in names], np.uint64)
-    salt = mix(salt)[language]
-    hashes = {0: None}
-    for n in lengths:
-        for m in {n - 1, n} - {*hashes}:
-            hashes[m] = mix(rolling_hashes(words, m) ^ salt[:max(0, len(words) - m + 1)])
-        found = np.arange(len(hashes[n]))
-        if n > 1:
-            whole = piece[:len(found)] == piece[n - 1:]
-            found = np.flatnonzero(whole & reached.counted(hashes[n - 1], scan, n_shards))
-        codes, at, counts = np.unique(hashes[n][found], return_index=True, return_counts=True)
-        at = found[at]
-        if len(at):
-            yield pa.RecordBatch.from_pydict({
-                "lang": languages.dictionary.take(pa.array(language[at])), "phrase": _strings(plain, begins[at], closes[at + n - 1]),
-                "words": pa.array(np.full(len(at), n, np.int32)), "code": pa.array(codes.view(np.int64)),
-                "new": pa.array(counts.astype(np.int64))})
-
-
-def _scan(texts: DataFrame, lengths: list[int], reached: _Reached, scan: int, n_shards: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(reached))
+GAP |= BREAK
+#: A code has so many bytes; its lowest bits hold the number of words.  Its highest bits are its place in the table.
+CODE_BYTES, LENGTH_BITS, PLACE_BITS = 5, 3, 22
+#: Codes that a task merges before it passes them on.
+CODES_AT_ONCE = 2_000_000
+CODES = "bucket int, known boolean, codes binary, counts binary"
+NEVER = 255
+
+
+class _Words:
+    """The words of some texts and the hashes of their phrases, which include the language."""
+
+    def __init__(self, part: pa.RecordBatch):
+        data, offsets = text_bytes(part["text"])
+        self.data = LOWER[data]
+        self.starts, self.ends, first = find_words(self.data, offsets, GAP)
+        text = np.repeat(np.arange(part.num_rows), np.diff(first))
+        languages = part["lang"].dictionary_encode()
+        self.names, self.language = languages.dictionary, languages.indices.to_numpy(zero_copy_only=False)[text]
+        #: Phrases lie within one piece of one text.
+        self.piece = np.cumsum(BREAK[self.data], dtype=np.int64)[self.starts] + text
+        self.words = word_hashes(self.data, self.starts, GAP)
+        self.salt = mix(np.array([zlib.crc32(n.encode()) for n in self.names.to_pylist()], np.uint64))[self.language]
+
+    def codes(self, n: int) -> np.ndarray:
+        """The codes of the phrases of ``n`` words that begin at each word, whole or not."""
+        found = mix(rolling_hashes(self.words, n) ^ self.salt[:max(0, len(self.words) - n + 1)])
+        found >>= np.uint64(64 - 8 * CODE_BYTES)
+        return found >> np.uint64(LENGTH_BITS) << np.uint64(LENGTH_BITS) | np.uint64(n)
+
+    def whole(self, n: int) -> np.ndarray:
+        return self.piece[:max(0, len(self.piece) - n + 1)] == self.piece[n - 1:]
+
+    def phrases(self, n: int, at: np.ndarray) -> pa.Array:
+        """The phrases of ``n`` words that begin at some words, with single spaces."""
+        keep = ~GAP[self.data]
+        keep[self.ends[self.ends < len(self.data)]] = True
+        place = np.concatenate([[0], np.cumsum(keep)])
+        plain = np.where(GAP[self.data], np.uint8(0x20), self.data)[keep]
+        starts, lengths = place[self.starts[at]], place[self.ends[at + n - 1]] - place[self.starts[at]]
+        to = np.concatenate([[0], np.cumsum(lengths)])
+        picked = plain[np.repeat(starts - to[:-1], lengths) + np.arange(to[-1])]
+        return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(to.astype(np.int64).tobytes()), pa.py_buffer(picked.tobytes())).cast(pa.string())
+
+
+def _place(codes: np.ndarray) -> np.ndarray:
+    return codes >> np.uint64(8 * CODE_BYTES - PLACE_BITS)
+
+
+def _pack(codes: np.ndarray) -> bytes:
+    return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    codes = np.zeros((len(packed) // CODE_BYTES, 8), np.uint8)
+    codes[:, :CODE_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, CODE_BYTES)
+    return codes.view("<u8").ravel()
+
+
+def _sum(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, inverse = np.unique(np.concatenate(codes), return_inverse=True)
+    return distinct, np.bincount(inverse, np.concatenate(counts), len(distinct)).astype(np.int64)
+
+
+def _scan(texts: DataFrame, lengths: list[int], reached: np.ndarray, scan: int, n_shards: int, least: int) -> DataFrame:
+    """Count the codes of the given lengths whose shorter phrases have lately reached the threshold."""
+    shared, n_buckets = texts.sparkSession.sparkContext.broadcast(reached), bucket_count(texts.sparkSession)
+    #: Counts above the threshold tell no more than the threshold.
+    small = np.min_scalar_type(least)
+
+    def emit(codes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        distinct, totals = _sum(codes, counts)
+        bucket = (mix(distinct) % np.uint64(n_buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        names, first = np.unique(bucket[order], return_index=True)
+        parts = np.split(order, first)[1:]
+        return pa.RecordBatch.from_pydict({
+            "bucket": names, "known": pa.array(np.zeros(len(names), bool)), "codes": pa.array([_pack(distinct[p]) for p in parts], pa.binary()),
+            "counts": pa.array([np.minimum(totals[p], least).astype(small).tobytes() for p in parts], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Reached(*shared.value)
+        first, last = shared.value
+        codes, counts = [], []
         for batch in batches:
             for part in slices(batch):
-                yield from count_slice(part, lengths, known, scan, n_shards)
+                words = _Words(part)
+                for n in lengths:
+                    found = words.codes(n)
+                    if n > 1:
+                        place = _place(words.codes(n - 1))
+                        begun = np.maximum(first[place[:-1]], first[place[1:]]) < scan
+                        found = found[words.whole(n) & begun & (np.maximum(last[place[:-1]], last[place[1:]]) + n_shards >= scan)]
+                    for into, values in zip((codes, counts), np.unique(found, return_counts=True), strict=True):
+                        into.append(values)
+                if sum(map(len, codes)) > CODES_AT_ONCE:
+                    yield emit(codes, counts)
+                    codes, counts = [], []
+        if codes:
+            yield emit(codes, counts)
+
+    return texts.select("lang", "text").mapInArrow(run, CODES)
+
+
+def _newly_reached(counted: list[DataFrame], known: list[DataFrame], least: int) -> DataFrame:
+    """Codes whose counts in the last scans reach the threshold for the first time."""
+    small = np.min_scalar_type(least)
+
+    def run(bucket: pa.Table) -> pa.Table:
+        before = [_unpack(c.as_py()) for c, k in zip(bucket["codes"], bucket["known"], strict=True) if k.as_py()]
+        rows = [(_unpack(c.as_py()), np.frombuffer(n.as_py(), small)) for c, n, k in zip(
+            bucket["codes"], bucket["counts"], bucket["known"], strict=True) if not k.as_py()]
+        codes, totals = _sum(*zip(*rows, strict=True)) if rows else (np.zeros(0, np.uint64), np.zeros(0))
+        new = np.setdiff1d(codes[totals >= least], np.concatenate([np.zeros(0, np.uint64), *before]))
+        return pa.table({"bucket": pa.array([bucket["bucket"][0].as_py()], pa.int32()), "known": [True], "codes": pa.array([_pack(new)], pa.binary()),
+                         "counts": pa.array([b""], pa.binary())})
+
+    return reduce(DataFrame.unionAll, counted + known).groupBy("bucket").applyInArrow(run, CODES)
+
+
+def _places(reached: DataFrame) -> tuple[np.ndarray, set[int]]:
+    """The places in the table of some codes, and their numbers of words; at most one row for each place and number."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = _unpack(b"".join(batch["codes"].to_pylist()))
+            yield pa.RecordBatch.from_pydict({"key": np.unique(_place(codes) << np.uint64(LENGTH_BITS) | codes & np.uint64((1 << LENGTH_BITS) - 1)).view(np.int64)})
+
+    keys = reached.mapInArrow(run, "key long").distinct().toPandas()["key"].to_numpy(np.int64)
+    return keys >> LENGTH_BITS, {*(keys & (1 << LENGTH_BITS) - 1).tolist()}
+
 
-    return texts.select("lang", "text").mapInArrow(run, COUNTS)
+def _count_words(texts: DataFrame, longest: int, reached: np.ndarray) -> DataFrame:
+    """Count phrases whose codes may have reached the threshold; one row for each language counts all words."""
+    shared = texts.sparkSession.sparkContext.broadcast(reached)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, _ = shared.value
+        for batch in batches:
+            for part in slices(batch):
+                words = _Words(part)
+                totals = np.bincount(words.language, minlength=len(words.names))
+                yield pa.RecordBatch.from_pydict({
+                    "lang": words.names, "phrase": pa.array([""] * len(totals), pa.string()), "words": pa.array(np.zeros(len(totals), np.int32)), "count": totals})
+                for n in range(1, longest + 1):
+                    codes = words.codes(n)
+                    found = np.flatnonzero(words.whole(n) & (first[_place(codes)] < NEVER))
+                    # Codes are short, so different phrases are told apart by their whole hashes.
+                    hashes = rolling_hashes(words.words, n)[found] ^ words.salt[found]
+                    _, at, counts = np.unique(hashes, return_index=True, return_counts=True)
+                    at = found[at]
+                    yield pa.RecordBatch.from_pydict({
+                        "lang": words.names.take(pa.array(words.language[at])), "phrase": words.phrases(n, at),
+                        "words": pa.array(np.full(len(at), n, np.int32)), "count": counts.astype(np.int64)})
+
+    return (texts.select("lang", "text").mapInArrow(run, "lang string, phrase string, words int, count long")
+            .groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("count").alias("count")))
 
 
 def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, n_shards: int = 3) -> tuple[DataFrame, DataFrame]:
@@ -117,38 +191,28 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, n_shards:
 
     Returns (lang, phrase, words, count) and (lang, n), the number of word occurrences.  Texts are lower-cased
     (A-Z) and parted at ``.,;:!?`` and line breaks; no phrase crosses these.  Null texts are empty, a null
-    language is ``und``.
+    language is ``und``.  ``longest`` may be up to 7.
     """
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).cast("int")
     texts = stored(docs.where("text <> ''").select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text", shard.alias("shard")),
                    "phrase-texts", partition_by="shard")
-    seen = [f"shard_{k}" for k in range(n_shards)]
-    total = sum((F.col(c) for c in seen), F.lit(0))
-    totals, reached, events, scan = None, _Reached.of([], [], []), set(), 0
+    #: In which scans the phrases of a place have reached the threshold: the first and the last.
+    reached = np.stack([np.full(1 << PLACE_BITS, NEVER, np.uint8), np.zeros(1 << PLACE_BITS, np.uint8)])
+    counted, known, lately, scan = [], [], set(), 0
     while True:
         scan += 1
         # Words are counted in the first cycle; longer phrases while a shorter one has lately reached the threshold.
-        lengths = [n for n in range(1, longest + 1) if (scan <= n_shards if n == 1 else any(
-            n - 1 == words and at < scan <= at + n_shards for words, at in events))]
+        lengths = [n for n in range(1, longest + 1) if (scan <= n_shards if n == 1 else any((n - 1, k) in lately for k in range(scan - n_shards, scan)))]
         if not lengths:
             break
-        here = (scan - 1) % n_shards
-        new = _scan(texts.where(F.col("shard") == here), lengths, reached, scan, n_shards)
-        new = new.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.first("code").alias("code"), F.sum("new").alias("new"))
-        new = new.select("lang", "phrase", "words", "code", *(
-            (F.col("new") if k == here else F.lit(0)).cast("long").alias(c) for k, c in enumerate(seen)), F.lit(None).cast("int").alias("reached"))
-        if totals is not None:
-            new = totals.unionByName(new).groupBy("lang", "phrase").agg(
-                F.first("words").alias("words"), F.first("code").alias("code"), *(F.max(c).alias(c) for c in seen), F.min("reached").alias("reached"))
-        totals = stored(new.withColumn("reached", F.coalesce("reached", F.when(total >= least, F.lit(scan)))), "phrase-counts")
-        # At most one row for each place, length and scan.
-        found = totals.where(F.col("reached").isNotNull() & (F.col("words") < longest)).select(
-            F.shiftrightunsigned("code", 64 - SLOT_BITS).alias("place"), "words", "reached").distinct().toPandas()
-        events = {*zip(found["words"], found["reached"], strict=True)}
-        places = found.groupby("place")["reached"].agg(["min", "max"])
-        reached = _Reached.of(places.index.to_numpy(np.int64), places["min"], places["max"])
-    words = totals.where("words = 1").groupBy("lang").agg(F.sum(total).alias("n"))
-    return totals.where(total >= least).select("lang", "phrase", "words", total.alias("count")), words
+        here = texts.where(F.col("shard") == (scan - 1) % n_shards)
+        counted = [*counted, stored(_scan(here, lengths, reached, scan, n_shards, least), "phrase-codes")][-n_shards:]
+        known.append(stored(_newly_reached(counted, known, least), "frequent-codes"))
+        places, words = _places(known[-1])
+        lately |= {(n, scan) for n in words}
+        reached[0, places], reached[1, places] = np.minimum(reached[0, places], scan), scan
+    counts = stored(_count_words(texts, longest, reached).where((F.col("count") >= least) | (F.col("words") == 0)), "phrase-counts")
+    return counts.where("words > 0"), counts.where("words = 0").select("lang", F.col("count").alias("n"))
 
 
 def _part(first: Column | int, size: Column | int) -> Column:
