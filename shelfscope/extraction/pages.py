@@ -227,21 +227,13 @@ def top_hits_per_term(hits: DataFrame, k: int = TOP_HITS) -> DataFrame:
     return hits.where(F.col("rank") <= k)
 
 
-# Above this many distinct hit URLs the page filter is a shuffled semi join instead of a broadcast.
-MAX_BROADCAST_URLS = 2_000_000
-
-
-def pages_for_hits(top_hits: DataFrame, product_pages: DataFrame,
-                   max_broadcast_urls: int = MAX_BROADCAST_URLS) -> DataFrame:
+def pages_for_hits(top_hits: DataFrame, product_pages: DataFrame) -> DataFrame:
     """Only the stored pages some top hit points to, captured.
 
-    The distinct hit URLs are counted first; under the limit they are broadcast, so
-    the page bodies are filtered where they lie and only needed pages are parsed.
+    With stored hits Spark knows their size: while it is small they are broadcast, and the page bodies are
+    filtered where they lie.
     """
-    urls = top_hits.select("url").where(F.col("url").isNotNull()).distinct()
-    n = urls.count()
-    keep = F.broadcast(urls) if n <= max_broadcast_urls else urls
-    return capture_pages(product_pages.join(keep, "url", "left_semi"))
+    return capture_pages(product_pages.join(top_hits.select("url"), "url", "left_semi"))
 
 
 def join_hits_to_pages(top_hits: DataFrame, captured: DataFrame) -> DataFrame:

@@ -48,10 +48,6 @@ def json_type_sql(value: str, text: str) -> str:
             f"ELSE 'number' END")
 
 
-def is_number_type(type_name: Column) -> Column:
-    return type_name.isin("integer", "number")
-
-
 def merge_types(types: Column) -> Column:
     """Combine the distinct non-null types seen for one key.
 

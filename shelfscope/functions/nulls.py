@@ -15,9 +15,5 @@ def is_missing(df: DataFrame, column: str) -> Column:
     return c.isNull()
 
 
-def present(df: DataFrame, column: str) -> Column:
-    return ~is_missing(df, column)
-
-
 def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from shelfscope.extraction import pages
 from shelfscope.functions.nulls import is_missing
 from shelfscope.operators import (catalog, cleaning, contracts, gold_checks, insights, monitoring,
-                                  price_history, quality_reports, quarantine, rules, suites)
-from shelfscope.plans import refresh
+                                  landed, price_history, quality_reports, quarantine, rules, shop_reports, suites)
+from shelfscope.plans import landing, refresh, valid_days
 from shelfscope.session import fresh_dir
 from shelfscope.sources import assets, json_records, metrics_store, raw_layer
-from shelfscope.sources.gold_layer import stored_gold
+from shelfscope.sources.gold_layer import publish_release, stored_gold
 from shelfscope.sources.tables import read_table, spread
 
 # Fixed run time for reproducible results: the morning after the newest batch.
 AS_OF = _dt.datetime(2025, 6, 29, tzinfo=_dt.timezone.utc)
+FIRST_RELEASE_BEFORE = _dt.date(2025, 6, 1)
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,8 +38,21 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning and gold models
 
 def raw_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw batch cleaned into silver rows, one per (dt, product_id, category)."""
-    return cleaning.raw_to_silver(_raw(spark, tables_dir), as_of=AS_OF)
+    """Every raw batch cleaned and stored as silver rows, one per (dt, product_id, category), with counts per day."""
+    return landing.clean_and_store(_raw(spark, tables_dir), fresh_dir(spark, "silver"), AS_OF)
+
+
+def pages_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored search and product pages taken through landed raw batches to silver."""
+    return landing.pages_to_silver(spark, _search_pages(spark, tables_dir), _product_pages(spark, tables_dir),
+                                   fresh_dir(spark, "pages-to-silver"), AS_OF)
+
+
+def load_landed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed JSON files loaded into the typed raw table; what can't be read goes to a table of its own."""
+    out = fresh_dir(spark, "landed")
+    landed.load_batches(_files(spark, tables_dir), f"{out}/raw", f"{out}/rejected")
+    return spark.read.parquet(f"{out}/raw").select(*landed.ROW_COLUMNS)
 
 
 def build_dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +65,47 @@ def build_fact_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_history.fact_price_history(_silver(spark, tables_dir))
 
 
+def publish_gold_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish both gold tables as of the end of May and then of all history, and list what the second changes."""
+    root, silver, releases = fresh_dir(spark, "gold"), _silver(spark, tables_dir), []
+    for rows in (silver.where(F.col("dt") < FIRST_RELEASE_BEFORE), silver):
+        tables = {"dim_product": catalog.dim_product(rows), "fact_price_history": price_history.fact_price_history(rows)}
+        folder = publish_release(spark, tables, root)
+        releases.append([spark.read.parquet(f"{folder}/{name}") for name in tables])
+    (old_dim, old_prices), (new_dim, new_prices) = releases
+    return shop_reports.release_changes(old_dim, new_dim, old_prices, new_prices)
+
+
+def skew_safe_series_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price-history measures of the readings taken through the day."""
+    return price_history.reading_price_history(read_table(spark, tables_dir, "price_readings"))
+
+
+def compare_shop_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest shop of each product and day."""
+    return shop_reports.compare_shop_prices(_raw(spark, tables_dir))
+
+
+def find_misread_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scraped prices more than ten times above or below the product's usual price."""
+    return shop_reports.misread_prices(_raw(spark, tables_dir))
+
+
+def stock_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each product was sold out, and when it came back."""
+    return shop_reports.stock_outages(_silver(spark, tables_dir))
+
+
+def rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's rating and review count by day, with the change since it was last seen."""
+    return shop_reports.rating_history(_silver(spark, tables_dir))
+
+
+def category_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How prices moved in each category, month by month."""
+    return shop_reports.category_price_index(_silver(spark, tables_dir))
+
+
 def good_deals_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products that are a good deal at their most recent price, per category."""
     return price_history.good_deals(_silver(spark, tables_dir))
@@ -397,9 +452,19 @@ def record_count_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monitor_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Null counts, drift, delivery delay and volume anomaly of every landed batch."""
-    files = _files(spark, tables_dir)
-    return monitoring.monitor_batches(files, json_records.json_items(files))
+    """Null counts, drift, delivery delay and volume anomaly of every landed batch, stored as documents too."""
+    return landing.monitor_and_store(_files(spark, tables_dir), AS_OF, fresh_dir(spark, "metrics"))
+
+
+def feed_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shop's feed by validity, drift, punctuality and volume; documents and alerts are stored."""
+    out = fresh_dir(spark, "feeds")
+    return landing.score_feeds(_files(spark, tables_dir), AS_OF, f"{out}/metrics", f"{out}/outbox")
+
+
+def file_arrival_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scheduled file: on time, late, or never delivered."""
+    return monitoring.file_arrival_status(read_table(spark, tables_dir, "expected_files"), read_table(spark, tables_dir, "raw_batches"))
 
 
 def write_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,8 +502,11 @@ def normalize_metric_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One alert per stored document that signals a problem."""
-    return quality_reports.quality_alerts(_docs(spark, tables_dir))
+    """One alert per stored document that signals a problem, delivered to the outbox."""
+    outbox = fresh_dir(spark, "outbox")
+    alerts = quality_reports.quality_alerts(_docs(spark, tables_dir))
+    quality_reports.store_alerts(alerts, outbox, AS_OF.date())
+    return spark.read.parquet(outbox).select(*alerts.columns)
 
 
 def failure_rate_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -507,12 +575,16 @@ def _product_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "product_pages"))
 
 
+def _search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "search_pages"))
+
+
 def _search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.extract_search_hits(spread(read_table(spark, tables_dir, "search_pages")))
+    return pages.extract_search_hits(_search_pages(spark, tables_dir))
 
 
 def _joined_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    top = pages.top_hits_per_term(_search_hits(spark, tables_dir))
+    top = landing.top_hits(_search_pages(spark, tables_dir))
     return pages.join_hits_to_pages(top, pages.pages_for_hits(top, _product_pages(spark, tables_dir)))
 
 
@@ -538,8 +610,14 @@ def extract_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scrape_product_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw product records built from stored search and product pages, by batch date."""
-    return pages.scrape_products(_joined_hits(spark, tables_dir))
+    """Raw product records built from stored search and product pages, landed by batch date."""
+    return landing.scrape_and_land(spark, _search_pages(spark, tables_dir), _product_pages(spark, tables_dir), fresh_dir(spark, "raw"))
+
+
+def fetch_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pages that searches found and no fetch has brought yet."""
+    hits = pages.top_hits_per_term(_search_hits(spark, tables_dir))
+    return shop_reports.fetch_backlog(hits, read_table(spark, tables_dir, "product_pages"))
 
 
 def extract_product_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -589,3 +667,8 @@ def refresh_from_valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine.write_quarantine(quarantine.tag_failed_rules(raw_layer.read_layer_day(raw, day)), *paths)
     valid = spark.read.schema(raw.schema).parquet(paths[0])
     return refresh.gated_refresh(spark, valid, _silver(spark, tables_dir), day, out_root, as_of=AS_OF)
+
+
+def quarantined_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set bad raw rows aside, clean the others, and publish the price history of the days that pass every gate."""
+    return valid_days.refresh_valid_days(_raw(spark, tables_dir), fresh_dir(spark, "valid-days"), as_of=AS_OF)

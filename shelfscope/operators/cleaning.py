@@ -70,11 +70,11 @@ def clean_records(raw: DataFrame, as_of=None) -> DataFrame:
             .select(*SILVER_COLUMNS))
 
 
-def dedup_per_batch(silver: DataFrame) -> DataFrame:
+def dedup_per_batch(silver: DataFrame, ties=()) -> DataFrame:
     """Keep one row per ``(dt, product_id, category)``; null ids group together.
 
     The newest scrape time wins (unknown times last), then the smallest URL, then the
-    remaining columns, so the pick is the same on every run.  ``min`` over a struct
+    smallest ``ties``, then the remaining columns, so the pick is the same on every run.  ``min`` over a struct
     is computed partially on each map task before the shuffle.
     """
     payload = [c for c in SILVER_COLUMNS if c not in ("dt", "product_id", "category")]
@@ -82,6 +82,7 @@ def dedup_per_batch(silver: DataFrame) -> DataFrame:
         F.col("scrape_timestamp").isNull().alias("_ts_missing"),
         (-F.unix_micros("scrape_timestamp")).alias("_ts_desc"),
         F.col("url").isNull().alias("_url_missing"),
+        *[F.col(c).alias(f"_{c}") for c in (("url", *ties) if ties else ())],
         *[F.col(c) for c in payload],
     )
     best = (silver.groupBy("dt", "product_id", "category")
@@ -90,9 +91,9 @@ def dedup_per_batch(silver: DataFrame) -> DataFrame:
                          for c in SILVER_COLUMNS])
 
 
-def raw_to_silver(raw: DataFrame, as_of=None) -> DataFrame:
+def raw_to_silver(raw: DataFrame, as_of=None, ties=()) -> DataFrame:
     """Clean raw batches into silver rows, one per product, category and batch date."""
-    return dedup_per_batch(clean_records(raw, as_of))
+    return dedup_per_batch(clean_records(raw, as_of), ties)
 
 
 # Reference SQL (DuckDB dialect, ``raw_products`` as a view, session time zone UTC)

@@ -191,6 +191,18 @@ def data_freshness(files: DataFrame, as_of: _dt.datetime, expected=EXPECTED_DATA
                          F.coalesce(hours > F.lit(max_delay_hours), F.lit(True)).alias("is_delayed"))
 
 
+def file_arrival_status(expected: DataFrame, files: DataFrame, max_delay_hours: float = MAX_DELAY_HOURS) -> DataFrame:
+    """Each scheduled file's delivery: hours after it was due, and whether that is too late.
+
+    A file that never landed has no time and is delayed; what a landed file holds doesn't matter.
+    """
+    landed = files.select("file_path", F.col("modified_at").alias("last_modified"))
+    hours = (F.unix_micros("last_modified") - F.unix_micros("due_at")) / MICROS_PER_HOUR
+    return expected.join(landed, "file_path", "left").select(
+        "file_path", dataset_of("file_path").alias("dataset"), "due_at", "last_modified", hours.alias("hours_late"),
+        F.coalesce(hours > F.lit(max_delay_hours), F.lit(True)).alias("is_delayed"))
+
+
 def batch_delivery_delay(files: DataFrame, max_delay_hours: float = MAX_DELAY_HOURS) -> DataFrame:
     """Per batch: hours from the start of its day to its newest file, and whether that is late."""
     per_batch = (files.select(dataset_of("file_path").alias("dataset"), batch_date_of("file_path").alias("dt"),
@@ -208,7 +220,8 @@ def batch_profiles(records: DataFrame) -> DataFrame:
 
     Every record emits a marker row (its null flags) and one row per key (its JSON
     type); a single aggregation on ``(dataset, dt, column)`` then a small one per batch
-    produce ``(dataset, dt, record_count, <field>_nulls..., field_types map)``.
+    produce ``(dataset, dt, record_count, <field>_nulls..., field_types map)``.  Keys that are always
+    null have the type ``null``.
     """
     v = record_value(records)
     entry_type = json_type_sql("e.value", "from_json(record, 'map<string,string>')[e.key]")
@@ -229,20 +242,20 @@ def batch_profiles(records: DataFrame) -> DataFrame:
         *[F.count_if(F.col(f"_r.{f}")).alias(f"_{f}") for f in CRITICAL_FIELDS],
         F.array_sort(F.collect_set(F.when(F.col("_r.json_type") != "null", F.col("_r.json_type")))).alias("_types"))
     marker_row = F.col("column").isNull()
-    entry = F.when(~marker_row & (merge_types(F.col("_types")) != "null"),
-                   F.struct(F.col("column"), merge_types(F.col("_types")).alias("json_type")))
+    entry = F.when(~marker_row, F.struct(F.col("column"), merge_types(F.col("_types")).alias("json_type")))
     return per_key.groupBy("dataset", "dt").agg(
         F.max(F.when(marker_row, F.col("_n"))).cast("bigint").alias("record_count"),
         *[F.max(F.when(marker_row, F.col(f"_{f}"))).cast("bigint").alias(f"{f}_nulls") for f in CRITICAL_FIELDS],
         F.map_from_entries(F.collect_list(entry)).alias("field_types"))
 
 
-def monitor_batches(files: DataFrame, records: DataFrame) -> DataFrame:
+def monitor_batches(files: DataFrame, records: DataFrame, allowed=()) -> DataFrame:
     """One row per landed batch with null counts, drift, delivery delay and volume anomaly.
 
     Every batch is reported whether or not its suite passed; an empty batch still
     gets a volume row (count 0), so total data loss raises an anomaly.  Records are
-    parsed once (``batch_profiles``); only file paths and times are read besides.
+    parsed once (``batch_profiles``); only file paths and times are read besides.  ``allowed``
+    keys never count as drift.
     """
     keys = ["dataset", "dt"]
     batches = (files.select(dataset_of("file_path").alias("dataset"), batch_date_of("file_path").alias("dt"))
@@ -252,7 +265,7 @@ def monitor_batches(files: DataFrame, records: DataFrame) -> DataFrame:
     volume = record_count_anomaly(counted.select(*keys, F.coalesce("record_count", F.lit(0)).cast("bigint")
                                                  .alias("record_count")))
     joined = volume.join(counted, keys).join(batch_delivery_delay(files), keys, "left")
-    drift = _drift_from(F.col("field_types"))
+    drift = _drift_from(F.map_filter("field_types", lambda key, kind: (kind != "null") & ~key.isin(*allowed)))
     has_records = F.col("field_types").isNotNull() & (F.size(F.map_keys("field_types")) > 0)
     return joined.select(
         *keys, F.format_string("landing/%s/dt=%s", F.col("dataset"), F.col("dt").cast("string")).alias("data_path"),
@@ -272,12 +285,13 @@ def _document(kind: str, data_path: Column, as_of, fields: list[Column]) -> Colu
     return F.to_json(F.struct(*fields, metadata.alias("metadata")))
 
 
-def metric_documents(monitor: DataFrame, summaries: DataFrame | None, as_of) -> DataFrame:
+def metric_documents(monitor: DataFrame, summaries: DataFrame | None, as_of, keep=()) -> DataFrame:
     """Monitoring results as stored documents: ``(source_file, metrics_type, modified_at, body)``.
 
     ``monitor`` is the output of ``monitor_batches``; ``summaries`` (optional) has one
     suite summary per batch with ``dataset, dt, success, failure_rate, failed_rules``.
-    Every batch gets a document of each kind, so the reports see passing runs too.
+    Every batch gets a document of each kind, so the reports see passing runs too.  ``keep``
+    names columns of the batches to keep beside them.
     """
     path = F.col("data_path")
     stamp_name = F.format_string("%s_%s_%s", F.col("dataset"), F.date_format("dt", "yyyyMMdd"),
@@ -300,7 +314,7 @@ def metric_documents(monitor: DataFrame, summaries: DataFrame | None, as_of) ->
     docs = [monitor.select(
         F.concat(F.lit(f"metrics/{kind}/{kind}_"), stamp_name, F.lit(".json")).alias("source_file"),
         F.lit(kind).alias("metrics_type"), modified.alias("modified_at"),
-        _document(kind, path, as_of, fields).alias("body")) for kind, fields in kinds.items()]
+        _document(kind, path, as_of, fields).alias("body"), *keep) for kind, fields in kinds.items()]
     if summaries is not None:
         kind = "validation_failure"
         failed = F.transform("failed_rules", lambda r: F.struct(
@@ -312,5 +326,5 @@ def metric_documents(monitor: DataFrame, summaries: DataFrame | None, as_of) ->
             F.lit(kind).alias("metrics_type"), modified.alias("modified_at"),
             _document(kind, spath, as_of, [F.col("success").alias("validation_success"),
                                            F.col("failure_rate"), failed.alias("failed_expectations")])
-            .alias("body")))
+            .alias("body"), *keep))
     return reduce(DataFrame.unionByName, docs)

@@ -63,7 +63,7 @@ def _window_measures(base: DataFrame, keys=SERIES_KEYS, order=SERIES_ORDER) -> D
     if "_copy" in base.columns:
         m = m.where(~F.col("_copy"))
     return m.select(
-        "product_id", "name", "brand", "category", "price", "scrape_date", "previous_price",
+        "product_id", "name", "brand", "category", "price", "scrape_date", "scrape_timestamp", "previous_price",
         (F.col("_sum7").cast("double") / F.col("_n7")).alias("price_7day_avg"),
         (F.col("_sum30").cast("double") / F.col("_n30")).alias("price_30day_avg"),
         "price_30day_min", "price_30day_max",
@@ -126,6 +126,18 @@ def fact_price_history(silver: DataFrame, long_series_rows: int | None = LONG_SE
     return _measures(silver, long_series_rows, rows_per_block).select(*_fact_projection())
 
 
+def reading_price_history(readings: DataFrame, long_series_rows: int | None = LONG_SERIES_ROWS,
+                          rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """The measures of ``fact_price_history`` for readings taken through the day, one row for each reading.
+
+    A series that holds most of all readings is cut into blocks like any long one, with the same figures.
+    """
+    named = readings.withColumns({"name": F.lit(None).cast("string"), "brand": F.lit(None).cast("string")})
+    columns = ["product_id", "category", "scrape_timestamp", *(c for c in FACT_COLUMNS if c not in (
+        "product_id", "product_name", "brand", "category", "scrape_date"))]
+    return _measures(named, long_series_rows, rows_per_block).select("scrape_timestamp", *_fact_projection()).select(*columns)
+
+
 def good_deals(silver: DataFrame, long_series_rows: int | None = LONG_SERIES_ROWS,
                rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """The last fact row of each series when it is a Good Deal at a positive price.
@@ -146,11 +158,13 @@ def previous_prices_fan_out(silver: DataFrame, long_series_rows: int | None = LO
     null product or date meet nothing and appear once.  The lag comes from the same
     series pass as the fact (long series included).
     """
-    lagged = (_measures(silver, long_series_rows)
-              .where(F.col("product_id").isNotNull() & F.col("scrape_date").isNotNull())
+    known = F.col("product_id").isNotNull() & F.col("scrape_date").isNotNull()
+    lagged = (_measures(silver, long_series_rows).where(known)
               .select("product_id", "scrape_date", F.col("category").alias("lag_category"), "previous_price"))
     current = _base(silver).select("product_id", "category", "scrape_date", F.col("price").alias("current_price"))
-    joined = current.join(lagged, ["product_id", "scrape_date"], "left")
+    # Rows without a key would all meet in one task of the join, so they stay out of it.
+    joined = current.where(known).join(lagged, ["product_id", "scrape_date"], "left").unionByName(
+        current.where(~known), allowMissingColumns=True)
     return joined.select("product_id", "category", "scrape_date", "current_price",
                          "previous_price", "lag_category")
 

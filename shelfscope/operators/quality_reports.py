@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import last_path_segment
 from shelfscope.functions.times import normalize_metric_time
+from shelfscope.sources.days import append_new
 
 # A time already in display form; only these can be "newest".
 DISPLAY_TIME_SHAPE = "^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$"
@@ -276,10 +277,9 @@ def quality_alerts(docs: DataFrame) -> DataFrame:
 
 
 def store_alerts(alerts: DataFrame, outbox: str, run_date) -> None:
-    """Append alert rows to an outbox table, partitioned by run date.
+    """Add alerts to an outbox table, each document's alert once, with the date of the run that found it.
 
     Delivery to chat or e-mail reads the outbox; keeping alerts as a table means a
     failed delivery can be retried and nothing is lost when a sender is down.
     """
-    (alerts.withColumn("run_date", F.lit(run_date).cast("date"))
-     .write.mode("append").partitionBy("run_date").parquet(outbox))
+    append_new(alerts.withColumn("run_date", F.lit(run_date).cast("date")), outbox, ["source_file"])

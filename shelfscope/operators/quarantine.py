@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from shelfscope.functions.nulls import is_missing
 from shelfscope.session import shared_dir
+from shelfscope.sources.days import replace_days
 from shelfscope.functions.times import conforms_to_scraper_time
 from shelfscope.operators.suites import URL_SCHEME
 
@@ -55,14 +56,15 @@ def write_quarantine(tagged: DataFrame, valid_path: str, rejected_path: str) ->
     """Write valid rows onward and rejected rows with reasons, both by ``dt``.
 
     The tagged rows are checkpointed first so both writes read the same rows and the
-    union of the two outputs equals the input.
+    union of the two outputs equals the input.  Both tables take the days over whole: a row that was
+    corrected leaves the rejected ones, even if it was the last of its day.
     """
     shared_dir(tagged.sparkSession)
     stable = tagged.checkpoint(eager=True)
     valid, rejected = split_quarantine(stable)
+    days = [r.dt for r in stable.select("dt").distinct().collect()]
     for df, path in ((valid, valid_path), (rejected, rejected_path)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dt").parquet(path))
+        replace_days(df, path, days)
 
 
 def read_quarantine(spark: SparkSession, raw_schema: StructType, valid_path: str, rejected_path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import catalog, cleaning, gold_checks, price_history, suites
-from shelfscope.sources.gold_layer import write_gold
+from shelfscope.sources.gold_layer import publish_release, write_gold
 from shelfscope.sources.raw_layer import read_layer_day
 from shelfscope.sources.silver_layer import write_silver
 
@@ -88,9 +88,9 @@ def gated_refresh(spark: SparkSession, raw: DataFrame, silver_history: DataFrame
         ok, failed, rows = _gate(gold_checks.validate_gold(dim, fact), ("rule",))
         steps.append(StepResult("validate_gold", "passed" if ok else "failed", rows, failed))
         if ok:
-            write_gold(dim, os.path.join(out_root, "gold", "dim_product"))
-            write_gold(fact, os.path.join(out_root, "gold", "fact_price_history"), partition_by="scrape_date")
-            steps.append(StepResult("write_gold", "passed", None, [], os.path.join(out_root, "gold")))
+            published = publish_release(spark, {"dim_product": dim, "fact_price_history": fact}, os.path.join(out_root, "gold"),
+                                        {"fact_price_history": "scrape_date"})
+            steps.append(StepResult("write_gold", "passed", None, [], published))
         else:
             steps.append(StepResult("write_gold", "blocked"))
 

@@ -6,33 +6,18 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType,
-                               StringType, StructField, StructType)
-
-# The fixed 14-field schema of a raw product record, in landing order.
-RAW_FIELDS = [
-    StructField("url", StringType(), False),
-    StructField("scrape_date", StringType(), True),
-    StructField("product_id", StringType(), False),
-    StructField("title", StringType(), True),
-    StructField("name", StringType(), True),
-    StructField("price", DoubleType(), True),
-    StructField("description", StringType(), True),
-    StructField("rating", DoubleType(), True),
-    StructField("num_reviews", IntegerType(), True),
-    StructField("in_stock", BooleanType(), True),
-    StructField("brand", StringType(), False),
-    StructField("categories", ArrayType(StringType()), True),
-    StructField("image_urls", ArrayType(StringType()), True),
-    StructField("search_term", StringType(), True),
-]
-RAW_SCHEMA = StructType(RAW_FIELDS)
-RAW_COLUMNS = [f.name for f in RAW_FIELDS]
-# The same schema with the batch date that the folder layout carries.
-RAW_SCHEMA_WITH_DT = StructType([StructField(f.name, f.dataType, True) for f in RAW_FIELDS]
-                                + [StructField("dt", DateType(), True)])
-
-
+from pyspark.sql.types import (
+    ArrayType, BooleanType, DateType, DoubleType, IntegerType, StringType, StructField, StructType)
+
+from shelfscope.sources.days import replace_days
+
+# The fields of a raw product record in landing order, and the batch date that the folder layout carries.
+TEXT, TEXTS = StringType(), ArrayType(StringType())
+RAW_SCHEMA_WITH_DT = StructType([StructField(name, kind) for name, kind in (
+    ("url", TEXT), ("scrape_date", TEXT), ("product_id", TEXT), ("title", TEXT), ("name", TEXT), ("price", DoubleType()),
+    ("description", TEXT), ("rating", DoubleType()), ("num_reviews", IntegerType()), ("in_stock", BooleanType()), ("brand", TEXT),
+    ("categories", TEXTS), ("image_urls", TEXTS), ("search_term", TEXT), ("dt", DateType()))])
+RAW_COLUMNS = RAW_SCHEMA_WITH_DT.names[:-1]
 # Column for the text of lines that are no JSON records.
 UNREADABLE = "_corrupt_record"
 
@@ -42,7 +27,6 @@ def read_raw_json(spark: SparkSession, path: str, multi_line: bool = False) -> D
 
     ``multi_line`` reads whole-file JSON arrays; the default reads JSON Lines, which
     split into many tasks per file.  Folders named ``dt=...`` become the ``dt`` column.
-    The JSON reader does not enforce the non-null flags; the rule suites do.
     """
     return (spark.read.schema(RAW_SCHEMA_WITH_DT)
             .option("multiLine", multi_line)
@@ -59,11 +43,12 @@ def split_unreadable(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.where(~broken).drop(UNREADABLE), lines.where(broken)
 
 
-def write_raw_json(df: DataFrame, path: str) -> None:
-    """Land raw records as JSON Lines partitioned by ``dt``; a rerun replaces its days only."""
-    (df.select(*RAW_COLUMNS, "dt").hint("rebalance", F.col("dt")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").json(path))
+def write_raw_json(df: DataFrame, path: str, days=()) -> None:
+    """Land raw records as JSON Lines partitioned by ``dt``; a rerun replaces its days only.
+
+    ``days`` are batch dates that ``df`` holds all rows of (None: all days); those without rows become empty.
+    """
+    replace_days(df.select(*RAW_COLUMNS, "dt"), path, days, "json")
 
 
 def read_layer_day(layer: DataFrame, day) -> DataFrame:

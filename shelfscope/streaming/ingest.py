@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfscope.operators.cleaning import raw_to_silver
+from shelfscope.sources.days import replace_days
 from shelfscope.sources.raw_layer import RAW_SCHEMA_WITH_DT, UNREADABLE, split_unreadable
 from shelfscope.sources.silver_layer import write_silver
 
@@ -39,9 +40,8 @@ def rebuild_days(spark: SparkSession, landing: str, silver_path: str, days, as_o
     if not days:
         return
     records, unreadable = split_unreadable(_read_days(spark, landing, days))
-    write_silver(raw_to_silver(records, as_of=as_of), silver_path)
-    (unreadable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(f"{silver_path.rstrip('/')}_unreadable"))
+    write_silver(raw_to_silver(records, as_of=as_of), silver_path, days=days)
+    replace_days(unreadable, f"{silver_path.rstrip('/')}_unreadable", days)
 
 
 def start_incremental_ingest(spark: SparkSession, landing: str, silver_path: str, checkpoint: str,

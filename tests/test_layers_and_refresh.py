@@ -10,6 +10,7 @@ from shelfscope.operators.cleaning import raw_to_silver
 from shelfscope.plans.refresh import gated_refresh
 from shelfscope.sources import metrics_store
 from shelfscope.sources.assets import list_files, list_assets
+from shelfscope.sources.gold_layer import read_release
 from shelfscope.sources.raw_layer import RAW_SCHEMA_WITH_DT, read_layer_day, read_raw_json, write_raw_json
 from shelfscope.sources.silver_layer import read_silver, write_silver
 
@@ -98,10 +99,9 @@ def test_refresh_publishes_clean_day(spark, scratch):
                                                scratch, as_of=AS_OF).collect()}
     assert [report[s].status for s in ("validate_raw", "write_silver", "validate_silver", "validate_gold",
                                        "write_gold")] == ["passed"] * 5
-    dim = spark.read.parquet(os.path.join(scratch, "gold", "dim_product"))
-    assert dim.count() == 4
-    fact = spark.read.parquet(os.path.join(scratch, "gold", "fact_price_history"))
-    assert fact.count() == 8
+    gold = os.path.join(scratch, "gold")
+    assert read_release(spark, gold, "dim_product").count() == 4
+    assert read_release(spark, gold, "fact_price_history").count() == 8
 
 
 def test_refresh_blocks_after_failed_gate(spark, scratch):
