@@ -171,9 +171,11 @@ def _count_words(texts: DataFrame, longest: int, reached: np.ndarray) -> DataFra
                 totals = np.bincount(words.language, minlength=len(words.names))
                 yield pa.RecordBatch.from_pydict({
                     "lang": words.names, "phrase": pa.array([""] * len(totals), pa.string()), "words": pa.array(np.zeros(len(totals), np.int32)), "count": totals})
+                frequent = np.ones(len(words.words) + 1, bool)
                 for n in range(1, longest + 1):
-                    codes = words.codes(n)
-                    found = np.flatnonzero(words.whole(n) & (first[_place(codes)] < NEVER))
+                    # A phrase is as rare as the rarest phrase in it, so few that only share a place are counted.
+                    frequent = frequent[:-1] & frequent[1:] & words.whole(n) & (first[_place(words.codes(n))] < NEVER)
+                    found = np.flatnonzero(frequent)
                     # Codes are short, so different phrases are told apart by their whole hashes.
                     hashes = rolling_hashes(words.words, n)[found] ^ words.salt[found]
                     _, at, counts = np.unique(hashes, return_index=True, return_counts=True)
