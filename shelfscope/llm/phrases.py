@@ -18,6 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,13 +80,17 @@ def _place(codes: np.ndarray) -> np.ndarray:
 
 
 def _pack(codes: np.ndarray) -> bytes:
-    return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes()
+    """Ascending codes in about half their bytes: numbers of words apart, the rest as steps, equal bytes of all together."""
+    steps = np.diff(codes >> np.uint64(LENGTH_BITS), prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)
+    lengths = (codes & np.uint64((1 << LENGTH_BITS) - 1)).astype(np.uint8)
+    return zstandard.compress(lengths.tobytes() + steps[:, :CODE_BYTES].T.tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    codes = np.zeros((len(packed) // CODE_BYTES, 8), np.uint8)
-    codes[:, :CODE_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, CODE_BYTES)
-    return codes.view("<u8").ravel()
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(1 + CODE_BYTES, -1)
+    steps = np.zeros((planes.shape[1], 8), np.uint8)
+    steps[:, :CODE_BYTES] = planes[1:].T
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64) << np.uint64(LENGTH_BITS) | planes[0]
 
 
 def _sum(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,13 +106,12 @@ def _scan(texts: DataFrame, lengths: list[int], reached: np.ndarray, scan: int,
 
     def emit(codes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
         distinct, totals = _sum(codes, counts)
-        bucket = (mix(distinct) % np.uint64(n_buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        names, first = np.unique(bucket[order], return_index=True)
-        parts = np.split(order, first)[1:]
+        # Codes are hashes, so ranges of them are even buckets.
+        names, first = np.unique((distinct * np.uint64(n_buckets) >> np.uint64(8 * CODE_BYTES)).astype(np.int32), return_index=True)
+        parts = [slice(*ends) for ends in zip(first, [*first[1:], len(distinct)], strict=True)]
         return pa.RecordBatch.from_pydict({
             "bucket": names, "known": pa.array(np.zeros(len(names), bool)), "codes": pa.array([_pack(distinct[p]) for p in parts], pa.binary()),
-            "counts": pa.array([np.minimum(totals[p], least).astype(small).tobytes() for p in parts], pa.binary())})
+            "counts": pa.array([zstandard.compress(np.minimum(totals[p], least).astype(small).tobytes(), 1) for p in parts], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, last = shared.value
@@ -138,7 +142,7 @@ def _newly_reached(counted: list[DataFrame], known: list[DataFrame], least: int)
 
     def run(bucket: pa.Table) -> pa.Table:
         before = [_unpack(c.as_py()) for c, k in zip(bucket["codes"], bucket["known"], strict=True) if k.as_py()]
-        rows = [(_unpack(c.as_py()), np.frombuffer(n.as_py(), small)) for c, n, k in zip(
+        rows = [(_unpack(c.as_py()), np.frombuffer(zstandard.decompress(n.as_py()), small)) for c, n, k in zip(
             bucket["codes"], bucket["counts"], bucket["known"], strict=True) if not k.as_py()]
         codes, totals = _sum(*zip(*rows, strict=True)) if rows else (np.zeros(0, np.uint64), np.zeros(0))
         new = np.setdiff1d(codes[totals >= least], np.concatenate([np.zeros(0, np.uint64), *before]))
@@ -152,7 +156,7 @@ def _places(reached: DataFrame) -> tuple[np.ndarray, set[int]]:
     """The places in the table of some codes, and their numbers of words; at most one row for each place and number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = _unpack(b"".join(batch["codes"].to_pylist()))
+            codes = np.concatenate([np.zeros(0, np.uint64), *map(_unpack, batch["codes"].to_pylist())])
             yield pa.RecordBatch.from_pydict({"key": np.unique(_place(codes) << np.uint64(LENGTH_BITS) | codes & np.uint64((1 << LENGTH_BITS) - 1)).view(np.int64)})
 
     keys = reached.mapInArrow(run, "key long").distinct().toPandas()["key"].to_numpy(np.int64)
