@@ -108,7 +108,7 @@ def _scan(texts: DataFrame, lengths: list[int], reached: np.ndarray, scan: int,
         distinct, totals = _sum(codes, counts)
         # Codes are hashes, so ranges of them are even buckets.
         names, first = np.unique((distinct * np.uint64(n_buckets) >> np.uint64(8 * CODE_BYTES)).astype(np.int32), return_index=True)
-        parts = [slice(*ends) for ends in zip(first, [*first[1:], len(distinct)], strict=True)]
+        parts = [slice(*ends) for ends in zip(first, np.append(first, len(distinct))[1:], strict=True)]
         return pa.RecordBatch.from_pydict({
             "bucket": names, "known": pa.array(np.zeros(len(names), bool)), "codes": pa.array([_pack(distinct[p]) for p in parts], pa.binary()),
             "counts": pa.array([zstandard.compress(np.minimum(totals[p], least).astype(small).tobytes(), 1) for p in parts], pa.binary())})
