@@ -35,7 +35,7 @@ GAP |= BREAK
 CODE_BYTES, LENGTH_BITS, PLACE_BITS = 5, 3, 22
 #: Codes that a task merges before it passes them on.
 CODES_AT_ONCE = 2_000_000
-CODES = "bucket int, known boolean, codes binary, counts binary"
+CODES = "bucket int, codes binary, counts binary, kind string"
 NEVER = 255
 
 
@@ -93,6 +93,15 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64) << np.uint64(LENGTH_BITS) | planes[0]
 
 
+def _pack_counts(counts: np.ndarray, least: int) -> bytes:
+    """Counts above the threshold tell no more than the threshold."""
+    return zstandard.compress(np.minimum(counts, least).astype(np.min_scalar_type(least)).tobytes(), 1)
+
+
+def _unpack_counts(packed: bytes, least: int) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.min_scalar_type(least))
+
+
 def _sum(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     distinct, inverse = np.unique(np.concatenate(codes), return_inverse=True)
     return distinct, np.bincount(inverse, np.concatenate(counts), len(distinct)).astype(np.int64)
@@ -101,8 +110,6 @@ def _sum(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray,
 def _scan(texts: DataFrame, lengths: list[int], reached: np.ndarray, scan: int, n_shards: int, least: int) -> DataFrame:
     """Count the codes of the given lengths whose shorter phrases have lately reached the threshold."""
     shared, n_buckets = texts.sparkSession.sparkContext.broadcast(reached), bucket_count(texts.sparkSession)
-    #: Counts above the threshold tell no more than the threshold.
-    small = np.min_scalar_type(least)
 
     def emit(codes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
         distinct, totals = _sum(codes, counts)
@@ -110,8 +117,8 @@ def _scan(texts: DataFrame, lengths: list[int], reached: np.ndarray, scan: int,
         names, first = np.unique((distinct * np.uint64(n_buckets) >> np.uint64(8 * CODE_BYTES)).astype(np.int32), return_index=True)
         parts = [slice(*ends) for ends in zip(first, np.append(first, len(distinct))[1:], strict=True)]
         return pa.RecordBatch.from_pydict({
-            "bucket": names, "known": pa.array(np.zeros(len(names), bool)), "codes": pa.array([_pack(distinct[p]) for p in parts], pa.binary()),
-            "counts": pa.array([zstandard.compress(np.minimum(totals[p], least).astype(small).tobytes(), 1) for p in parts], pa.binary())})
+            "bucket": names, "codes": pa.array([_pack(distinct[p]) for p in parts], pa.binary()),
+            "counts": pa.array([_pack_counts(totals[p], least) for p in parts], pa.binary()), "kind": pa.array(["new"] * len(parts), pa.string())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, last = shared.value
@@ -136,20 +143,24 @@ def _scan(texts: DataFrame, lengths: list[int], reached: np.ndarray, scan: int,
     return texts.select("lang", "text").mapInArrow(run, CODES)
 
 
-def _newly_reached(counted: list[DataFrame], known: list[DataFrame], least: int) -> DataFrame:
-    """Codes whose counts in the last scans reach the threshold for the first time."""
-    small = np.min_scalar_type(least)
+def _add_up(scanned: DataFrame, before: list[DataFrame], least: int) -> DataFrame:
+    """The counts of one scan, and the codes that reach the threshold with it for the first time.
 
+    ``before`` has what this function has found before: the counts of the scans that complete a cycle with this
+    one, and all codes that have reached the threshold.
+    """
     def run(bucket: pa.Table) -> pa.Table:
-        before = [_unpack(c.as_py()) for c, k in zip(bucket["codes"], bucket["known"], strict=True) if k.as_py()]
-        rows = [(_unpack(c.as_py()), np.frombuffer(zstandard.decompress(n.as_py()), small)) for c, n, k in zip(
-            bucket["codes"], bucket["counts"], bucket["known"], strict=True) if not k.as_py()]
-        codes, totals = _sum(*zip(*rows, strict=True)) if rows else (np.zeros(0, np.uint64), np.zeros(0))
-        new = np.setdiff1d(codes[totals >= least], np.concatenate([np.zeros(0, np.uint64), *before]))
-        return pa.table({"bucket": pa.array([bucket["bucket"][0].as_py()], pa.int32()), "known": [True], "codes": pa.array([_pack(new)], pa.binary()),
-                         "counts": pa.array([b""], pa.binary())})
+        rows = {kind: [] for kind in ("new", "counted", "reached")}
+        for codes, counts, kind in zip(*(bucket[c].to_pylist() for c in ("codes", "counts", "kind")), strict=True):
+            rows[kind].append((_unpack(codes), _unpack_counts(counts, least)))
+        nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        codes, totals = _sum(*zip(nothing, *rows["new"], strict=True))
+        cycle, in_cycle = _sum(*zip((codes, totals), *rows["counted"], strict=True))
+        new = np.setdiff1d(cycle[in_cycle >= least], np.concatenate([nothing[0], *(c for c, _ in rows["reached"])]))
+        return pa.table({"bucket": pa.array([bucket["bucket"][0].as_py()] * 2, pa.int32()), "codes": pa.array([_pack(codes), _pack(new)], pa.binary()),
+                         "counts": pa.array([_pack_counts(totals, least), _pack_counts(nothing[1], least)], pa.binary()), "kind": ["counted", "reached"]})
 
-    return reduce(DataFrame.unionAll, counted + known).groupBy("bucket").applyInArrow(run, CODES)
+    return reduce(DataFrame.unionAll, [scanned, *before]).groupBy("bucket").applyInArrow(run, CODES)
 
 
 def _places(reached: DataFrame) -> tuple[np.ndarray, set[int]]:
@@ -212,8 +223,9 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, n_shards:
         if not lengths:
             break
         here = texts.where(F.col("shard") == (scan - 1) % n_shards)
-        counted = [*counted, stored(_scan(here, lengths, reached, scan, n_shards, least), "phrase-codes")][-n_shards:]
-        known.append(stored(_newly_reached(counted, known, least), "frequent-codes"))
+        found = stored(_add_up(_scan(here, lengths, reached, scan, n_shards, least), counted + known, least), "phrase-codes", partition_by="kind")
+        counted = [*counted, found.where("kind = 'counted'")][max(0, len(counted) + 2 - n_shards):]
+        known.append(found.where("kind = 'reached'"))
         places, words = _places(known[-1])
         lately |= {(n, scan) for n in words}
         reached[0, places], reached[1, places] = np.minimum(reached[0, places], scan), scan
