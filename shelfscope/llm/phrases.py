@@ -32,7 +32,7 @@ BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 GAP[[0x20, 0x09]] = True
 GAP |= BREAK
 #: A code has so many bytes; its lowest bits hold the number of words.  Its highest bits are its place in the table.
-CODE_BYTES, LENGTH_BITS, PLACE_BITS = 5, 3, 22
+CODE_BYTES, LENGTH_BITS, PLACE_BITS = 5, 3, 24
 #: Codes that a task merges before it passes them on.
 CODES_AT_ONCE = 2_000_000
 CODES = "bucket int, codes binary, counts binary, kind string"
