@@ -79,6 +79,10 @@ def _place(codes: np.ndarray) -> np.ndarray:
     return codes >> np.uint64(8 * CODE_BYTES - PLACE_BITS)
 
 
+def _table(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(2, -1)
+
+
 def _pack(codes: np.ndarray) -> bytes:
     """Ascending codes in about half their bytes: numbers of words apart, the rest as steps, equal bytes of all together."""
     steps = np.diff(codes >> np.uint64(LENGTH_BITS), prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)
@@ -109,7 +113,7 @@ def _sum(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray,
 
 def _scan(texts: DataFrame, lengths: list[int], reached: np.ndarray, scan: int, n_shards: int, least: int) -> DataFrame:
     """Count the codes of the given lengths whose shorter phrases have lately reached the threshold."""
-    shared, n_buckets = texts.sparkSession.sparkContext.broadcast(reached), bucket_count(texts.sparkSession)
+    shared, n_buckets = texts.sparkSession.sparkContext.broadcast(zstandard.compress(reached.tobytes(), 1)), bucket_count(texts.sparkSession)
 
     def emit(codes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
         distinct, totals = _sum(codes, counts)
@@ -121,7 +125,7 @@ def _scan(texts: DataFrame, lengths: list[int], reached: np.ndarray, scan: int,
             "counts": pa.array([_pack_counts(totals[p], least) for p in parts], pa.binary()), "kind": pa.array(["new"] * len(parts), pa.string())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, last = shared.value
+        first, last = _table(shared.value)
         codes, counts = [], []
         for batch in batches:
             for part in slices(batch):
@@ -176,10 +180,10 @@ def _places(reached: DataFrame) -> tuple[np.ndarray, set[int]]:
 
 def _count_words(texts: DataFrame, longest: int, reached: np.ndarray) -> DataFrame:
     """Count phrases whose codes may have reached the threshold; one row for each language counts all words."""
-    shared = texts.sparkSession.sparkContext.broadcast(reached)
+    shared = texts.sparkSession.sparkContext.broadcast(zstandard.compress(reached.tobytes(), 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, _ = shared.value
+        first, _ = _table(shared.value)
         for batch in batches:
             for part in slices(batch):
                 words = _Words(part)
