@@ -8,6 +8,7 @@ The files are Parquet, so they can be written to and read from any store that Sp
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -32,76 +33,86 @@ KINDS = np.repeat(np.array([0, 2], np.uint8), 128)
 KINDS[[ord("'"), ord("|")]] = 2
 KINDS[65:91] = KINDS[97:123] = 1
 SMALL_LETTERS = re.compile("[a-zß-öø-ɏ]+")
-#: Pairs replaced at once, and how often a pair must be replaced to save more than its rule takes.
-PAIRS_PER_ROUND, LEAST_USES = 4096, 4
+#: How often pairs occur that are replaced first, and how often one must be replaced to save more than its rule takes.
+FIRST_USES, LEAST_USES = 64, 4
+#: Texts that are tokenized at once, in bytes; a block holds several such parts.
+TOKENIZED_BYTES = 1 << 20
 BLOCK = ("shard int, block int, n_tokens long, doc_ids array<long>, n_symbols array<int>, symbols binary, rules binary, "
          "lengths binary, first_rule int")
 
 
-def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols and rules (pairs of symbols); rule ``k`` defines symbol ``first_rule + k``.
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Their stable order; plain numbers sort much faster than places, so both share one number where they fit."""
+    bits = len(keys).bit_length()
+    if len(keys) and int(keys.max()).bit_length() + bits < 64:
+        return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
+    return np.argsort(keys, kind="stable")
 
-    The symbol below ``first_rule`` marks the end of a document and is never part of a rule.
+
+def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols, rules (pairs of symbols) and how many ids each rule's symbol stands for.
+
+    Rule ``k`` defines symbol ``first_rule + k``.  The symbol below ``first_rule`` marks the end of a document and
+    is never part of a rule.  The most frequent pairs are replaced first; the last rounds leave no pair that pays.
     """
-    symbols, rules, known, mark = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], first_rule, first_rule - 1
-    every = False
-    while len(symbols) > 1:
-        keys = symbols[:-1] << 32 | symbols[1:]
-        places = ((keys * -7046029254386353131) >> 44) & 0xFFFFF
-        counts = np.bincount(places, minlength=1 << 20)
-        frequent = LEAST_USES if every else max(LEAST_USES, int(np.partition(counts, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND]))
+    symbols, mark, frequent = ids.astype(np.int64), first_rule - 1, FIRST_USES
+    rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(first_rule, np.int32)
+    # Where pairs begin that may still pay.  Only a new symbol makes new pairs, so others are never counted again.
+    open_ = np.ones(len(symbols), bool)
+    open_[-1:] = False
+    while True:
+        at = np.flatnonzero(open_)
+        left, right = symbols[at], symbols[at + 1]
+        keys = left << len(lengths).bit_length() | right
+        places = (keys * -7046029254386353131 >> 44) & 0xFFFFF
+        about = np.bincount(places, minlength=1 << 20)[places]
+        open_[at[(about < LEAST_USES) | (left == mark) | (right == mark)]] = False
+        chosen = open_[at] & (about >= frequent)
         # In a run of one symbol every other pair counts.
-        same = np.append(False, keys[1:] == keys[:-1])
-        run = np.arange(len(keys)) - np.maximum.accumulate(np.where(same, 0, np.arange(len(keys))))
-        at = np.flatnonzero((counts[places] >= frequent) & (symbols[:-1] != mark) & (symbols[1:] != mark) & (run % 2 == 0))
-        pairs, inverse, counts = np.unique(keys[at], return_inverse=True, return_counts=True)
-        order = np.argsort(-counts, kind="stable")
-        order = order[counts[order] >= LEAST_USES]
-        if not every:
-            order = order[:PAIRS_PER_ROUND]
-        rank = np.full(len(pairs), len(pairs) + 1)
-        rank[order] = np.arange(len(order))
-        ranks = np.full(len(symbols) + 1, len(pairs) + 1)
-        ranks[at + 1] = rank[inverse]
+        twins = np.flatnonzero(chosen & (left == right))
+        runs = np.maximum.accumulate(np.where(np.diff(at[twins], prepend=-2) == 1, 0, at[twins]))
+        chosen[twins[(at[twins] - runs) % 2 == 1]] = False
+        at, keys, left, right = at[chosen], keys[chosen], left[chosen], right[chosen]
+        order = _order(keys)
+        keys = keys[order]
+        heads = np.flatnonzero(np.diff(keys, prepend=-1))
+        counts = np.diff(heads, append=len(keys))
+        open_[at[order]] = np.repeat(counts >= LEAST_USES, counts)
+        weights = np.where(counts >= frequent, counts << 32 | np.arange(len(heads)), 0)
         # Of overlapping pairs the more frequent one is replaced.
-        here = ranks[1:]
-        begins = np.flatnonzero((here <= len(pairs)) & (here < ranks[:-1]) & (here <= np.append(here[1:], len(pairs) + 1)))
-        pays = np.bincount(here[begins], minlength=len(order)) >= LEAST_USES
-        begins = begins[pays[here[begins]]]
-        if not len(begins):
-            if every:
-                break
-            every = True
-            continue
-        # When few are left, all pairs are replaced at once.
-        every = every or len(begins) < 0.03 * len(symbols)
-        symbols[begins] = known + (np.cumsum(pays) - 1)[here[begins]]
+        weight = np.zeros(len(symbols) + 2, np.int64)
+        weight[at[order] + 1] = np.repeat(weights, counts)
+        here = weight[at + 1]
+        wins = (here > weight[at]) & (here >= weight[at + 2])
+        begins, pair = at[wins], here[wins] & 0xFFFFFFFF
+        pays = np.bincount(pair, minlength=len(heads)) >= LEAST_USES
+        begins, pair = begins[pays[pair]], pair[pays[pair]]
+        if not len(begins) and frequent == LEAST_USES:
+            return symbols.astype(np.int32), np.concatenate(rules).astype(np.int32), lengths[first_rule:]
+        frequent = max(LEAST_USES, frequent // 4)
+        first = order[heads[pays]]
+        symbols[begins] = len(lengths) + (np.cumsum(pays) - 1)[pair]
+        open_[begins], open_[begins[begins > 0] - 1] = True, True
         keep = np.ones(len(symbols), bool)
         keep[begins + 1] = False
-        symbols = symbols[keep]
-        order = order[pays]
-        rules.append(np.stack([pairs[order] >> 32, pairs[order] & 0xFFFFFFFF], axis=1))
-        known += len(order)
-    return symbols.astype(np.int32), np.concatenate(rules).astype(np.int32)
+        symbols, open_ = symbols[keep], open_[keep]
+        open_[-1:] = False
+        rules.append(np.stack([left[first], right[first]], axis=1))
+        lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1, dtype=np.int32)])
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
+def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> np.ndarray:
     """The ids that ``symbols`` stand for."""
-    while (new := symbols >= first_rule).any():
-        at = np.arange(len(symbols)) + np.cumsum(new) - new
-        longer = np.empty(len(symbols) + int(new.sum()), np.int32)
-        longer[at[~new]] = symbols[~new]
-        longer[at[new]], longer[at[new] + 1] = rules[symbols[new] - first_rule].T
-        symbols = longer
-    return symbols
-
-
-def expansion_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
-    """How many ids each rule's symbol stands for."""
-    lengths: list[int] = []
-    for pair in rules.tolist():
-        lengths.append(sum(1 if s < first_rule else lengths[s - first_rule] for s in pair))
-    return np.array(lengths, np.int32)
+    sizes = np.concatenate([np.ones(first_rule, np.int32), lengths])
+    ends = np.cumsum(sizes[symbols], dtype=np.int64)
+    ids, at = np.empty(ends[-1] if len(ends) else 0, np.int32), ends - sizes[symbols]
+    while len(symbols):
+        plain = symbols < first_rule
+        ids[at[plain]] = symbols[plain]
+        left, right = rules[symbols[~plain] - first_rule].T
+        at = at[~plain]
+        symbols, at = np.concatenate([left, right]), np.concatenate([at, at + sizes[left]])
+    return ids
 
 
 class _Tokens:
@@ -178,18 +189,19 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str) -> None:
     ordered by text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Each core has a task of its own.
         tokens, shard, block = _Tokens(tokenizer_path), TaskContext.get().partitionId(), 0
         first_rule = tokens.mark + 1
         for batch in batches:
             for part in slices(batch):
-                ids = tokens(part["text"])
-                symbols, rules = compress(ids, first_rule)
+                ids = np.concatenate([tokens(p["text"]) for p in slices(part, most=TOKENIZED_BYTES)])
+                symbols, rules, lengths = compress(ids, first_rule)
                 n_symbols = np.diff(np.flatnonzero(symbols == tokens.mark), prepend=-1).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array([shard], pa.int32()), "block": pa.array([block], pa.int32()), "n_tokens": [len(ids)],
                     "doc_ids": pa.array([part["doc_id"].to_pylist()], pa.list_(pa.int64())),
                     "n_symbols": pa.array([n_symbols], pa.list_(pa.int32())), "symbols": [symbols.tobytes()],
-                    "rules": [rules.tobytes()], "lengths": [expansion_lengths(rules, first_rule).tobytes()],
+                    "rules": [rules.tobytes()], "lengths": [lengths.tobytes()],
                     "first_rule": pa.array([first_rule], pa.int32())})
                 block += 1
 
@@ -197,11 +209,15 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str) -> None:
      .write.parquet(path))
 
 
+def _grammar(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(block["rules"], np.int32).reshape(-1, 2), np.frombuffer(block["lengths"], np.int32)
+
+
 def read_document(block: dict, place: int) -> np.ndarray:
     """The ids of the document at ``place`` in a block (a row of the files), without expanding others."""
     ends = np.cumsum(block["n_symbols"])
     symbols = np.frombuffer(block["symbols"], np.int32)[ends[place] - block["n_symbols"][place]:ends[place]]
-    ids = expand(symbols, np.frombuffer(block["rules"], np.int32).reshape(-1, 2), block["first_rule"])
+    ids = expand(symbols, *_grammar(block), block["first_rule"])
     return np.append(ids[:-1], END)
 
 
@@ -210,10 +226,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                rules = np.frombuffer(batch["rules"][row].as_py(), np.int32).reshape(-1, 2)
+                grammar = _grammar({c: batch[c][row].as_py() for c in ("rules", "lengths")})
                 first_rule = batch["first_rule"][row].as_py()
                 symbols = np.frombuffer(batch["symbols"][row].as_py(), np.int32)
-                ids = expand(symbols, rules, first_rule).astype("<u4")
+                ids = expand(symbols, *grammar, first_rule).astype("<u4")
                 ends = np.flatnonzero(ids == first_rule - 1) + 1
                 ids[ends - 1] = END
                 starts = np.concatenate([[0], ends[:-1]])
