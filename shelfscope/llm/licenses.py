@@ -37,7 +37,7 @@ NAMES = {
 }
 
 #: Sentences that put a text under a license.
-STATEMENTS = ["{}", "Licensed under {}", "Licensed under the {}", "Released under {}", "Released under the {}",
+STATEMENTS = ["{}", "Licensed under {}", "Licensed under the {}", "Licensed under the {} (the \"License\")", "Released under {}", "Released under the {}",
               "Distributed under the {}", "This work is licensed under {}", "This work is licensed under the {}",
               "This work is licensed under a {}", "SPDX-License-Identifier: {}"]
 
@@ -63,6 +63,9 @@ DISCLAIMER = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTO
               "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
               "DAMAGE.")
 
+#: Names that are also words or parts of names, so a line of them alone names no license.
+AMBIGUOUS = ["MIT", "ISC"]
+
 #: Short license texts, without their copyright lines; they often stand under a heading.
 TEXTS = {
     "MIT": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -134,7 +137,8 @@ def whole_texts() -> list[tuple[str, str]]:
 
 def known_digests(spark: SparkSession, more_texts: DataFrame | None = None) -> DataFrame:
     """``digest`` and ``license`` of every known text and statement: a few hundred rows and those of ``more_texts``."""
-    rows = [(s.format(name), license_) for license_, names in NAMES.items() for name in names for s in STATEMENTS]
+    rows = [(s.format(name), license_) for license_, names in NAMES.items() for name in names for s in STATEMENTS
+            if s != "{}" or name not in AMBIGUOUS]
     known = spark.createDataFrame(rows + whole_texts(), "text string, license string")
     if more_texts is not None:
         known = known.union(more_texts.select("text", "license"))

@@ -31,7 +31,7 @@ def test_usual_forms(spark):
     apache, gpl = printed("Apache-2.0"), printed("GPL-2.0")
     docs = {"terms": apache.split("APPENDIX")[0], "more": apache + "\nAnd one more sentence.",
             "old address": gpl.replace(licenses.ADDRESS, licenses.OLD_ADDRESSES[0])}
-    assert found(spark, docs) == {"terms": (["Apache-2.0"], True), "more": ([], False), "old address": (["GPL-2.0"], True)}
+    assert found(spark, docs) == {"terms": (["Apache-2.0"], True), "more": (["Apache-2.0"], False), "old address": (["GPL-2.0"], True)}
 
 
 def test_texts_of_the_caller(spark):
@@ -48,3 +48,9 @@ def test_sentences_that_wrap_before_copyright(spark):
         "(c) You must retain, in the Source", "(c) You must retain,\nin the Source")
     docs = {"ISC": isc, "BSD-2-Clause": bsd, "MIT": "Copyright Example Inc. and others\n(c) Example\n" + mit, "Apache-2.0": apache}
     assert found(spark, docs) == {name: ([name], True) for name in docs}
+
+
+def test_lines_that_name_a_license_or_only_look_like_it(spark):
+    header = "# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance"
+    docs = {"header": header, "spdx": "/* SPDX-License-Identifier: MIT */\nint x;", "german": "Komm\nmit\nmir", "capitals": "She studied at\nMIT\nfor years"}
+    assert found(spark, docs) == {"header": (["Apache-2.0"], False), "spdx": (["MIT"], False), "german": ([], False), "capitals": ([], False)}
