@@ -16,7 +16,7 @@ from shelfscope.extraction import pages
 from shelfscope.functions.nulls import is_missing
 from shelfscope.operators import (catalog, cleaning, contracts, gold_checks, insights, monitoring,
                                   landed, price_history, quality_reports, quarantine, rules, shop_reports, suites)
-from shelfscope.plans import landing, refresh, valid_days
+from shelfscope.plans import landing, refresh, valid_days, withdrawal
 from shelfscope.session import fresh_dir
 from shelfscope.sources import assets, json_records, metrics_store, raw_layer
 from shelfscope.sources.gold_layer import publish_release, stored_gold
@@ -25,6 +25,7 @@ from shelfscope.sources.tables import read_table, spread
 # Fixed run time for reproducible results: the morning after the newest batch.
 AS_OF = _dt.datetime(2025, 6, 29, tzinfo=_dt.timezone.utc)
 FIRST_RELEASE_BEFORE = _dt.date(2025, 6, 1)
+WITHDRAWN_SHOP = "megamart.example"
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,6 +279,27 @@ def quarantine_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
+def repair_quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw rows after repairs with one clear fix; those that then pass move to the valid table.
+
+    Fails if both tables together differ from the repaired input.
+    """
+    raw, out = _raw(spark, tables_dir), fresh_dir(spark, "quarantine")
+    paths = f"{out}/valid", f"{out}/rejected"
+    quarantine.write_quarantine(quarantine.tag_failed_rules(raw), *paths)
+    repaired = quarantine.repair_quarantine(raw, *paths)
+    quarantine.require_same_rows(quarantine.repair_fields(raw).select(*raw.columns),
+                                 quarantine.read_quarantine(spark, raw.schema, *paths).select(*raw.columns))
+    return repaired
+
+
+def withdraw_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all layers of the raw rows, take one shop out of them, and report what is left of each of its days."""
+    out = fresh_dir(spark, "layers")
+    withdrawal.store_layers(_raw(spark, tables_dir), out, AS_OF)
+    return withdrawal.withdraw_shop(spark, out, WITHDRAWN_SHOP, AS_OF)
+
+
 CHECK_COLUMNS = ["dt", "column", "element_count", "evaluated_count", "unexpected_count", "success"]
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from shelfscope.functions.nulls import is_missing
+from shelfscope.functions.times import SCRAPER_TIME_PATTERN, conforms_to_scraper_time, utc_stamp
+from shelfscope.operators.suites import URL_SCHEME
 from shelfscope.session import shared_dir
 from shelfscope.sources.days import replace_days
-from shelfscope.functions.times import conforms_to_scraper_time
-from shelfscope.operators.suites import URL_SCHEME
 
 REQUIRED = ("url", "scrape_date", "product_id", "name", "price", "in_stock", "brand", "categories")
 
@@ -45,6 +48,47 @@ def tag_failed_rules(raw: DataFrame) -> DataFrame:
             .select(*raw.columns, "failed_rules", (F.size("failed_rules") == 0).alias("valid")))
 
 
+#: Times that can only mean one thing: ISO text with a space, without a fraction or with an offset, and day/month/year.
+CLEAR_TIME = r"^(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+DAY_FIRST = r"^(\d{2})/(\d{2})/((?!0000)\d{4}) (\d{2}:\d{2})\z"
+
+
+def repair_fields(raw: DataFrame) -> DataFrame:
+    """Raw rows with the faults mended that have one clear fix, and the sorted names of the changed columns.
+
+    A URL's scheme becomes lower case, or ``https`` where there is none; a time in another clear form is written
+    as the scraper writes it, in UTC; a missing brand is ``Unknown``.  Rows that keep all rules stay as they are.
+    """
+    url, when_ = F.col("url"), F.col("scrape_date")
+    scheme = F.regexp_extract(url, "^(?i:https?)://", 0)
+    text = F.regexp_replace(when_, DAY_FIRST, "$3-$2-$1 $4:00")
+    text = F.when(text.rlike(CLEAR_TIME), F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), text).otherwise(F.concat(text, F.lit("Z"))))
+    fixed = {
+        "brand": F.coalesce("brand", F.lit("Unknown")),
+        "scrape_date": F.when(conforms_to_scraper_time(when_), when_).otherwise(
+            F.coalesce(utc_stamp(text.try_cast("timestamp"), SCRAPER_TIME_PATTERN), when_)),
+        "url": F.when(scheme != "", F.concat(F.lower(scheme), F.substr(url, F.length(scheme) + 1)))
+        .when(~url.contains("://") & url.rlike("^[A-Za-z0-9]"), F.concat(F.lit("https://"), url)).otherwise(url),
+    }
+    changed = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(new), F.lit(c)) for c, new in fixed.items())))
+    return raw.withColumns({**fixed, "repaired_fields": changed})
+
+
+def repair_quarantine(raw: DataFrame, valid_path: str, rejected_path: str) -> DataFrame:
+    """Repair rejected rows and move those that then keep all rules to the valid table.
+
+    Both tables hold the rows of ``raw`` from ``write_quarantine``; the days with a repair are written again from
+    ``raw``, so a run that was stopped is mended by the next, and a rerun leaves the same rows.  Returns every row
+    that was rejected, as it is now, with ``repaired_fields`` and the ``failed_rules`` that it still breaks.
+    """
+    shared_dir(raw.sparkSession)
+    tagged = tag_failed_rules(repair_fields(raw)).checkpoint(eager=True)
+    days = [r.dt for r in tagged.where(F.size("repaired_fields") > 0).select("dt").distinct().collect()]
+    write_quarantine(tagged.where(F.col("dt").isin(days)).drop("repaired_fields"), valid_path, rejected_path)
+    # Only rejected rows have faults to repair.
+    return tagged.where(~F.col("valid") | (F.size("repaired_fields") > 0)).drop("valid")
+
+
 def split_quarantine(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows without the tags, quarantined rows with their reasons)."""
     valid = tagged.where("valid").drop("failed_rules", "valid")
@@ -52,18 +96,18 @@ def split_quarantine(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def write_quarantine(tagged: DataFrame, valid_path: str, rejected_path: str) -> None:
+def write_quarantine(tagged: DataFrame, valid_path: str, rejected_path: str, also_days: Iterable[dt.date] = ()) -> None:
     """Write valid rows onward and rejected rows with reasons, both by ``dt``.
 
     The tagged rows are checkpointed first so both writes read the same rows and the
     union of the two outputs equals the input.  Both tables take the days over whole: a row that was
-    corrected leaves the rejected ones, even if it was the last of its day.
+    corrected leaves the rejected ones, even if it was the last of its day.  ``also_days`` may name days that have
+    no rows any more.
     """
     shared_dir(tagged.sparkSession)
     stable = tagged.checkpoint(eager=True)
-    valid, rejected = split_quarantine(stable)
-    days = [r.dt for r in stable.select("dt").distinct().collect()]
-    for df, path in ((valid, valid_path), (rejected, rejected_path)):
+    days = {r.dt for r in stable.select("dt").distinct().collect()} | {*also_days}
+    for df, path in zip(split_quarantine(stable), (valid_path, rejected_path), strict=True):
         replace_days(df, path, days)
 
 
