@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.extraction import pages
 from shelfscope.functions.nulls import is_missing
-from shelfscope.operators import (catalog, cleaning, contracts, gold_checks, insights, monitoring,
+from shelfscope.operators import (catalog, category_suggestions, cleaning, contracts, gold_checks, insights, monitoring,
                                   landed, price_history, quality_reports, quarantine, rules, shop_reports, suites)
 from shelfscope.plans import landing, refresh, valid_days, withdrawal
 from shelfscope.session import fresh_dir
@@ -694,3 +694,8 @@ def refresh_from_valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantined_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set bad raw rows aside, clean the others, and publish the price history of the days that pass every gate."""
     return valid_days.refresh_valid_days(_raw(spark, tables_dir), fresh_dir(spark, "valid-days"), as_of=AS_OF)
+
+
+def suggest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category that each product's titles point to, beside those it has."""
+    return category_suggestions.suggest_categories(_raw(spark, tables_dir))
