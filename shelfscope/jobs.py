@@ -21,6 +21,7 @@ from shelfscope.session import fresh_dir
 from shelfscope.sources import assets, json_records, metrics_store, raw_layer
 from shelfscope.sources.gold_layer import publish_release, stored_gold
 from shelfscope.sources.tables import read_table, spread
+from shelfscope.streaming.price_board import readings_stream, run_price_board
 
 # Fixed run time for reproducible results: the morning after the newest batch.
 AS_OF = _dt.datetime(2025, 6, 29, tzinfo=_dt.timezone.utc)
@@ -699,3 +700,13 @@ def quarantined_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suggest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category that each product's titles point to, beside those it has."""
     return category_suggestions.suggest_categories(_raw(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+def live_price_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current price, day range and change of each series, kept up to date from the stream of price readings."""
+    out = fresh_dir(spark, "price-board")
+    # A stream reads a folder or a pattern, and the table may be a single file.
+    readings = readings_stream(spark, f"{tables_dir}/price_readings.parque[t]")
+    return run_price_board(readings, f"{out}/board", f"{out}/checkpoint")
