@@ -21,8 +21,10 @@ from shelfscope.llm.text_arrays import (
     WHITE_SPACE, covered, find_words, inside_texts, join_kept, rolling_hashes, rolling_minimum, slices,
     text_bytes, word_hashes)
 
-BLOCKS, WINDOWS = 0, 1
+BLOCKS, WINDOWS, MET = 0, 1, 2
 ASKED, KNOWN = 0, 1
+#: Values that a task gathers before it sums them up.
+GATHERED = 1 << 20
 
 
 class _Windows:
@@ -66,19 +68,29 @@ def _anchors(docs: DataFrame, least: int, n_buckets: int) -> DataFrame:
                 place = at - text.first[row]
                 long = np.diff(text.first)[row] >= least
                 ids = part["doc_id"].to_numpy(zero_copy_only=False)[row]
-                fixed = long & (place % size == 0)
-                yield pack(BLOCKS, ids[fixed], values[fixed], n_buckets, halved=True)
-                yield pack(WINDOWS, ids[long], values[long], n_buckets, halved=True)
+                ids, values, fixed = ids[long], values[long], place[long] % size == 0
+                yield pack(BLOCKS, *_outermost(ids[fixed], values[fixed]), n_buckets, halved=True)
+                # Common passages are met within the slice.  These hits go by document, so no bucket gets them all.
+                met = _met_here(ids, values, fixed)
+                yield pack(WINDOWS, ids[~met], values[~met], n_buckets, halved=True)
+                yield pack(MET, ids[met], values[met], n_buckets, halved=True, by=ids[met].astype(np.uint64))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, blocks, index = None, [], None
+        bucket, blocks, index, room = None, [], None, GATHERED
         for at, kind, ids, values in unpack(batches):
             if at != bucket:
                 if index:
                     yield _owners(*index)
-                bucket, blocks, index = at, [], None
+                bucket, blocks, index, room = at, [], None, GATHERED
+            if kind == MET:
+                yield reply(ids, values)
+                continue
             if kind == BLOCKS:
-                blocks.append((values, ids))
+                blocks.append((ids, values))
+                room -= len(ids)
+                if room < 0:
+                    blocks = [_outermost(*_joined(blocks))]
+                    room = max(GATHERED, len(blocks[0][0]))
                 continue
             if index is None:
                 index = _index(blocks)
@@ -96,10 +108,37 @@ def _anchors(docs: DataFrame, least: int, n_buckets: int) -> DataFrame:
             .mapInArrow(look_up, REPLIES).groupBy("doc_id").agg(F.flatten(F.collect_list("hits")).alias("hits")))
 
 
+def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return (np.concatenate([np.zeros(0, np.int64), *(ids for ids, _ in parts)]),
+            np.concatenate([np.zeros(0, np.uint64), *(values for _, values in parts)]))
+
+
+def _outermost(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value with the smallest and the largest id that has it: enough to tell if another document has it."""
+    order = np.lexsort((ids, values))
+    ids, values = ids[order], values[order]
+    first = np.unique(values, return_index=True)[1]
+    ends = np.union1d(first, np.append(first[1:], len(ids)) - 1) if len(ids) else first
+    ends = ends[np.argsort(ids[ends], kind="stable")]
+    return ids[ends], values[ends]
+
+
+def _met_here(ids: np.ndarray, values: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+    """Windows that are a reference block of one document here and stand in another one here as well."""
+    order = np.argsort(values, kind="stable")
+    sorted_values = values[order]
+    first = np.flatnonzero(np.append(True, sorted_values[1:] != sorted_values[:-1])[:len(order)])
+    met = np.zeros(len(ids), bool)
+    if len(order):
+        own = ids[order]
+        shared = np.minimum.reduceat(own, first) != np.maximum.reduceat(own, first)
+        met[order] = np.repeat(shared & np.logical_or.reduceat(fixed[order], first), np.diff(np.append(first, len(order))))
+    return met
+
+
 def _index(blocks: list[tuple[np.ndarray, np.ndarray]]):
     """The distinct blocks with the smallest and largest id that has each, and which were met elsewhere."""
-    values = np.concatenate([np.zeros(0, np.uint64), *(v for v, _ in blocks)])
-    ids = np.concatenate([np.zeros(0, np.int64), *(i for _, i in blocks)])
+    ids, values = _joined(blocks)
     order = np.lexsort((ids, values))
     values, ids = values[order], ids[order]
     keys, first = np.unique(values, return_index=True)
@@ -140,34 +179,42 @@ def _repeats(docs: DataFrame, least: int, n_buckets: int) -> DataFrame:
                 ids, values, anchor = ids[new], values[new], anchor[new]
                 new = np.ones(len(ids), bool)
                 new[1:] = values[1:] != values[:-1]
-                # Only the smallest id of this slice has to ask; the others already know the answer.
+                # Each document's values together take less room.
+                order = np.argsort(ids, kind="stable")
+                ids, values, anchor, new = ids[order], values[order], anchor[order], new[order]
+                # Only the smallest id of this slice has to ask; the others know the answer, which goes by document.
                 yield pack(ASKED, ids[new], values[new], n_buckets, by=anchor[new])
-                yield pack(KNOWN, ids[~new], values[~new], n_buckets, by=anchor[~new])
+                yield pack(KNOWN, ids[~new], values[~new], n_buckets, by=ids[~new].astype(np.uint64))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, asked = None, []
+        bucket, asked, room = None, [], GATHERED
         for at, kind, ids, values in unpack(batches):
-            if at != bucket:
-                yield _later(asked)
-                bucket, asked = at, []
             if kind == KNOWN:
                 yield reply(ids, values)
-            else:
-                asked.append((values, ids))
-        yield _later(asked)
+                continue
+            if at != bucket:
+                yield _later(*_joined(asked))[0]
+                bucket, asked, room = at, [], GATHERED
+            asked.append((ids, values))
+            room -= len(ids)
+            if room < 0:
+                # All but the smallest id so far have their answer; only that one may still get a smaller one.
+                answer, smallest = _later(*_joined(asked))
+                yield answer
+                asked, room = [smallest], max(GATHERED, len(smallest[0]))
+        yield _later(*_joined(asked))[0]
 
     return (docs.mapInArrow(passages, PACKED).repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(compare, REPLIES).groupBy("doc_id").agg(F.flatten(F.collect_list("hits")).alias("hits")))
 
 
-def _later(asked: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    values = np.concatenate([np.zeros(0, np.uint64), *(v for v, _ in asked)])
-    ids = np.concatenate([np.zeros(0, np.int64), *(i for _, i in asked)])
+def _later(ids: np.ndarray, values: np.ndarray) -> tuple[pa.RecordBatch, tuple[np.ndarray, np.ndarray]]:
+    """An answer for each id but the smallest of its value, and the smallest ids with their values."""
     order = np.lexsort((ids, values))
     values, ids = values[order], ids[order]
     keys, first, inverse = np.unique(values, return_index=True, return_inverse=True)
     later = ids > ids[first][inverse] if len(keys) else np.zeros(0, bool)
-    return reply(ids[later], values[later])
+    return reply(ids[later], values[later]), (ids[first], keys)
 
 
 def remove_repeated_passages(docs: DataFrame, least: int = 50, carry: Sequence[str] = ()) -> DataFrame:
