@@ -8,6 +8,7 @@ read where they lie and never shuffled; the benchmark goes to the tasks in block
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -133,19 +134,32 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, carry: Sequence[str
     and ``matches`` (item, first word in item and document, length).  A match has ``window`` words or
     more, or all words of a shorter item.  Null and empty texts have no words; an item without words
     matches nothing; a null ``item_id`` reads as an empty string; repeated rows are judged one by one.
-    The benchmark is searched in blocks of about ``block_bytes``, with the documents stored in between.
+    Carried columns named as a result are left out.
+    The benchmark is searched in blocks of about ``block_bytes``.  Each further block reads the documents once
+    more and stores only the matches found.
     """
+    docs = texts(docs, [c for c in carry if c not in ("n_words", "n_hit", "matches")])
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // block_bytes
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    found = texts(docs, carry).withColumns({"n_words": F.lit(0), "matches": F.array().cast(T.ArrayType(MATCH))})
-    for number in range(n_blocks):
+
+    def search(documents: DataFrame, number: int) -> DataFrame:
         rows = items.where(block == number).collect()
-        block_items = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
-        if number:
-            found = stored(found, "benchmark-matches")
-        found = _search(found, block_items, window)
+        return _search(documents, docs.sparkSession.sparkContext.broadcast([tuple(r) for r in rows]), window)
+
+    found = search(docs, 0)
+    if n_blocks > 1:
+        # Repeated rows have equal matches, so one of them speaks for all.
+        parts = [stored(search(docs.select("doc_id", "text"), number).where(F.size("matches") > 0).select(
+            "doc_id", F.xxhash64("text").alias("text_hash"), "matches").distinct(), "benchmark-matches")
+            for number in range(1, n_blocks)]
+        more = reduce(DataFrame.union, parts).groupBy("doc_id", "text_hash").agg(
+            F.flatten(F.collect_list("matches")).alias("matches"))
+        same = found["doc_id"].eqNullSafe(more["doc_id"]) & (F.xxhash64(found["text"]) == more["text_hash"])
+        found = found.join(more, same, "left").select(
+            *(found[f"`{c}`"] for c in found.columns if c != "matches"),
+            F.concat(found["matches"], F.coalesce(more["matches"], F.array())).alias("matches"))
     spans = F.array_sort(F.transform("matches", lambda m: F.struct(
         m.doc_word.alias("start"), (m.doc_word + m.n_words).alias("end"))))
     hit = F.aggregate(
@@ -171,11 +185,11 @@ def _search(docs: DataFrame, items, window: int) -> DataFrame:
                     fields=list(_ARROW_MATCH))
                 columns = {n: part[n] for n in part.schema.names}
                 columns["n_words"] = pa.array(np.diff(first), pa.int32())
-                columns["found"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+                columns["matches"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
                 yield pa.RecordBatch.from_pydict(columns)
 
-    schema = T.StructType([*docs.schema.fields, T.StructField("found", T.ArrayType(MATCH))])
-    return docs.mapInArrow(run, schema).withColumn("matches", F.concat("matches", "found")).drop("found")
+    return docs.mapInArrow(run, T.StructType([
+        *docs.schema.fields, T.StructField("n_words", T.IntegerType()), T.StructField("matches", T.ArrayType(MATCH))]))
 
 
 def is_contaminated(least_share: float = 0.05):
