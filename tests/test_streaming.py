@@ -8,7 +8,7 @@ from shelfscope.operators.cleaning import raw_to_silver
 from shelfscope.operators.monitoring import record_count_anomaly
 from shelfscope.sources.raw_layer import read_raw_json
 from shelfscope.streaming.ingest import run_incremental_ingest
-from shelfscope.streaming.volume import run_volume_monitor
+from shelfscope.streaming.volume import LISTING_TASKS, run_volume_monitor
 
 AS_OF = dt.datetime(2025, 6, 29, tzinfo=dt.timezone.utc)
 
@@ -72,3 +72,18 @@ def test_volume_monitor_counts_each_file_once(spark, scratch):
                                    + [("shop", dt.date(2025, 3, 9), 0)], "dataset string, dt date, record_count long")
     expected = record_count_anomaly(counts)
     assert sorted(map(tuple, again.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_volume_monitor_reads_a_backlog_of_small_files_at_once(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    for i in range(60):
+        folder = os.path.join(root, "shop", f"dt=2025-03-{i % 20 + 1:02d}")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"{i}.json"), "w") as handle:
+            handle.write('[{"k": 1}]')
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    before = spark.conf.get(LISTING_TASKS)
+    counts = run_volume_monitor(spark, root, out, ckpt)
+    assert [r.current_count for r in counts.collect()] == [3] * 20
+    assert [n for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit()] == ["0"]
+    assert spark.conf.get(LISTING_TASKS) == before
