@@ -1,9 +1,10 @@
 """Raw records to the deduplicated silver layer.
 
-Every step is a Column expression over the raw scan.  The only shuffle is the final
-deduplication, an aggregation on ``(dt, product_id, category)`` whose map-side
-partial step collapses repeated keys before anything moves, so a product found by
-many searches does not pile its rows into one task.
+Every step is a Column expression.  The only shuffle brings the raw rows of each
+product and day together, before there is a row for each category, and the
+deduplication on ``(dt, product_id, category)`` then runs where they lie.  It sorts whole
+rows, so it must not run on the splits of the scan: a compressed split of the usual size
+takes gigabytes of one task's memory.
 """
 
 from __future__ import annotations
@@ -74,8 +75,7 @@ def dedup_per_batch(silver: DataFrame, ties=()) -> DataFrame:
     """Keep one row per ``(dt, product_id, category)``; null ids group together.
 
     The newest scrape time wins (unknown times last), then the smallest URL, then the
-    smallest ``ties``, then the remaining columns, so the pick is the same on every run.  ``min`` over a struct
-    is computed partially on each map task before the shuffle.
+    smallest ``ties``, then the remaining columns, so the pick is the same on every run.
     """
     payload = [c for c in SILVER_COLUMNS if c not in ("dt", "product_id", "category")]
     pick = F.struct(
@@ -93,7 +93,7 @@ def dedup_per_batch(silver: DataFrame, ties=()) -> DataFrame:
 
 def raw_to_silver(raw: DataFrame, as_of=None, ties=()) -> DataFrame:
     """Clean raw batches into silver rows, one per product, category and batch date."""
-    return dedup_per_batch(clean_records(raw, as_of), ties)
+    return dedup_per_batch(clean_records(raw.repartition("dt", "product_id"), as_of), ties)
 
 
 # Reference SQL (DuckDB dialect, ``raw_products`` as a view, session time zone UTC)

@@ -1,6 +1,6 @@
 """Plan shape and invariants of the main jobs."""
 
-from shelfscope.operators import catalog, price_history
+from shelfscope.operators import catalog, cleaning, price_history
 from shelfscope.sources.tables import read_table
 
 
@@ -28,3 +28,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = price_history.good_deals(silver).collect()
     b = price_history.good_deals(silver.repartition(13)).collect()
     assert sorted(map(repr, a)) == sorted(map(repr, b))
+
+
+def test_silver_sorts_whole_rows_only_behind_the_shuffle(spark, sf001):
+    plan = _plan(cleaning.raw_to_silver(read_table(spark, sf001, "raw_products")))
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("Exchange") > plan.rindex("Sort")
