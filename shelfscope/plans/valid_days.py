@@ -30,11 +30,13 @@ def keep_newest_of_each(tagged: DataFrame) -> DataFrame:
     rows = (tagged.withColumn("failed_rules", others).withColumn("_row", F.monotonically_increasing_id())
             .checkpoint(eager=True))  # The row numbers must not change between the two uses.
     order = F.struct((-F.unix_micros(parse_iso_timestamp("scrape_date"))).alias("age"), "url", "_row")
-    newest = (rows.where(F.size("failed_rules") == 0).groupBy("dt", "product_id").agg(F.min(order).alias("best"))
+    sound = F.size("failed_rules") == 0
+    newest = (rows.where(sound).groupBy("dt", "product_id").agg(F.min(order).alias("best"))
               .select(F.col("best._row").alias("_row"), F.lit(True).alias("_newest")))
-    repeated = (F.size("failed_rules") == 0) & F.col("_newest").isNull()
-    return (rows.join(newest, "_row", "left")
-            .withColumn("failed_rules", F.when(repeated, F.array(F.lit(UNIQUE))).otherwise(F.col("failed_rules")))
+    # Rows with other faults stay out of the join and so out of its shuffle.
+    judged = rows.where(sound).join(newest, "_row", "left").withColumn(
+        "failed_rules", F.when(F.col("_newest").isNull(), F.array(F.lit(UNIQUE))).otherwise(F.col("failed_rules")))
+    return (judged.drop("_newest").unionByName(rows.where(~sound))
             .withColumn("valid", F.size("failed_rules") == 0).select(*tagged.columns))
 
 

@@ -1,6 +1,7 @@
 """Plan shape and invariants of the main jobs."""
 
-from shelfscope.operators import catalog, cleaning, price_history
+from shelfscope.operators import catalog, cleaning, price_history, quarantine
+from shelfscope.plans import valid_days
 from shelfscope.sources.tables import read_table
 
 
@@ -34,3 +35,9 @@ def test_silver_sorts_whole_rows_only_behind_the_shuffle(spark, sf001):
     plan = _plan(cleaning.raw_to_silver(read_table(spark, sf001, "raw_products")))
     assert plan.count("Exchange") == 1
     assert plan.rindex("Exchange") > plan.rindex("Sort")
+
+
+def test_newest_rows_are_looked_up_only_for_rows_without_other_faults(spark, sf001):
+    tagged = quarantine.tag_failed_rules(read_table(spark, sf001, "raw_products"))
+    plan = _plan(valid_days.keep_newest_of_each(tagged))
+    assert plan.index("Union") < plan.index("Join")
