@@ -4,7 +4,8 @@ Every step is a Column expression.  The only shuffle brings the raw rows of each
 product and day together, before there is a row for each category, and the
 deduplication on ``(dt, product_id, category)`` then runs where they lie.  It sorts whole
 rows, so it must not run on the splits of the scan: a compressed split of the usual size
-takes gigabytes of one task's memory.
+takes gigabytes of one task's memory.  The same shuffle puts the products of a day next to
+each other, so that the result can be stored by day without another one.
 """
 
 from __future__ import annotations
@@ -91,9 +92,14 @@ def dedup_per_batch(silver: DataFrame, ties=()) -> DataFrame:
                          for c in SILVER_COLUMNS])
 
 
+def gather_products(raw: DataFrame) -> DataFrame:
+    """Put a product's rows of a day into one partition, and each day into as few partitions as its size allows."""
+    return raw.repartitionByRange("dt", "product_id")
+
+
 def raw_to_silver(raw: DataFrame, as_of=None, ties=()) -> DataFrame:
-    """Clean raw batches into silver rows, one per product, category and batch date."""
-    return dedup_per_batch(clean_records(raw.repartition("dt", "product_id"), as_of), ties)
+    """Clean raw batches into silver rows, one per product, category and batch date; each day's rows lie together."""
+    return dedup_per_batch(clean_records(gather_products(raw), as_of), ties)
 
 
 # Reference SQL (DuckDB dialect, ``raw_products`` as a view, session time zone UTC)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -25,10 +25,24 @@ def tag_failed_rules(raw: DataFrame) -> DataFrame:
     repeat are kept in that count table, which is joined back on ``(dt, product_id)``;
     adaptive execution splits a hot id across tasks on the large side.
     """
+    return _tag(raw, _with_repeats_joined(raw))
+
+
+def tag_gathered(raw: DataFrame) -> DataFrame:
+    """``tag_failed_rules`` for rows from ``gather_products``: ids are counted where they lie, without a shuffle."""
+    same_product = Window.partitionBy("dt", "product_id")
+    return _tag(raw, raw.withColumn("_repeated", F.count("product_id").over(same_product) > 1))
+
+
+def _with_repeats_joined(raw: DataFrame) -> DataFrame:
     repeated = (raw.where(F.col("product_id").isNotNull())
                 .groupBy("dt", "product_id").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select("dt", "product_id", F.lit(True).alias("_repeated")))
-    tagged = raw.join(repeated, ["dt", "product_id"], "left")
+    return raw.join(repeated, ["dt", "product_id"], "left")
+
+
+def _tag(raw: DataFrame, counted: DataFrame) -> DataFrame:
+    """The row rules on ``counted``, which is ``raw`` with ``_repeated`` for ids that repeat within their day."""
     checks = []
     for c in REQUIRED:
         missing = is_missing(raw, c)
@@ -44,7 +58,7 @@ def tag_failed_rules(raw: DataFrame) -> DataFrame:
         F.when(F.coalesce(F.col("_repeated"), F.lit(False)), F.lit("unique:product_id")),
     ]
     failed = F.sort_array(F.array_compact(F.array(*checks)))
-    return (tagged.withColumn("failed_rules", failed)
+    return (counted.withColumn("failed_rules", failed)
             .select(*raw.columns, "failed_rules", (F.size("failed_rules") == 0).alias("valid")))
 
 
@@ -107,8 +121,13 @@ def write_quarantine(tagged: DataFrame, valid_path: str, rejected_path: str, als
     shared_dir(tagged.sparkSession)
     stable = tagged.checkpoint(eager=True)
     days = {r.dt for r in stable.select("dt").distinct().collect()} | {*also_days}
+    store_quarantine(stable, valid_path, rejected_path, days)
+
+
+def store_quarantine(stable: DataFrame, valid_path: str, rejected_path: str, days: Iterable[dt.date], gathered: bool = False) -> None:
+    """Write checkpointed tagged rows, which are all rows of ``days``, to the valid and the rejected table."""
     for df, path in zip(split_quarantine(stable), (valid_path, rejected_path), strict=True):
-        replace_days(df, path, days)
+        replace_days(df, path, days, gathered=gathered)
 
 
 def read_quarantine(spark: SparkSession, raw_schema: StructType, valid_path: str, rejected_path: str) -> DataFrame:

@@ -18,18 +18,21 @@ def store_layers(raw: DataFrame, root: str, as_of=None, days=()) -> None:
     """Store the raw rows' days in ``valid``, ``rejected`` and ``silver``, publish ``gold``, and store ``raw`` last.
 
     ``days`` may name days that have no rows any more.  Other days stay as they are; both gold tables are built from
-    the whole silver layer.
+    the whole silver layer.  The raw rows are shuffled and checkpointed once, by day and product; every layer is
+    made from them where they lie.
     """
     spark = raw.sparkSession
     shared_dir(spark)
-    raw = raw.checkpoint(eager=True)  # It may come from the table that is replaced.
-    quarantine.write_quarantine(quarantine.tag_failed_rules(raw), f"{root}/valid", f"{root}/rejected", days)
-    silver = cleaning.raw_to_silver(raw, as_of=as_of)
+    # The rows may come from the table that is replaced.
+    tagged = quarantine.tag_gathered(cleaning.gather_products(raw)).checkpoint(eager=True)
+    raw = tagged.select(*raw.columns)
     days = {r.dt for r in raw.select("dt").distinct().collect()} | {*days}
-    write_silver(silver, f"{root}/silver", days=days)
+    quarantine.store_quarantine(tagged, f"{root}/valid", f"{root}/rejected", days, gathered=True)
+    silver = cleaning.raw_to_silver(raw, as_of=as_of)
+    write_silver(silver, f"{root}/silver", days=days, gathered=True)
     stored = spark.read.schema(silver.schema).parquet(f"{root}/silver")
     publish_release(spark, {"dim_product": catalog.dim_product(stored), "fact_price_history": price_history.fact_price_history(stored)}, f"{root}/gold")
-    replace_days(raw, f"{root}/raw", days)
+    replace_days(raw, f"{root}/raw", days, gathered=True)
 
 
 def withdraw_shop(spark: SparkSession, root: str, shop: str, as_of=None) -> DataFrame:

@@ -33,13 +33,15 @@ def empty_days(df: DataFrame, path: str, before: set[str], days: Iterable | None
         nothing.write.mode("overwrite").format(fmt).save(f"{path}/dt={day}")
 
 
-def replace_days(df: DataFrame, path: str, days: Iterable | None = None, fmt: str = "parquet") -> None:
+def replace_days(df: DataFrame, path: str, days: Iterable | None = None, fmt: str = "parquet", gathered: bool = False) -> None:
     """Make ``df`` all that a table partitioned by ``dt`` holds of ``days``, by default of all days.
 
     Other days stay as they are.  A repeated run leaves the same rows; one that was stopped is mended by the next.
+    With ``gathered`` the rows of each day lie together already and are written without a shuffle.
     """
     before = stored_files(df.sparkSession, path, df.schema, fmt)
-    (df.hint("rebalance", F.col("dt")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    together = df if gathered else df.hint("rebalance", F.col("dt"))
+    (together.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").format(fmt).save(path))
     empty_days(df, path, before, days, fmt)
 

@@ -3,6 +3,7 @@
 from shelfscope.operators import catalog, cleaning, price_history, quarantine
 from shelfscope.plans import valid_days
 from shelfscope.sources.tables import read_table
+from tests.helpers import rows_of
 
 
 def _plan(df) -> str:
@@ -41,3 +42,11 @@ def test_newest_rows_are_looked_up_only_for_rows_without_other_faults(spark, sf0
     tagged = quarantine.tag_failed_rules(read_table(spark, sf001, "raw_products"))
     plan = _plan(valid_days.keep_newest_of_each(tagged))
     assert plan.index("Union") < plan.index("Join")
+
+
+def test_gathered_rows_are_judged_behind_one_shuffle(spark, data_root):
+    raw = read_table(spark, f"{data_root}/odd", "raw_products")
+    tagged = quarantine.tag_gathered(cleaning.gather_products(raw))
+    plan = _plan(tagged)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert rows_of(tagged) == rows_of(quarantine.tag_failed_rules(raw))
