@@ -54,7 +54,7 @@ def pages_to_silver(spark: SparkSession, search_pages: DataFrame, product_pages:
 def clean_and_store(raw: DataFrame, out_root: str, as_of: _dt.datetime | None = None, ties=()) -> DataFrame:
     """Clean all raw batches into ``<out_root>/silver``, count each day's rows, and return the silver table."""
     silver = cleaning.raw_to_silver(raw, as_of=as_of, ties=ties)
-    write_silver(silver, f"{out_root}/silver", days=None)
+    write_silver(silver, f"{out_root}/silver", days=None, gathered=True)
     stored = raw.sparkSession.read.schema(silver.schema).parquet(f"{out_root}/silver")
     store_day_counts(raw, stored, f"{out_root}/day_counts")
     return stored

@@ -59,7 +59,7 @@ def gated_refresh(spark: SparkSession, raw: DataFrame, silver_history: DataFrame
     if blocked:
         steps.append(StepResult("write_silver", "blocked"))
     else:
-        written = write_silver(cleaning.raw_to_silver(raw_day, as_of=as_of), silver_path)
+        written = write_silver(cleaning.raw_to_silver(raw_day, as_of=as_of), silver_path, gathered=True)
         steps.append(StepResult("write_silver", "passed", written.get("rows_written"), [], silver_path))
 
     if blocked:

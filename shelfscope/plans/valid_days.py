@@ -66,7 +66,7 @@ def refresh_valid_days(raw: DataFrame, out_root: str, as_of=None) -> DataFrame:
 
     at_raw = _failed_by_day(suites.run_suite(suites.raw_contract_view(valid), _any_number_of_rows(suites.RAW_SUITE)))
     clean = [dt for dt, failed in at_raw.items() if not failed]
-    write_silver(cleaning.raw_to_silver(valid.where(F.col("dt").isin(clean)), as_of=as_of), paths["silver"], days=[*read])
+    write_silver(cleaning.raw_to_silver(valid.where(F.col("dt").isin(clean)), as_of=as_of), paths["silver"], days=[*read], gathered=True)
     silver = spark.read.schema(cleaning.raw_to_silver(valid, as_of=as_of).schema).parquet(paths["silver"]).where(F.col("dt").isin(clean))
 
     at_silver = _failed_by_day(suites.run_suite(suites.silver_suite_view(silver), _any_number_of_rows(suites.SILVER_SUITE)))

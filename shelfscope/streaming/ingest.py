@@ -40,7 +40,7 @@ def rebuild_days(spark: SparkSession, landing: str, silver_path: str, days, as_o
     if not days:
         return
     records, unreadable = split_unreadable(_read_days(spark, landing, days))
-    write_silver(raw_to_silver(records, as_of=as_of), silver_path, days=days)
+    write_silver(raw_to_silver(records, as_of=as_of), silver_path, days=days, gathered=True)
     replace_days(unreadable, f"{silver_path.rstrip('/')}_unreadable", days)
 
 

@@ -2,6 +2,7 @@
 
 from shelfscope.operators import catalog, cleaning, price_history, quarantine
 from shelfscope.plans import valid_days
+from shelfscope.sources.silver_layer import write_silver
 from shelfscope.sources.tables import read_table
 from tests.helpers import rows_of
 
@@ -50,3 +51,18 @@ def test_gathered_rows_are_judged_behind_one_shuffle(spark, data_root):
     plan = _plan(tagged)
     assert plan.count("Exchange") == 1 and "Join" not in plan
     assert rows_of(tagged) == rows_of(quarantine.tag_failed_rules(raw))
+
+
+def test_silver_is_stored_by_day_where_the_first_shuffle_put_it(spark, sf001, scratch):
+    silver = cleaning.raw_to_silver(read_table(spark, sf001, "raw_products"), as_of="2025-06-29T00:00:00Z")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        write_silver(silver, scratch, gathered=True)
+    finally:
+        spark.conf.set(coalesce, before)
+    stored = spark.read.schema(silver.schema).parquet(scratch)
+    assert rows_of(stored) == rows_of(silver)
+    # Each of the 8 partitions holds neighbouring days, so few days are cut in two.
+    assert len(stored.inputFiles()) <= silver.select("dt").distinct().count() + 7
