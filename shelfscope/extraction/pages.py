@@ -1,15 +1,19 @@
 """Extraction jobs over stored product and search pages.
 
-The page HTML goes through one Arrow-batched pandas UDF that returns small capture
+The page HTML goes through one Arrow UDF that returns small capture
 structs; the ``html`` column is dropped right after, so no shuffle ever carries
 page bodies.  Every rule that turns captures into values is a Column expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import (ArrayType, BooleanType, StringType, StructField, StructType)
 
 from shelfscope.extraction.html_capture import capture_product, capture_search_hits
@@ -67,10 +71,32 @@ def _capture_search_batch(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["hits", "error"])
 
 
+# Pages whose text exists as Python objects at a time.
+PAGES_AT_ONCE = 100
+
+
+def _capture_packed(html: pa.Array, capture: Callable[[pd.Series], pd.DataFrame], kind: pa.DataType) -> pa.Array:
+    """Capture a batch from Spark, which holds thousands of page bodies, a few pages at a time.
+
+    The other bodies and the finished captures stay packed, so memory hardly grows with the batch.
+    """
+    parts = [pa.RecordBatch.from_pandas(capture(html.slice(start, PAGES_AT_ONCE).to_pandas()), pa.schema(list(kind)), preserve_index=False)
+             .to_struct_array() for start in range(0, len(html), PAGES_AT_ONCE)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
+def _capture_products(html: pa.Array) -> pa.Array:
+    return _capture_packed(html, _capture_products_batch, to_arrow_type(PRODUCT_CAPTURE))
+
+
+def _capture_search(html: pa.Array) -> pa.Array:
+    return _capture_packed(html, _capture_search_batch, to_arrow_type(SEARCH_CAPTURE))
+
+
 # Marked non-deterministic so the optimizer never copies a capture into a pushed-down
 # filter, which would parse every page twice.
-capture_products_udf = F.pandas_udf(_capture_products_batch, PRODUCT_CAPTURE).asNondeterministic()
-capture_search_udf = F.pandas_udf(_capture_search_batch, SEARCH_CAPTURE).asNondeterministic()
+capture_products_udf = F.arrow_udf(_capture_products, PRODUCT_CAPTURE).asNondeterministic()
+capture_search_udf = F.arrow_udf(_capture_search, SEARCH_CAPTURE).asNondeterministic()
 
 
 def fetched_pages(pages: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pandas as pd
+import pyarrow as pa
 
 from shelfscope.extraction import pages
 from shelfscope.extraction.html_capture import capture_product, capture_search_hits
@@ -142,3 +143,13 @@ def test_unreadable_page_is_reported(monkeypatch):
     monkeypatch.setattr(pages, "capture_product", fail)
     row = pages._capture_products_batch(pd.Series(["x"])).iloc[0]
     assert row["error"] == "ValueError: x" and row["images"] is None
+
+
+def test_a_batch_is_read_a_few_pages_at_a_time(monkeypatch):
+    sizes, capture = [], pages._capture_products_batch
+    monkeypatch.setattr(pages, "_capture_products_batch", lambda html: sizes.append(len(html)) or capture(html))
+    count = 2 * pages.PAGES_AT_ONCE + 1
+    found = pages._capture_products(pa.array([f'<p class="price">{k}</p>' for k in range(count)])).to_pylist()
+    assert [row["price_text"] for row in found] == [str(k) for k in range(count)]
+    assert max(sizes) == pages.PAGES_AT_ONCE
+    assert len(pages._capture_products(pa.array([], "string"))) == 0
